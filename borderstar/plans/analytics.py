@@ -17,7 +17,8 @@ from borderstar.functions import double_to_int, sas_date
 from borderstar.operators import flag_extremes, least_squares, pearson_r, top_k_per_group
 from borderstar.plans.dimensions import airline_by_code, city_demographics, clean_airlines
 
-_ROWS = F.count(F.lit(1))
+def _rows():
+    return F.count(F.lit(1))
 
 
 def _one_per_key(dim: DataFrame, key: str, value: str) -> DataFrame:
@@ -32,7 +33,7 @@ def port_value_counts(arrivals: DataFrame) -> DataFrame:
     """(i94port, n): rows per exact port value, null a group; n descending, then port ascending, null last."""
     return (
         arrivals.groupBy("i94port")
-        .agg(_ROWS.alias("n"))
+        .agg(_rows().alias("n"))
         .orderBy(F.col("n").desc(), F.col("i94port").asc_nulls_last())
     )
 
@@ -45,7 +46,7 @@ SELECT i94port, count(*) AS n FROM arrivals GROUP BY i94port
 def arrivals_by_port_month(arrivals: DataFrame) -> DataFrame:
     """Rows per (port, month), per port, and in total, with ``level`` naming the grouping."""
     base = arrivals.select(F.col("i94port").alias("i94port_id"), double_to_int("i94mon").alias("i94mon"))
-    rolled = base.rollup("i94port_id", "i94mon").agg(_ROWS.alias("n"), F.grouping_id().alias("_g"))
+    rolled = base.rollup("i94port_id", "i94mon").agg(_rows().alias("n"), F.grouping_id().alias("_g"))
     level = F.when(F.col("_g") == 0, "port_month").when(F.col("_g") == 1, "port").otherwise("all")
     return rolled.select(level.alias("level"), "i94port_id", "i94mon", "n")
 
@@ -64,7 +65,7 @@ def arrivals_cube_residence_visa(arrivals: DataFrame) -> DataFrame:
     return base.cube("i94res_id", "i94visa_id").agg(
         F.grouping("i94res_id").cast("boolean").alias("all_res"),
         F.grouping("i94visa_id").cast("boolean").alias("all_visa"),
-        _ROWS.alias("n"),
+        _rows().alias("n"),
     ).select("i94res_id", "i94visa_id", "all_res", "all_visa", "n")
 
 
@@ -79,7 +80,7 @@ def _top_ports(arrivals: DataFrame, origin_col: str, countries: DataFrame, ports
     counts = (
         arrivals.where(F.col(origin_col).isNotNull() & F.col("i94port").isNotNull())
         .groupBy(double_to_int(origin_col).alias("origin_id"), F.col("i94port").alias("i94port_id"))
-        .agg(_ROWS.alias("n"))
+        .agg(_rows().alias("n"))
         .where(F.col("origin_id").isNotNull())
     )
     top = top_k_per_group(counts, ["origin_id"], [F.col("n").desc(), F.col("i94port_id").asc()], k)
@@ -126,7 +127,7 @@ def residence_to_state_flows(arrivals: DataFrame) -> DataFrame:
     counts = (
         arrivals.where(F.col("i94res").isNotNull() & F.col("i94addr").isNotNull())
         .groupBy(double_to_int("i94res").alias("i94res_id"), F.col("i94addr").alias("i94addr_id"))
-        .agg(_ROWS.alias("n"))
+        .agg(_rows().alias("n"))
     )
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("i94res_id")))
 
@@ -150,7 +151,7 @@ def age_bands_by_residence(arrivals: DataFrame) -> DataFrame:
         .when(age <= 74, "55-74")
         .otherwise("75+")
     )
-    counts = arrivals.groupBy(double_to_int("i94res").alias("i94res_id"), band.alias("age_band")).agg(_ROWS.alias("n"))
+    counts = arrivals.groupBy(double_to_int("i94res").alias("i94res_id"), band.alias("age_band")).agg(_rows().alias("n"))
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("i94res_id")))
 
 
@@ -169,7 +170,7 @@ def gender_mix_by_port(arrivals: DataFrame) -> DataFrame:
     """(i94port_id, n, n_female, n_male, n_other, n_unknown) per exact port value."""
     g = F.col("gender")
     return arrivals.groupBy(F.col("i94port").alias("i94port_id")).agg(
-        _ROWS.alias("n"),
+        _rows().alias("n"),
         F.count_if(g == "F").alias("n_female"),
         F.count_if(g == "M").alias("n_male"),
         F.count_if(g.isNotNull() & (g != "F") & (g != "M")).alias("n_other"),
@@ -191,7 +192,7 @@ def visa_type_mix_by_month(arrivals: DataFrame) -> DataFrame:
     counts = (
         arrivals.where(F.col("i94mon").isNotNull())
         .groupBy(double_to_int("i94mon").alias("i94mon"), F.col("visatype").alias("visatype_id"))
-        .agg(_ROWS.alias("n"))
+        .agg(_rows().alias("n"))
     )
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("i94mon")))
 
@@ -211,7 +212,7 @@ def top_flights_by_month(arrivals: DataFrame, k: int = 10) -> DataFrame:
             & (F.col("fltno") != "LAND")
         )
         .groupBy(double_to_int("i94mon").alias("i94mon"), F.col("airline").alias("airline_id"), "fltno")
-        .agg(_ROWS.alias("n"))
+        .agg(_rows().alias("n"))
     )
     top = top_k_per_group(counts, ["i94mon"], [F.col("n").desc(), F.col("airline_id"), F.col("fltno")], k)
     return top.select("i94mon", "rank", "airline_id", "fltno", "n")
@@ -236,7 +237,7 @@ def monthly_peaks_national(arrivals: DataFrame) -> DataFrame:
         arrivals.select(double_to_int("i94yr").alias("i94yr"), double_to_int("i94mon").alias("i94mon"))
         .where(F.col("i94yr").isNotNull() & F.col("i94mon").isNotNull())
         .groupBy("i94yr", "i94mon")
-        .agg(_ROWS.alias("n"))
+        .agg(_rows().alias("n"))
     )
     return flag_extremes(counts, ["i94yr"])
 
@@ -258,7 +259,7 @@ def monthly_peaks_by_state(arrivals: DataFrame) -> DataFrame:
             double_to_int("i94yr").alias("i94yr"),
             double_to_int("i94mon").alias("i94mon"),
         )
-        .agg(_ROWS.alias("n"))
+        .agg(_rows().alias("n"))
     )
     return flag_extremes(counts, ["i94addr_id", "i94yr"])
 
@@ -281,7 +282,7 @@ def seasonal_index_by_port(arrivals: DataFrame) -> DataFrame:
             double_to_int("i94yr").alias("i94yr"),
             double_to_int("i94mon").alias("i94mon"),
         )
-        .agg(_ROWS.alias("n"))
+        .agg(_rows().alias("n"))
     )
     total = F.sum("n").over(Window.partitionBy("i94port_id", "i94yr"))
     return counts.withColumn("seasonal_index", 12 * F.col("n") / total)
@@ -301,7 +302,7 @@ def daily_counts(arrivals: DataFrame, by: list[str] | None = None) -> DataFrame:
     return (
         arrivals.where(F.col("arrdate").isNotNull())
         .groupBy(*by, sas_date("arrdate").alias("arrival_date"))
-        .agg(_ROWS.alias("n"))
+        .agg(_rows().alias("n"))
         .where(F.col("arrival_date").isNotNull())
     )
 
@@ -420,7 +421,7 @@ def approx_stay_quantiles_by_visa(latest: DataFrame, accuracy: int = 1000) -> Da
         double_to_int("i94visa").alias("i94visa_id"), _stay(latest).alias("stay")
     ).where(F.col("stay") >= 0)
     return stays.groupBy("i94visa_id").agg(
-        _ROWS.alias("n"),
+        _rows().alias("n"),
         F.percentile_approx("stay", 0.5, accuracy).cast("int").alias("median_stay"),
         F.percentile_approx("stay", 0.9, accuracy).cast("int").alias("p90_stay"),
     )
@@ -429,7 +430,7 @@ def approx_stay_quantiles_by_visa(latest: DataFrame, accuracy: int = 1000) -> Da
 def departure_match_rate_by_port(latest: DataFrame) -> DataFrame:
     """(i94port_id, n, n_matched, match_rate) over one latest version per record."""
     return latest.groupBy(F.col("i94port").alias("i94port_id")).agg(
-        _ROWS.alias("n"), F.count_if(F.col("matflag") == "M").alias("n_matched")
+        _rows().alias("n"), F.count_if(F.col("matflag") == "M").alias("n_matched")
     ).withColumn("match_rate", F.col("n_matched") / F.col("n"))
 
 
@@ -453,7 +454,7 @@ def approx_distinct_admissions_by_port(arrivals: DataFrame, rsd: float = 0.01) -
     distinct set in any one task. ``rsd`` is the relative standard deviation of the estimate.
     """
     return arrivals.groupBy(F.col("i94port").alias("i94port_id")).agg(
-        _ROWS.alias("n_rows"), F.approx_count_distinct("admnum", rsd).cast("double").alias("distinct_admissions")
+        _rows().alias("n_rows"), F.approx_count_distinct("admnum", rsd).cast("double").alias("distinct_admissions")
     )
 
 
@@ -463,7 +464,7 @@ def approx_distinct_admissions_by_port(arrivals: DataFrame, rsd: float = 0.01) -
 def arrivals_by_airline(arrivals: DataFrame, airlines: DataFrame) -> DataFrame:
     """(airline_id, airline_name, i94port_id, n): arrivals per airline code and port, one name per code."""
     counts = arrivals.groupBy(F.col("airline").alias("airline_id"), F.col("i94port").alias("i94port_id")).agg(
-        _ROWS.alias("n")
+        _rows().alias("n")
     )
     names = airline_by_code(clean_airlines(airlines)).select(
         F.col("airline_iata_id").alias("airline_id"), "airline_name"
@@ -473,7 +474,7 @@ def arrivals_by_airline(arrivals: DataFrame, airlines: DataFrame) -> DataFrame:
 
 def arrivals_by_port_state(arrivals: DataFrame, ports: DataFrame) -> DataFrame:
     """(port_state, n_rows, n_ports): arrivals per state part of the port name; unmatched ports form null."""
-    per_port = arrivals.groupBy("i94port").agg(_ROWS.alias("n"))
+    per_port = arrivals.groupBy("i94port").agg(_rows().alias("n"))
     states = _one_per_key(ports, "port_id", "port_state")
     joined = per_port.join(states, per_port["i94port"] == states["port_id"], "left")
     return joined.groupBy("port_state").agg(
@@ -496,7 +497,7 @@ def state_demographics(demographics: DataFrame) -> DataFrame:
 
 def _arrivals_per_state(arrivals: DataFrame) -> DataFrame:
     return arrivals.where(F.col("i94addr").isNotNull()).groupBy(F.col("i94addr").alias("state_code")).agg(
-        _ROWS.alias("arrivals")
+        _rows().alias("arrivals")
     )
 
 

@@ -112,3 +112,37 @@ def quarantine(spark, raw: DataFrame, states: DataFrame, out_dir: str) -> tuple[
     report = written.groupBy("outcome").agg(F.count(F.lit(1)).alias("n_rows"))
     quarantined = written.where(F.col("outcome") == "quarantined").select(*RAW_NAMES, "reason")
     return report, quarantined
+
+
+# Reference queries in DuckDB SQL over the raw tables, for checking the jobs above.
+INCOMPLETE_ARRIVALS_DROPPED_SQL = "SELECT * FROM arrivals WHERE i94mode IS NOT NULL AND i94addr IS NOT NULL"
+
+DISTINCT_ARRIVAL_ROWS_SQL = "SELECT DISTINCT * FROM arrivals"
+
+INT_CODES_SQL = """
+SELECT cicid, TRY_CAST(trunc(i94cit) AS INTEGER) AS i94cit_id,
+       CASE WHEN regexp_full_match(trim(fltno), '[+-]?[0-9]+') THEN TRY_CAST(trim(fltno) AS INTEGER) END AS fltno_num,
+       CASE WHEN regexp_full_match(trim(dtaddto), '[+-]?[0-9]+') THEN TRY_CAST(trim(dtaddto) AS INTEGER) END AS dtaddto_num
+FROM arrivals
+"""
+
+DECODED_DATES_SQL = """
+SELECT cicid, DATE '1960-01-01' + TRY_CAST(round(arrdate) AS INTEGER) AS arrival_date,
+       DATE '1960-01-01' + TRY_CAST(round(depdate) AS INTEGER) AS departure_date
+FROM arrivals
+"""
+
+ADMITTED_UNTIL_SQL = """
+SELECT cicid, dtaddto,
+       CASE WHEN regexp_full_match(dtaddto, '[0-9]{8}') THEN CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) END AS admitted_until
+FROM arrivals
+"""
+
+LISTED_STATE_ROWS_SQL = r"""
+WITH start AS (SELECT min(line_no) AS s FROM label_lines WHERE regexp_matches(text, '^\s*value\s+i94addrl')),
+stop AS (SELECT min(line_no) AS e FROM label_lines, start
+         WHERE line_no > s AND regexp_replace(text, '''[^'']*''', '', 'g') LIKE '%;%'),
+codes AS (SELECT trim(regexp_extract(text, '^\s*''([^'']*)''\s*=', 1)) AS code FROM label_lines, start, stop
+          WHERE line_no > s AND line_no <= e AND regexp_matches(text, '^\s*''[^'']*''\s*='))
+SELECT * FROM arrivals WHERE i94addr IN (SELECT code FROM codes WHERE code <> '99')
+"""

@@ -135,3 +135,22 @@ def write_dimensions(spark: SparkSession, dims: Mapping[str, DataFrame], out_dir
     for p in parts[1:]:
         report = report.unionByName(p)
     return report
+
+
+# Reference for city_demographics in DuckDB SQL over the raw demographics table.
+CITY_DEMOGRAPHICS_SQL = """
+SELECT city, upper(trim(state_code)) AS state_code, CAST(max(total_population) AS BIGINT) AS total_population,
+       CAST(max(foreign_born) AS BIGINT) AS foreign_born, CAST(count(DISTINCT race) AS INTEGER) AS n_race_groups
+FROM demographics GROUP BY 1, 2
+"""
+
+# Reference for clean_airlines in DuckDB SQL over the raw airlines table.
+CLEAN_AIRLINES_SQL = """
+SELECT trim(airline_iata_id) AS airline_iata_id,
+       nullif(trim(regexp_replace(regexp_replace(airline_icao, '[^\\p{L}\\p{M}\\p{Nd} ]', '', 'g'), ' {2,}', ' ', 'g')), '') AS airline_icao,
+       nullif(trim(regexp_replace(regexp_replace(airline_name, '[^\\p{L}\\p{M}\\p{Nd} ]', '', 'g'), ' {2,}', ' ', 'g')), '') AS airline_name,
+       nullif(trim(regexp_replace(regexp_replace(airline_callsign, '[^\\p{L}\\p{M}\\p{Nd} ]', '', 'g'), ' {2,}', ' ', 'g')), '') AS airline_callsign,
+       nullif(trim(regexp_replace(regexp_replace(country, '[^\\p{L}\\p{M}\\p{Nd} ]', '', 'g'), ' {2,}', ' ', 'g')), '') AS country,
+       nullif(trim(regexp_replace(regexp_replace(comment, '[^\\p{L}\\p{M}\\p{Nd} ]', '', 'g'), ' {2,}', ' ', 'g')), '') AS comment
+FROM airlines WHERE regexp_full_match(trim(airline_iata_id), '[A-Z0-9]{2}')
+"""

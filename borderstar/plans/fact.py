@@ -81,3 +81,16 @@ def read_partitioned_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     from borderstar.schemas import FACT
 
     return spark.read.schema(FACT).parquet(fact_path).select(*FACT_NAMES)
+
+
+# Reference for the fact's columns other than id, in DuckDB SQL over the raw arrivals.
+FACT_COLUMNS_SQL = """
+SELECT TRY_CAST(trunc(i94yr) AS INTEGER) AS i94yr, TRY_CAST(trunc(i94mon) AS INTEGER) AS i94mon,
+       TRY_CAST(trunc(i94cit) AS INTEGER) AS i94cit_id, TRY_CAST(trunc(i94res) AS INTEGER) AS i94res_id,
+       i94port AS i94port_id, DATE '1960-01-01' + TRY_CAST(trunc(arrdate) AS INTEGER) AS arrdate,
+       TRY_CAST(trunc(i94mode) AS INTEGER) AS i94mode_id, i94addr AS i94addr_id,
+       DATE '1960-01-01' + TRY_CAST(trunc(depdate) AS INTEGER) AS depdate, TRY_CAST(trunc(i94bir) AS INTEGER) AS i94bir,
+       TRY_CAST(trunc(i94visa) AS INTEGER) AS i94visa_id, visapost, entdepa, entdepd,
+       TRY_CAST(trunc(biryear) AS INTEGER) AS biryear, gender, airline AS airline_id, fltno, visatype AS visatype_id
+FROM arrivals
+"""

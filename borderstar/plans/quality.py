@@ -15,7 +15,8 @@ from borderstar.functions import double_to_int, parse_yyyymmdd, sas_date
 from borderstar.operators import key_violations, orphan_values
 from borderstar.schemas import RAW_NAMES
 
-_ROWS = F.count(F.lit(1))
+def _rows():
+    return F.count(F.lit(1))
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -73,7 +74,7 @@ def reconcile_counts(raw: DataFrame, staged: DataFrame, fact: DataFrame) -> Data
     """(stage, n_rows, matches_previous) for raw, staging and fact, each compared with the stage before."""
     stages = [("raw", raw), ("staging", staged), ("fact", fact)]
     counts = _union(
-        [df.agg(_ROWS.alias("n_rows")).select(F.lit(i).alias("_i"), F.lit(name).alias("stage"), "n_rows")
+        [df.agg(_rows().alias("n_rows")).select(F.lit(i).alias("_i"), F.lit(name).alias("stage"), "n_rows")
          for i, (name, df) in enumerate(stages)]
     )
     previous = F.lag("n_rows").over(Window.orderBy("_i"))
@@ -87,7 +88,7 @@ def date_consistency_report(raw: DataFrame) -> DataFrame:
     arrival, departure = sas_date("arrdate"), sas_date("depdate")
     outside = arrival.isNotNull() & ((F.year(arrival) != yr) | (F.month(arrival) != mon))
     return raw.groupBy(yr.alias("i94yr"), mon.alias("i94mon")).agg(
-        _ROWS.alias("n_rows"),
+        _rows().alias("n_rows"),
         F.count_if(F.coalesce(outside, F.lit(False))).alias("n_outside_month"),
         F.count_if(F.coalesce(departure < arrival, F.lit(False))).alias("n_depart_before_arrival"),
         F.count_if(F.col("depdate").isNull()).alias("n_no_departure"),
@@ -160,10 +161,10 @@ def duplicate_record_report(raw: DataFrame) -> DataFrame:
     Rows are first reduced to distinct rows with their multiplicity (one shuffle on all columns, combined per
     task), then grouped by cicid.
     """
-    versions = raw.groupBy(*RAW_NAMES).agg(_ROWS.alias("_copies"))
+    versions = raw.groupBy(*RAW_NAMES).agg(_rows().alias("_copies"))
     per_id = versions.groupBy("cicid").agg(
         F.sum("_copies").cast("long").alias("n_rows"),
-        _ROWS.alias("n_versions"),
+        _rows().alias("n_versions"),
         F.coalesce(F.max(F.col("entdepu") == "U"), F.lit(False)).alias("has_update"),
     )
     return per_id.where(F.col("n_rows") >= 2)
