@@ -98,16 +98,17 @@ def load_dimension_tables(spark: SparkSession, inputs: Mapping[str, DataFrame],
     load and writes nothing.
     """
     typed = {name: typed_by_position(df, DIMENSION_LIST_SCHEMAS[name], name) for name, df in inputs.items()}
+    # The hash of every typed column is kept in the result, so no check can be pruned away.
     checks = [
         df.agg(F.count(F.lit(1)).alias("n_rows"), F.sum(F.hash(*df.columns)).alias("_touch")).select(
-            F.lit(name).alias("table_name"), "n_rows"
+            F.lit(name).alias("table_name"), "n_rows", "_touch"
         )
         for name, df in typed.items()
     ]
     report = checks[0]
     for c in checks[1:]:
         report = report.unionByName(c)
-    rows = report.collect()
+    rows = [(r.table_name, r.n_rows) for r in report.collect()]
     for name, df in typed.items():
         write_parquet(df, f"{out_dir}/{name}")
     return spark.createDataFrame(rows, "table_name string, n_rows bigint")
