@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from borderstar.operators import null_profile, profile_columns, non_empty_report
+from borderstar.operators import is_bounded, non_empty_report, null_profile, profile_columns
 from borderstar.plans import analytics, cleaning, dimensions, fact, labels, quality, seasonality, staging, star
 from borderstar.schemas import RAW_NAMES, FACT_NAMES
 from borderstar.sources import read_raw_arrivals, read_table, work_dir
@@ -42,6 +42,13 @@ def _states(spark: SparkSession, d: str) -> DataFrame:
     return labels.build_states(_labels(spark, d))
 
 
+def _small_dims(spark: SparkSession, d: str) -> bool:
+    """Whether the code-list dimensions (and the visa-type list) may be broadcast."""
+    return labels.dimensions_are_small(read_table(spark, d, "label_lines")) and is_bounded(
+        read_table(spark, d, "visa_types")
+    )
+
+
 # --- code lists and dimensions --------------------------------------------------------------------------
 
 
@@ -191,15 +198,17 @@ def drop_incomplete_arrivals(spark: SparkSession, d: str) -> DataFrame:
 
 
 def drop_unknown_states(spark: SparkSession, d: str) -> DataFrame:
-    return cleaning.keep_listed_states(_raw(spark, d), _states(spark, d))
+    return cleaning.keep_listed_states(_raw(spark, d), _states(spark, d), _small_dims(spark, d))
 
 
 def map_unknown_states_to_other(spark: SparkSession, d: str) -> DataFrame:
-    return cleaning.map_unlisted_states(_raw(spark, d), _states(spark, d))
+    return cleaning.map_unlisted_states(_raw(spark, d), _states(spark, d), _small_dims(spark, d))
 
 
 def quarantine_arrivals(spark: SparkSession, d: str) -> DataFrame:
-    _, quarantined = cleaning.quarantine(spark, _raw(spark, d), _states(spark, d), work_dir(spark, "quarantine"))
+    _, quarantined = cleaning.quarantine(
+        spark, _raw(spark, d), _states(spark, d), work_dir(spark, "quarantine"), _small_dims(spark, d)
+    )
     return quarantined.select("cicid", "dtadfile", "reason")
 
 
@@ -280,17 +289,21 @@ def duplicate_record_report(spark: SparkSession, d: str) -> DataFrame:
 
 
 def enrich_arrivals(spark: SparkSession, d: str) -> DataFrame:
-    return star.enrich_raw(_raw(spark, d), _dims(spark, d))
+    return star.enrich_raw(_raw(spark, d), _dims(spark, d), _small_dims(spark, d))
 
 
 def top_ports_by_origin(spark: SparkSession, d: str) -> DataFrame:
     lab = _labels(spark, d)
-    return analytics.top_ports_by_origin(_raw(spark, d), labels.build_countries(lab), labels.build_ports(lab))
+    return analytics.top_ports_by_origin(
+        _raw(spark, d), labels.build_countries(lab), labels.build_ports(lab), broadcast=_small_dims(spark, d)
+    )
 
 
 def top_ports_by_citizenship(spark: SparkSession, d: str) -> DataFrame:
     lab = _labels(spark, d)
-    return analytics.top_ports_by_citizenship(_raw(spark, d), labels.build_countries(lab), labels.build_ports(lab))
+    return analytics.top_ports_by_citizenship(
+        _raw(spark, d), labels.build_countries(lab), labels.build_ports(lab), broadcast=_small_dims(spark, d)
+    )
 
 
 def arrivals_by_port_month(spark: SparkSession, d: str) -> DataFrame:
@@ -302,11 +315,14 @@ def arrivals_cube_residence_visa(spark: SparkSession, d: str) -> DataFrame:
 
 
 def arrivals_by_port_state(spark: SparkSession, d: str) -> DataFrame:
-    return analytics.arrivals_by_port_state(_raw(spark, d), labels.build_ports(_labels(spark, d)))
+    return analytics.arrivals_by_port_state(
+        _raw(spark, d), labels.build_ports(_labels(spark, d)), broadcast=_small_dims(spark, d)
+    )
 
 
 def arrivals_by_airline(spark: SparkSession, d: str) -> DataFrame:
-    return analytics.arrivals_by_airline(_raw(spark, d), read_table(spark, d, "airlines"))
+    airlines = read_table(spark, d, "airlines")
+    return analytics.arrivals_by_airline(_raw(spark, d), airlines, broadcast=is_bounded(airlines))
 
 
 def residence_to_state_flows(spark: SparkSession, d: str) -> DataFrame:

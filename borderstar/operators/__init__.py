@@ -1,5 +1,6 @@
 """Generic DataFrame operators. They take column names, so they work on any table."""
 
+from borderstar.operators.joins import broadcast_if_bounded, is_bounded
 from borderstar.operators.keys import with_dense_id
 from borderstar.operators.versions import distinct_rows, latest_versions
 from borderstar.operators.profile import row_count, value_counts, null_profile, profile_columns
@@ -8,6 +9,8 @@ from borderstar.operators.ranking import top_k_per_group, flag_extremes
 from borderstar.operators.stats import pearson_r, least_squares
 
 __all__ = [
+    "broadcast_if_bounded",
+    "is_bounded",
     "with_dense_id",
     "distinct_rows",
     "latest_versions",

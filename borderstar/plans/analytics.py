@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from borderstar.functions import double_to_int, sas_date
 from borderstar.operators import flag_extremes, least_squares, pearson_r, top_k_per_group
+from borderstar.operators.joins import maybe_broadcast
 from borderstar.plans.dimensions import airline_by_code, city_demographics, clean_airlines
 
 def _rows():
@@ -76,7 +77,7 @@ GROUP BY CUBE (r, v)
 """
 
 
-def _top_ports(arrivals: DataFrame, origin_col: str, countries: DataFrame, ports: DataFrame, k: int) -> DataFrame:
+def _top_ports(arrivals: DataFrame, origin_col: str, countries: DataFrame, ports: DataFrame, k: int, broadcast: bool) -> DataFrame:
     counts = (
         arrivals.where(F.col(origin_col).isNotNull() & F.col("i94port").isNotNull())
         .groupBy(double_to_int(origin_col).alias("origin_id"), F.col("i94port").alias("i94port_id"))
@@ -84,8 +85,12 @@ def _top_ports(arrivals: DataFrame, origin_col: str, countries: DataFrame, ports
         .where(F.col("origin_id").isNotNull())
     )
     top = top_k_per_group(counts, ["origin_id"], [F.col("n").desc(), F.col("i94port_id").asc()], k)
-    names = _one_per_key(countries, "country_id", "country_name").withColumnRenamed("country_id", "origin_id")
-    pnames = _one_per_key(ports, "port_id", "port_name").withColumnRenamed("port_id", "i94port_id")
+    names = maybe_broadcast(_one_per_key(countries, "country_id", "country_name"), broadcast).withColumnRenamed(
+        "country_id", "origin_id"
+    )
+    pnames = maybe_broadcast(_one_per_key(ports, "port_id", "port_name"), broadcast).withColumnRenamed(
+        "port_id", "i94port_id"
+    )
     return (
         top.join(names, "origin_id", "left")
         .join(pnames, "i94port_id", "left")
@@ -95,14 +100,14 @@ def _top_ports(arrivals: DataFrame, origin_col: str, countries: DataFrame, ports
     )
 
 
-def top_ports_by_origin(arrivals: DataFrame, countries: DataFrame, ports: DataFrame, k: int = 3) -> DataFrame:
+def top_ports_by_origin(arrivals: DataFrame, countries: DataFrame, ports: DataFrame, k: int = 3, broadcast: bool = False) -> DataFrame:
     """For each country of residence, its ``k`` most used ports of entry, ties by port code."""
-    return _top_ports(arrivals, "i94res", countries, ports, k)
+    return _top_ports(arrivals, "i94res", countries, ports, k, broadcast)
 
 
-def top_ports_by_citizenship(arrivals: DataFrame, countries: DataFrame, ports: DataFrame, k: int = 3) -> DataFrame:
+def top_ports_by_citizenship(arrivals: DataFrame, countries: DataFrame, ports: DataFrame, k: int = 3, broadcast: bool = False) -> DataFrame:
     """For each country of citizenship, its ``k`` most used ports of entry, ties by port code."""
-    return _top_ports(arrivals, "i94cit", countries, ports, k)
+    return _top_ports(arrivals, "i94cit", countries, ports, k, broadcast)
 
 
 def _top_ports_sql(origin: str) -> str:
@@ -363,12 +368,24 @@ WHERE rk = 1
 """
 
 
-def port_day_anomalies(arrivals: DataFrame, threshold: float = 3.0) -> DataFrame:
-    """(i94port_id, arrival_date, n, mean_n, z) for port-days more than ``threshold`` deviations from the mean."""
+def port_day_anomalies(arrivals: DataFrame, threshold: int = 3) -> DataFrame:
+    """(i94port_id, arrival_date, n, mean_n, z) for port-days more than ``threshold`` deviations from the mean.
+
+    Mean and population deviation are over the port's days with rows. The outlier test is done exactly in
+    integers, (k*n - S)^2 > t^2 * (k*Q - S^2) with k days, S = sum(n), Q = sum(n^2), so days lying exactly
+    on the threshold are never decided by rounding.
+    """
     counts = daily_counts(arrivals.where(F.col("i94port").isNotNull()), ["i94port"])
-    stats = counts.groupBy("i94port").agg(F.avg("n").alias("mean_n"), F.stddev_pop("n").alias("_sd"))
+    stats = counts.groupBy("i94port").agg(
+        F.count(F.lit(1)).alias("_k"), F.sum("n").alias("_s"), F.sum(F.col("n") * F.col("n")).alias("_q"),
+        F.avg("n").alias("mean_n"), F.stddev_pop("n").alias("_sd"),
+    )
     joined = counts.join(stats, "i94port")
-    return joined.where((F.col("_sd") > 0) & (F.abs(F.col("n") - F.col("mean_n")) > threshold * F.col("_sd"))).select(
+    big = "decimal(38,0)"
+    k, n, s_, q = (F.col(c).cast(big) for c in ["_k", "n", "_s", "_q"])
+    spread = k * q - s_ * s_
+    outlier = (spread > 0) & ((k * n - s_) * (k * n - s_) > F.lit(threshold * threshold).cast(big) * spread)
+    return joined.where(outlier).select(
         F.col("i94port").alias("i94port_id"),
         "arrival_date",
         "n",
@@ -380,9 +397,11 @@ def port_day_anomalies(arrivals: DataFrame, threshold: float = 3.0) -> DataFrame
 PORT_DAY_ANOMALIES_SQL = """
 WITH c AS (SELECT i94port, DATE '1960-01-01' + TRY_CAST(trunc(arrdate) AS INTEGER) AS d, count(*) AS n
            FROM arrivals WHERE i94port IS NOT NULL AND arrdate IS NOT NULL GROUP BY 1, 2),
-s AS (SELECT i94port, avg(n) AS m, stddev_pop(n) AS sd FROM c GROUP BY 1)
+s AS (SELECT i94port, CAST(count(*) AS HUGEINT) AS k, CAST(sum(n) AS HUGEINT) AS sn, CAST(sum(n * n) AS HUGEINT) AS q,
+             avg(n) AS m, stddev_pop(n) AS sd FROM c GROUP BY 1)
 SELECT c.i94port AS i94port_id, d AS arrival_date, n, m AS mean_n, (n - m) / sd AS z
-FROM c JOIN s USING (i94port) WHERE sd > 0 AND abs(n - m) > 3 * sd
+FROM c JOIN s USING (i94port)
+WHERE k * q - sn * sn > 0 AND (k * n - sn) * (k * n - sn) > 9 * (k * q - sn * sn)
 """
 
 
@@ -461,21 +480,22 @@ def approx_distinct_admissions_by_port(arrivals: DataFrame, rsd: float = 0.01) -
 # --- airlines and ports ---------------------------------------------------------------------------------
 
 
-def arrivals_by_airline(arrivals: DataFrame, airlines: DataFrame) -> DataFrame:
+def arrivals_by_airline(arrivals: DataFrame, airlines: DataFrame, broadcast: bool = False) -> DataFrame:
     """(airline_id, airline_name, i94port_id, n): arrivals per airline code and port, one name per code."""
     counts = arrivals.groupBy(F.col("airline").alias("airline_id"), F.col("i94port").alias("i94port_id")).agg(
         _rows().alias("n")
     )
-    names = airline_by_code(clean_airlines(airlines)).select(
-        F.col("airline_iata_id").alias("airline_id"), "airline_name"
+    names = maybe_broadcast(
+        airline_by_code(clean_airlines(airlines)).select(F.col("airline_iata_id").alias("airline_id"), "airline_name"),
+        broadcast,
     )
     return counts.join(names, "airline_id", "left").select("airline_id", "airline_name", "i94port_id", "n")
 
 
-def arrivals_by_port_state(arrivals: DataFrame, ports: DataFrame) -> DataFrame:
+def arrivals_by_port_state(arrivals: DataFrame, ports: DataFrame, broadcast: bool = False) -> DataFrame:
     """(port_state, n_rows, n_ports): arrivals per state part of the port name; unmatched ports form null."""
     per_port = arrivals.groupBy("i94port").agg(_rows().alias("n"))
-    states = _one_per_key(ports, "port_id", "port_state")
+    states = maybe_broadcast(_one_per_key(ports, "port_id", "port_state"), broadcast)
     joined = per_port.join(states, per_port["i94port"] == states["port_id"], "left")
     return joined.groupBy("port_state").agg(
         F.sum("n").cast("long").alias("n_rows"), F.count("i94port").alias("n_ports")

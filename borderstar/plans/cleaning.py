@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from borderstar.functions import double_to_int, parse_mmddyyyy, parse_yyyymmdd, sas_date_rounded, text_to_int
 from borderstar.operators import distinct_rows, latest_versions
+from borderstar.operators.joins import maybe_broadcast
 from borderstar.plans.labels import OTHER_STATE_CODE
 from borderstar.schemas import RAW_NAMES
 
@@ -21,18 +22,19 @@ def drop_incomplete(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("i94mode").isNotNull() & F.col("i94addr").isNotNull())
 
 
-def _listed(states: DataFrame) -> DataFrame:
-    return states.select(F.col("state_id").alias("_state")).where(F.col("_state").isNotNull()).distinct()
+def _listed(states: DataFrame, broadcast: bool) -> DataFrame:
+    codes = states.select(F.col("state_id").alias("_state")).where(F.col("_state").isNotNull()).distinct()
+    return maybe_broadcast(codes, broadcast)
 
 
-def keep_listed_states(raw: DataFrame, states: DataFrame) -> DataFrame:
+def keep_listed_states(raw: DataFrame, states: DataFrame, broadcast: bool = False) -> DataFrame:
     """Rows whose i94addr exactly equals a listed state code; null never matches."""
-    return raw.join(_listed(states), raw["i94addr"] == F.col("_state"), "left_semi")
+    return raw.join(_listed(states, broadcast), raw["i94addr"] == F.col("_state"), "left_semi")
 
 
-def map_unlisted_states(raw: DataFrame, states: DataFrame) -> DataFrame:
+def map_unlisted_states(raw: DataFrame, states: DataFrame, broadcast: bool = False) -> DataFrame:
     """Every row; i94addr becomes the catch-all '99' unless it exactly equals a listed state code."""
-    joined = raw.join(_listed(states), raw["i94addr"] == F.col("_state"), "left")
+    joined = raw.join(_listed(states, broadcast), raw["i94addr"] == F.col("_state"), "left")
     return joined.select(
         *[
             F.when(F.col("_state").isNotNull(), F.col("i94addr")).otherwise(F.lit(OTHER_STATE_CODE)).alias(c)
@@ -47,9 +49,9 @@ def map_unlisted_states(raw: DataFrame, states: DataFrame) -> DataFrame:
 QUARANTINE_REASONS = ["missing_period", "missing_mode", "missing_state", "unknown_state"]
 
 
-def quarantine_reason(raw: DataFrame, states: DataFrame) -> DataFrame:
+def quarantine_reason(raw: DataFrame, states: DataFrame, broadcast: bool = False) -> DataFrame:
     """All raw columns plus ``reason``: the first failing rule, null for a clean row."""
-    joined = raw.join(_listed(states), raw["i94addr"] == F.col("_state"), "left")
+    joined = raw.join(_listed(states, broadcast), raw["i94addr"] == F.col("_state"), "left")
     reason = (
         F.when(F.col("i94yr").isNull() | F.col("i94mon").isNull(), "missing_period")
         .when(F.col("i94mode").isNull(), "missing_mode")
@@ -98,13 +100,13 @@ def admitted_until(raw: DataFrame) -> DataFrame:
     return raw.select("cicid", "dtaddto", parse_mmddyyyy("dtaddto").alias("admitted_until"))
 
 
-def quarantine(spark, raw: DataFrame, states: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+def quarantine(spark, raw: DataFrame, states: DataFrame, out_dir: str, broadcast: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split ``raw`` into ``<out_dir>/outcome=clean`` and ``<out_dir>/outcome=quarantined`` in one pass.
 
     Both tables are written by a single job partitioned by outcome, so the input is read once. Returns the
     report (outcome, n_rows) and the quarantined rows (raw columns and reason) as written.
     """
-    tagged = quarantine_reason(raw, states).withColumn(
+    tagged = quarantine_reason(raw, states, broadcast).withColumn(
         "outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantined")
     )
     tagged.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)

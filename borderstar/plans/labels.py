@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from borderstar.functions import blank_to_null, collapse_blanks
+from borderstar.operators.joins import is_bounded
 
 # A quoted SAS string, with a doubled quote standing for one quote.
 _QUOTED = r"'(?:[^']|'')*'"
@@ -182,10 +183,19 @@ def build_visa_categories(labels: DataFrame) -> DataFrame:
 def label_dimensions(label_lines: DataFrame) -> dict[str, DataFrame]:
     """All five dimensions built from the code-list text, keyed by table name."""
     labels = extract_value_labels(label_lines)
-    return {
+    dims = {
         "ports": build_ports(labels),
         "countries": build_countries(labels),
         "modes": build_modes(labels),
         "states": build_states(labels),
         "visa_categories": build_visa_categories(labels),
     }
+    return dims
+
+
+def dimensions_are_small(label_lines: DataFrame) -> bool:
+    """True when the code-list text is short enough to broadcast every dimension built from it.
+
+    No dimension can have more rows than the text has lines, so counting the lines bounds them all.
+    """
+    return is_bounded(label_lines)

@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from borderstar.operators.joins import maybe_broadcast
 from borderstar.operators.quality import non_empty_report
 from borderstar.plans.dimensions import dimension_tables
 from borderstar.plans.fact import build_fact, fact_columns
@@ -31,18 +32,22 @@ def _first_per_key(dim: DataFrame, key: str, cols: list[str]) -> DataFrame:
     return dim.where(F.col(key).isNotNull()).groupBy(key).agg(best).select(key, *[F.col(f"_b.{c}").alias(c) for c in cols])
 
 
-def enrich(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+def enrich(fact: DataFrame, dims: Mapping[str, DataFrame], broadcast: bool = False) -> DataFrame:
     """Fact columns (no id) plus their labels; unmatched or null codes give null labels.
 
-    Each dimension is a short code list reduced to one row per key, so Spark broadcasts it and the fact is
-    never shuffled; the row count stays the fact's.
+    Each dimension is reduced to one row per key, so the row count stays the fact's. With ``broadcast``
+    (the dimensions were proven small) every join is a broadcast hash join and the fact is never shuffled.
     """
-    ports = _first_per_key(dims["ports"], "port_id", ["port_name", "port_state"])
-    countries = _first_per_key(dims["countries"], "country_id", ["country_name"])
-    modes = _first_per_key(dims["modes"], "mode_id", ["mode_name"])
-    states = _first_per_key(dims["states"], "state_id", ["state_name"])
-    cats = _first_per_key(dims["visa_categories"], "visa_id", ["visa_category"])
-    types = _first_per_key(dims["visa_types"], "visa_type_id", ["visa_type"])
+
+    def one(name, key, cols):
+        return maybe_broadcast(_first_per_key(dims[name], key, cols), broadcast)
+
+    ports = one("ports", "port_id", ["port_name", "port_state"])
+    countries = one("countries", "country_id", ["country_name"])
+    modes = one("modes", "mode_id", ["mode_name"])
+    states = one("states", "state_id", ["state_name"])
+    cats = one("visa_categories", "visa_id", ["visa_category"])
+    types = one("visa_types", "visa_type_id", ["visa_type"])
     f = fact.select(*[c for c in FACT_NAMES if c != "id"])
     out = (
         f.join(ports.withColumnRenamed("port_id", "i94port_id"), "i94port_id", "left")
@@ -57,9 +62,9 @@ def enrich(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     return out.select(*[c for c in FACT_NAMES if c != "id"], *labels)
 
 
-def enrich_raw(raw: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+def enrich_raw(raw: DataFrame, dims: Mapping[str, DataFrame], broadcast: bool = False) -> DataFrame:
     """Enrichment straight from raw arrivals: fact columns are derived on the fly, no ids needed."""
-    return enrich(fact_columns(raw), dims)
+    return enrich(fact_columns(raw), dims, broadcast)
 
 
 def load_star_schema(
