@@ -1,0 +1,122 @@
+"""SAS exports (``.sas7bdat`` or XPORT) as a Spark data source.
+
+Each file becomes one input partition; an executor decodes its file in chunks with pandas' SAS reader and
+hands Spark Arrow record batches, so files are read in parallel and never pass through the driver. Files are
+listed and opened through ``pyarrow.fs``, which covers local, shared and object-store paths.
+
+Missing numbers (NaN) and blank text become null. Columns are matched to the schema by name, ignoring case;
+a schema column absent from a file is null.
+
+    register_sas_source(spark)
+    raw = spark.read.format("sas_export").schema(RAW_ARRIVALS).option("format", "sas7bdat").load("/in/*.sas7bdat")
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import StructType
+
+from borderstar.schemas import RAW_ARRIVALS
+
+SOURCE_NAME = "sas_export"
+
+
+class _FilePartition(InputPartition):
+    def __init__(self, path: str):
+        super().__init__(path)
+        self.path = path
+
+
+def _list_files(pattern: str) -> list[str]:
+    import fnmatch
+    import posixpath
+
+    from pyarrow import fs
+
+    filesystem, path = fs.FileSystem.from_uri(pattern) if "://" in pattern else (fs.LocalFileSystem(), pattern)
+    base = path if not any(ch in path for ch in "*?[") else posixpath.dirname(path.split("*")[0].split("?")[0].split("[")[0])
+    infos = filesystem.get_file_info(fs.FileSelector(base, recursive=True)) if base != path else filesystem.get_file_info([path])
+    files = [i.path for i in infos if i.type == fs.FileType.File and fnmatch.fnmatch(i.path, path)]
+    prefix = pattern[: len(pattern) - len(path)] if "://" in pattern else ""
+    return sorted(prefix + f for f in files)
+
+
+class _SasReader(DataSourceReader):
+    def __init__(self, schema: StructType, options: dict):
+        self.schema = schema
+        self.path = options.get("path")
+        self.format = options.get("format")
+        self.encoding = options.get("encoding", "latin-1")
+        self.chunksize = int(options.get("chunksize", "200000"))
+
+    def partitions(self):
+        files = _list_files(self.path)
+        if not files:
+            raise FileNotFoundError(f"no SAS files match {self.path}")
+        return [_FilePartition(f) for f in files]
+
+    def read(self, partition: _FilePartition) -> Iterator:
+        import pandas as pd
+        import pyarrow as pa
+        from pyarrow import fs
+
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        arrow_schema = to_arrow_schema(self.schema)
+        if "://" in partition.path:
+            filesystem, path = fs.FileSystem.from_uri(partition.path)
+        else:
+            filesystem, path = fs.LocalFileSystem(), partition.path
+        fmt = self.format or ("xport" if path.lower().endswith((".xpt", ".xport")) else "sas7bdat")
+        with filesystem.open_input_file(path) as handle:
+            chunks = pd.read_sas(handle, format=fmt, encoding=self.encoding, chunksize=self.chunksize)
+            for chunk in chunks:
+                by_name = {c.lower(): c for c in chunk.columns}
+                arrays = []
+                for field in arrow_schema:
+                    src = by_name.get(field.name.lower())
+                    if src is None:
+                        arrays.append(pa.nulls(len(chunk), type=field.type))
+                        continue
+                    values = chunk[src]
+                    if pa.types.is_string(field.type):
+                        text = values.astype("object").where(values.notna(), None)
+                        text = text.map(lambda v: None if v is None or (isinstance(v, str) and v.strip() == "") else str(v))
+                        arrays.append(pa.array(text, type=field.type))
+                    else:
+                        numbers = pd.to_numeric(values, errors="coerce")
+                        arrays.append(pa.array(numbers, type=field.type, from_pandas=True))
+                yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+            if hasattr(chunks, "close"):
+                chunks.close()
+
+
+class SasExportSource(DataSource):
+    """Reads SAS exports matching the load path; options ``format``, ``encoding``, ``chunksize``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return SOURCE_NAME
+
+    def schema(self):
+        return RAW_ARRIVALS
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return _SasReader(schema, dict(self.options))
+
+
+def register_sas_source(spark: SparkSession) -> None:
+    """Make ``spark.read.format("sas_export")`` available in this session."""
+    spark.dataSource.register(SasExportSource)
+
+
+def read_sas(spark: SparkSession, path: str, schema: StructType = RAW_ARRIVALS, fmt: str | None = None) -> DataFrame:
+    """Read the SAS exports matching ``path`` (a file or a glob) into ``schema``, one task per file."""
+    register_sas_source(spark)
+    reader = spark.read.format(SOURCE_NAME).schema(schema)
+    if fmt:
+        reader = reader.option("format", fmt)
+    return reader.load(path)

@@ -1,0 +1,47 @@
+"""Reading SAS exports in parallel, one task per file, into the raw arrival schema."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import functions as F
+
+from borderstar.schemas import RAW_ARRIVALS, RAW_NAMES
+from borderstar.sources.sas import read_sas
+from borderstar.sources import work_dir
+from tests.xport import write_xport
+
+COLUMNS = [(n, "num" if t.simpleString() == "double" else "char", 12) for n, t in [(f.name, f.dataType) for f in RAW_ARRIVALS.fields]]
+
+
+def _row(i, port, addr):
+    # invented arrival records in the raw layout, with missing numbers and blank text
+    values = {
+        "cicid": float(i), "i94yr": 2016.0, "i94mon": 2.0, "i94cit": 101.0, "i94res": None, "i94port": port,
+        "arrdate": 20490.0 + i, "i94mode": 1.0, "i94addr": addr, "depdate": None if i % 2 else 20500.5,
+        "i94bir": 33.0, "i94visa": 2.0, "count": 1.0, "dtadfile": "20160201", "visapost": "", "occup": None,
+        "entdepa": "G", "entdepd": "O", "entdepu": None, "matflag": "M", "biryear": 1983.0, "dtaddto": "D/S",
+        "gender": "F", "insnum": None, "airline": "XY", "admnum": 55500000000.0 + i, "fltno": "00123",
+        "visatype": "B2",
+    }
+    return tuple(values[n] for n in RAW_NAMES)
+
+
+def test_read_xport_files_in_parallel(spark):
+    folder = work_dir(spark, "sas").replace("file:", "")
+    os.makedirs(folder)
+    rows_a = [_row(i, "AAA", "QU") for i in range(5)]
+    rows_b = [_row(i, "007", None) for i in range(5, 12)]
+    write_xport(f"{folder}/feb_a.xpt", COLUMNS, rows_a)
+    write_xport(f"{folder}/feb_b.xpt", COLUMNS, rows_b)
+    df = read_sas(spark, f"{folder}/*.xpt", fmt="xport")
+    assert df.schema == RAW_ARRIVALS
+    assert df.rdd.getNumPartitions() == 2
+    got = {r.cicid: r for r in df.collect()}
+    assert len(got) == 12
+    r = got[1.0]
+    assert r.i94res is None and r.depdate is None and r.visapost is None and r.occup is None
+    assert r.arrdate == 20491.0 and r.admnum == 55500000001.0 and r.fltno == "00123"
+    assert got[2.0].depdate == 20500.5
+    assert got[7.0].i94port == "007" and got[7.0].i94addr is None
+    assert df.where(F.col("i94port") == "AAA").count() == 5
