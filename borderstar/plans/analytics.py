@@ -146,10 +146,11 @@ SELECT i94res_id, i94addr_id, n, n / sum(n) OVER (PARTITION BY i94res_id) AS sha
 
 def age_bands_by_residence(arrivals: DataFrame) -> DataFrame:
     """(i94res_id, age_band, n, share): arrivals per residence in fixed age bands."""
-    age = double_to_int("i94bir")
+    # whole years: the fraction is dropped toward zero before any band is chosen
+    age = F.when(~F.isnan("i94bir"), F.col("i94bir") - F.col("i94bir") % 1)
     band = (
-        F.when(F.col("i94bir").isNull(), "unknown")
-        .when(F.col("i94bir") < 0, "invalid")
+        F.when(age.isNull(), "unknown")
+        .when(age < 0, "invalid")
         .when(age <= 17, "0-17")
         .when(age <= 34, "18-34")
         .when(age <= 54, "35-54")
@@ -163,7 +164,7 @@ def age_bands_by_residence(arrivals: DataFrame) -> DataFrame:
 AGE_BANDS_BY_RESIDENCE_SQL = """
 SELECT i94res_id, age_band, n, n / sum(n) OVER (PARTITION BY i94res_id) AS share FROM (
   SELECT TRY_CAST(trunc(i94res) AS INTEGER) AS i94res_id,
-         CASE WHEN i94bir IS NULL THEN 'unknown' WHEN i94bir < 0 THEN 'invalid'
+         CASE WHEN i94bir IS NULL THEN 'unknown' WHEN trunc(i94bir) < 0 THEN 'invalid'
               WHEN trunc(i94bir) <= 17 THEN '0-17' WHEN trunc(i94bir) <= 34 THEN '18-34'
               WHEN trunc(i94bir) <= 54 THEN '35-54' WHEN trunc(i94bir) <= 74 THEN '55-74' ELSE '75+' END AS age_band,
          count(*) AS n

@@ -180,17 +180,20 @@ def build_visa_categories(labels: DataFrame) -> DataFrame:
     )
 
 
-def label_dimensions(label_lines: DataFrame) -> dict[str, DataFrame]:
-    """All five dimensions built from the code-list text, keyed by table name."""
-    labels = extract_value_labels(label_lines)
-    dims = {
+def dimensions_from_entries(labels: DataFrame) -> dict[str, DataFrame]:
+    """All five dimensions built from parsed code-list entries, keyed by table name."""
+    return {
         "ports": build_ports(labels),
         "countries": build_countries(labels),
         "modes": build_modes(labels),
         "states": build_states(labels),
         "visa_categories": build_visa_categories(labels),
     }
-    return dims
+
+
+def label_dimensions(label_lines: DataFrame) -> dict[str, DataFrame]:
+    """All five dimensions built from the code-list text, keyed by table name."""
+    return dimensions_from_entries(extract_value_labels(label_lines))
 
 
 def dimensions_are_small(label_lines: DataFrame) -> bool:

@@ -135,3 +135,13 @@ def test_seasonality_outputs(spark, sf001):
     national = forecast[forecast["level"] == "national"]
     assert len(national) == national["i94mon"].nunique() <= 12
     assert (forecast["forecast_n"] >= 0).all()
+
+
+def test_age_band_edges(spark):
+    from borderstar.plans import analytics
+
+    # invented ages around the band edges
+    ages = [(-0.5,), (-1.0,), (17.9,), (18.0,), (74.99,), (75.0,), (None,)]
+    df = spark.createDataFrame([(100.0, a[0]) for a in ages], "i94res double, i94bir double")
+    got = {r.age_band: r.n for r in analytics.age_bands_by_residence(df).collect()}
+    assert got == {"0-17": 2, "invalid": 1, "18-34": 1, "55-74": 1, "75+": 1, "unknown": 1}
