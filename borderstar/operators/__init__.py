@@ -1,5 +1,6 @@
 """Generic DataFrame operators. They take column names, so they work on any table."""
 
+from borderstar.operators.conform import conform_codes, drop_null_rows, flag_listed, sql_over_view
 from borderstar.operators.joins import broadcast_if_bounded, is_bounded
 from borderstar.operators.keys import with_dense_id
 from borderstar.operators.versions import distinct_rows, latest_versions
@@ -9,6 +10,10 @@ from borderstar.operators.ranking import top_k_per_group, flag_extremes
 from borderstar.operators.stats import pearson_r, least_squares
 
 __all__ = [
+    "conform_codes",
+    "drop_null_rows",
+    "flag_listed",
+    "sql_over_view",
     "broadcast_if_bounded",
     "is_bounded",
     "with_dense_id",

@@ -11,38 +11,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from borderstar.functions import double_to_int, parse_mmddyyyy, parse_yyyymmdd, sas_date_rounded, text_to_int
-from borderstar.operators import distinct_rows, latest_versions
-from borderstar.operators.joins import maybe_broadcast
+from borderstar.operators import conform_codes, distinct_rows, drop_null_rows, flag_listed, latest_versions
 from borderstar.plans.labels import OTHER_STATE_CODE
 from borderstar.schemas import RAW_NAMES
 
 
 def drop_incomplete(raw: DataFrame) -> DataFrame:
     """Rows whose i94mode and i94addr are both non-null; an empty i94addr is not null and stays."""
-    return raw.where(F.col("i94mode").isNotNull() & F.col("i94addr").isNotNull())
-
-
-def _listed(states: DataFrame, broadcast: bool) -> DataFrame:
-    codes = states.select(F.col("state_id").alias("_state")).where(F.col("_state").isNotNull()).distinct()
-    return maybe_broadcast(codes, broadcast)
+    return drop_null_rows(raw, ["i94mode", "i94addr"])
 
 
 def keep_listed_states(raw: DataFrame, states: DataFrame, broadcast: bool = False) -> DataFrame:
     """Rows whose i94addr exactly equals a listed state code; null never matches."""
-    return raw.join(_listed(states, broadcast), raw["i94addr"] == F.col("_state"), "left_semi")
+    return conform_codes(raw, "i94addr", states, "state_id", "drop", broadcast=broadcast)
 
 
 def map_unlisted_states(raw: DataFrame, states: DataFrame, broadcast: bool = False) -> DataFrame:
     """Every row; i94addr becomes the catch-all '99' unless it exactly equals a listed state code."""
-    joined = raw.join(_listed(states, broadcast), raw["i94addr"] == F.col("_state"), "left")
-    return joined.select(
-        *[
-            F.when(F.col("_state").isNotNull(), F.col("i94addr")).otherwise(F.lit(OTHER_STATE_CODE)).alias(c)
-            if c == "i94addr"
-            else F.col(c)
-            for c in RAW_NAMES
-        ]
-    )
+    return conform_codes(raw, "i94addr", states, "state_id", "other", OTHER_STATE_CODE, broadcast)
 
 
 # Quarantine reasons in the order the rules are applied.
@@ -51,12 +37,12 @@ QUARANTINE_REASONS = ["missing_period", "missing_mode", "missing_state", "unknow
 
 def quarantine_reason(raw: DataFrame, states: DataFrame, broadcast: bool = False) -> DataFrame:
     """All raw columns plus ``reason``: the first failing rule, null for a clean row."""
-    joined = raw.join(_listed(states, broadcast), raw["i94addr"] == F.col("_state"), "left")
+    joined = flag_listed(raw, "i94addr", states, "state_id", "_listed", broadcast)
     reason = (
         F.when(F.col("i94yr").isNull() | F.col("i94mon").isNull(), "missing_period")
         .when(F.col("i94mode").isNull(), "missing_mode")
         .when(F.col("i94addr").isNull(), "missing_state")
-        .when(F.col("_state").isNull(), "unknown_state")
+        .when(~F.col("_listed"), "unknown_state")
     )
     return joined.select(*RAW_NAMES, reason.alias("reason"))
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from borderstar.functions import double_to_int, text_to_int
+from borderstar.operators import sql_over_view
 from borderstar.schemas import RAW_NAMES, RAW_ARRIVALS
 from borderstar.sources import check_columns, write_parquet, write_partitioned
 
@@ -30,8 +31,7 @@ def stage_arrivals(raw: DataFrame) -> DataFrame:
 
 def count_with_view(spark: SparkSession, raw: DataFrame, view: str = RAW_VIEW) -> DataFrame:
     """Expose ``raw`` to SQL as ``view`` and count its rows there: one row with n."""
-    raw.createOrReplaceTempView(view)
-    return spark.sql(f"SELECT count(*) AS n FROM {view}")
+    return sql_over_view(spark, raw, view, f"SELECT count(*) AS n FROM {view}")
 
 
 def convert_raw_arrivals(spark: SparkSession, raw: DataFrame, out_path: str) -> tuple[int, DataFrame]:

@@ -122,3 +122,39 @@ def test_quarantine_law(spark, odd):
     assert mapped.count() == raw.count()
     listed = {r.state_id for r in states.collect()} | {"99"}
     assert {r.i94addr for r in mapped.select("i94addr").distinct().collect()} <= listed
+
+
+def test_csv_typed_by_position(spark):
+    from borderstar.sources import load_csv_typed, read_csv_inferred
+
+    folder = work_dir(spark, "csv-typed").replace("file:", "")
+    import os
+
+    os.makedirs(folder)
+    # invented list rows: a code with a leading zero, an empty field and an empty quoted field
+    with open(f"{folder}/ports.csv", "w") as fh:
+        fh.write("code,name,state\n060,,\"\"\nABC,Alder Bay,SA\n")
+    schema = "port_id string, port_name string, port_state string"
+    rows = [tuple(r) for r in load_csv_typed(spark, f"{folder}/ports.csv", spark.createDataFrame([], schema).schema).collect()]
+    assert sorted(rows, key=str) == sorted([("060", None, None), ("ABC", "Alder Bay", "SA")], key=str)
+    with open(f"{folder}/modes.csv", "w") as fh:
+        fh.write("mode_id,mode_name\n1,Air\nx,Sea\n")
+    with pytest.raises(Exception):
+        load_csv_typed(spark, f"{folder}/modes.csv", spark.createDataFrame([], "mode_id int, mode_name string").schema).collect()
+    inferred = read_csv_inferred(spark, f"{folder}/ports.csv")
+    assert inferred.columns == ["code", "name", "state"]
+
+
+def test_conform_codes_policies(spark):
+    from borderstar.operators import conform_codes, drop_null_rows
+
+    # invented codes with a repeated lookup key, a null and a lower-case variant
+    df = spark.createDataFrame([("AA", 1), ("aa", 2), (None, 3), ("BB", 4), ("AA", 5)], "code string, v int")
+    lookup = spark.createDataFrame([("AA",), ("AA",), ("BB",), (None,)], "key string")
+    kept = sorted(r.v for r in conform_codes(df, "code", lookup, "key", "drop").collect())
+    assert kept == [1, 4, 5]
+    mapped = {r.v: r.code for r in conform_codes(df, "code", lookup, "key", "other", "99").collect()}
+    assert mapped == {1: "AA", 2: "99", 3: "99", 4: "BB", 5: "AA"}
+    with pytest.raises(ValueError):
+        conform_codes(df, "code", lookup, "key", "keep")
+    assert drop_null_rows(df, ["code"]).count() == 4
