@@ -100,8 +100,9 @@ def extract_value_labels(label_lines: DataFrame) -> DataFrame:
     c_ends = lines.where(text.contains("*/")).select("line_no")
     comments = _intervals(c_starts, c_ends)
     in_comment = _lines_in(lines, comments, include_start=True).where(text.rlike(_COMMENT_ENTRY))
+    # a literal name lets Catalyst drop this branch when another block is asked for
     comment_entries = in_comment.select(
-        F.col("name").alias("format_name"),
+        F.lit(VISA_FORMAT).alias("format_name"),
         F.regexp_extract(text, _COMMENT_ENTRY, 1).alias("code"),
         F.trim(F.regexp_replace(F.regexp_extract(text, _COMMENT_ENTRY, 2), r"\*/.*$", "")).alias("label"),
         "line_no",

@@ -6,6 +6,7 @@ from borderstar.streaming.ingest import (
     read_ingested_fact,
     upsert_latest_versions,
     read_latest_versions,
+    compact_latest_versions,
     maintain_daily_port_counts,
     read_daily_port_counts,
 )
@@ -16,6 +17,7 @@ __all__ = [
     "read_ingested_fact",
     "upsert_latest_versions",
     "read_latest_versions",
+    "compact_latest_versions",
     "maintain_daily_port_counts",
     "read_daily_port_counts",
 ]

@@ -97,6 +97,15 @@ def read_latest_versions(spark: SparkSession, table_dir: str) -> DataFrame:
     return latest_records(spark.read.schema(_with_batch(RAW_ARRIVALS)).parquet(table_dir).select(*RAW_NAMES))
 
 
+def compact_latest_versions(spark: SparkSession, table_dir: str, out_dir: str) -> DataFrame:
+    """Write the resolved table (one latest version per cicid) to ``out_dir`` and return it read back.
+
+    Readers of the compacted copy no longer resolve versions; the stream keeps appending to ``table_dir``.
+    """
+    read_latest_versions(spark, table_dir).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def maintain_daily_port_counts(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
     """Keep distinct-record counts per (i94port, arrival_date) in ``table_dir`` from new files, then stop.
 

@@ -47,6 +47,8 @@ def test_upsert_keeps_latest_version_in_any_order(spark, sf0001):
         expected = cleaning.latest_records(raw)
         assert got.count() == expected.count() == raw.select("cicid").distinct().count()
         assert got.exceptAll(expected).count() == 0
+        compacted = streaming.compact_latest_versions(spark, f"{root}/t", f"{root}/compacted")
+        assert compacted.count() == expected.count() and compacted.exceptAll(expected).count() == 0
 
 
 def test_daily_port_counts_count_each_record_once(spark, sf0001):
