@@ -134,3 +134,20 @@ codes AS (SELECT trim(regexp_extract(text, '^\s*''([^'']*)''\s*=', 1)) AS code F
           WHERE line_no > s AND line_no <= e AND regexp_matches(text, '^\s*''[^'']*''\s*='))
 SELECT * FROM arrivals WHERE i94addr IN (SELECT code FROM codes WHERE code <> '99')
 """
+
+
+QUARANTINED_ROWS_SQL = r"""
+WITH start AS (SELECT min(line_no) AS s FROM label_lines WHERE regexp_matches(text, '^\s*value\s+i94addrl')),
+stop AS (SELECT min(line_no) AS e FROM label_lines, start
+         WHERE line_no > s AND regexp_replace(text, '''[^'']*''', '', 'g') LIKE '%;%'),
+codes AS (SELECT DISTINCT trim(regexp_extract(text, '^\s*''([^'']*)''\s*=', 1)) AS code FROM label_lines, start, stop
+          WHERE line_no > s AND line_no <= e AND regexp_matches(text, '^\s*''[^'']*''\s*=')),
+listed AS (SELECT code FROM codes WHERE code <> '99'),
+tagged AS (SELECT cicid, dtadfile,
+                  CASE WHEN i94yr IS NULL OR i94mon IS NULL THEN 'missing_period'
+                       WHEN i94mode IS NULL THEN 'missing_mode'
+                       WHEN i94addr IS NULL THEN 'missing_state'
+                       WHEN i94addr NOT IN (SELECT code FROM listed) THEN 'unknown_state' END AS reason
+           FROM arrivals)
+SELECT cicid, dtadfile, reason FROM tagged WHERE reason IS NOT NULL
+"""

@@ -39,6 +39,7 @@ CASES = [
     (jobs.decode_sas_dates, cleaning.DECODED_DATES_SQL, None),
     (jobs.parse_admitted_until, cleaning.ADMITTED_UNTIL_SQL, None),
     (jobs.drop_unknown_states, cleaning.LISTED_STATE_ROWS_SQL, None),
+    (jobs.quarantine_arrivals, cleaning.QUARANTINED_ROWS_SQL, None),
     (jobs.build_fact, fact.FACT_COLUMNS_SQL, [c for c in fact.FACT_NAMES if c != "id"]),
     (jobs.city_demographics, dimensions.CITY_DEMOGRAPHICS_SQL, None),
     (jobs.clean_airlines, dimensions.CLEAN_AIRLINES_SQL, None),

@@ -145,3 +145,68 @@ def test_age_band_edges(spark):
     df = spark.createDataFrame([(100.0, a[0]) for a in ages], "i94res double, i94bir double")
     got = {r.age_band: r.n for r in analytics.age_bands_by_residence(df).collect()}
     assert got == {"0-17": 2, "invalid": 1, "18-34": 1, "55-74": 1, "75+": 1, "unknown": 1}
+
+
+def _stay_frame(latest: pd.DataFrame) -> pd.DataFrame:
+    dated = latest[latest["arrdate"].notna() & latest["depdate"].notna()].copy()
+    dated["stay"] = _days(dated["depdate"]) - _days(dated["arrdate"])
+    return dated
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stay_and_departure_reports(spark, request, which):
+    d = request.getfixturevalue(which)
+    latest = jobs.merge_arrival_updates(spark, d).toPandas()
+    dated = _stay_frame(latest)
+    got = {r.visatype_id: r for r in jobs.length_of_stay_by_visa_type(spark, d).collect()}
+    ok = dated[dated["stay"] >= 0]
+    assert set(got) == set(ok["visatype"].where(ok["visatype"].notna(), None))
+    for vt, grp in ok.groupby(ok["visatype"].fillna("<null>")):
+        key = None if vt == "<null>" else vt
+        row = got[key]
+        neg = dated[(dated["visatype"].fillna("<null>") == vt) & (dated["stay"] < 0)]
+        assert (row.n, row.min_stay, row.max_stay, row.n_negative) == (len(grp), grp["stay"].min(), grp["stay"].max(), len(neg))
+        assert math.isclose(row.avg_stay, grp["stay"].mean())
+    rates = {r.i94port_id: (r.n, r.n_matched) for r in jobs.departure_match_rate_by_port(spark, d).collect()}
+    exp = latest.groupby(latest["i94port"].fillna("<null>")).agg(n=("cicid", "size"), m=("matflag", lambda s: (s == "M").sum()))
+    assert rates == {(None if k == "<null>" else k): (r.n, r.m) for k, r in exp.iterrows()}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_overstays_brute_force(spark, request, which):
+    d = request.getfixturevalue(which)
+    latest = jobs.merge_arrival_updates(spark, d).toPandas()
+    until = pd.to_datetime(latest["dtaddto"].where(latest["dtaddto"].str.fullmatch(r"[0-9]{8}", na=False)), format="%m%d%Y", errors="coerce")
+    dep = pd.to_datetime("1960-01-01") + pd.to_timedelta(_days(latest["depdate"]), unit="D")
+    over = (dep - until).dt.days
+    expected = {c: int(o) for c, o in zip(latest["cicid"], over) if pd.notna(o) and o > 0}
+    got = {r.cicid: r.days_over for r in jobs.overstayed_admissions(spark, d).collect()}
+    assert got == expected
+
+
+def test_enrich_labels_brute_force(spark, odd):
+    from borderstar.plans import labels as lab_mod
+
+    lab = lab_mod.extract_value_labels(read_table(spark, odd, "label_lines"))
+    ports = lab_mod.build_ports(lab).toPandas().drop_duplicates("port_id")
+    countries = lab_mod.build_countries(lab).toPandas().sort_values("country_name").drop_duplicates("country_id")
+    got = jobs.enrich_arrivals(spark, odd).toPandas()
+    raw = _pdf(odd, "arrivals")
+    assert len(got) == len(raw)
+    pmap = dict(zip(ports["port_id"], ports["port_name"]))
+    cmap = dict(zip(countries["country_id"], countries["country_name"]))
+    assert list(got["port_name"].fillna("<null>")) == [pmap.get(p, "<null>") if p is not None else "<null>" for p in got["i94port_id"]]
+    res = [cmap.get(int(v), "<null>") if pd.notna(v) else "<null>" for v in got["i94res_id"]]
+    assert list(got["residence"].fillna("<null>")) == res
+
+
+def test_preview_count_and_prepare_dimensions(spark, sf001):
+    raw = read_table(spark, sf001, "arrivals")
+    preview = jobs.preview_arrivals(spark, sf001)
+    assert preview.count() == 100 and preview.exceptAll(raw).count() == 0
+    assert jobs.count_raw_arrivals(spark, sf001).first().n == raw.count()
+    assert spark.catalog.tableExists("immigration_data_table")
+    first = {r.table_name: r.n_rows for r in jobs.prepare_dimensions(spark, sf001).collect()}
+    assert set(first) == {"ports", "countries", "modes", "states", "visa_categories", "visa_types", "airlines", "demographics"}
+    assert first["visa_types"] == read_table(spark, sf001, "visa_types").count()
+    assert first["airlines"] == jobs.clean_airlines(spark, sf001).count()
