@@ -156,7 +156,9 @@ def append_arrivals_month(spark: SparkSession, d: str) -> DataFrame:
 def backfill_arrival_month(spark: SparkSession, d: str) -> DataFrame:
     raw = _raw(spark, d)
     path = work_dir(spark, "fact-backfill")
-    fact.build_fact(raw).write.mode("overwrite").partitionBy("i94yr", "i94mon").parquet(path)
+    fact.build_fact(raw).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        "i94yr", "i94mon"
+    ).parquet(path)
     month_rows = raw.where((F.col("i94yr") == BACKFILL_YEAR) & (F.col("i94mon") == BACKFILL_MONTH))
     for _ in range(2):
         start = fact.read_partitioned_fact(spark, path).agg(F.max("id")).first()[0]

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 
 def row_count(df: DataFrame, alias: str = "n") -> DataFrame:
@@ -72,6 +72,3 @@ def profile_columns(df: DataFrame, exclude: Sequence[str] = (), k: int = 100) ->
     )
     return counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
-
-def is_text(df: DataFrame, c: str) -> bool:
-    return isinstance(df.schema[c].dataType, StringType)

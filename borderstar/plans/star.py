@@ -92,6 +92,7 @@ def load_star_schema(
     (
         build_fact(staged)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("i94yr", "i94mon")
         .parquet(fact_path)
     )

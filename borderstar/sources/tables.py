@@ -71,9 +71,16 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "overwrite") -> None:
-    """Write ``df`` partitioned by ``by``.
+    """Write ``df`` partitioned by ``by``, replacing the whole dataset by default.
 
     Rows are first rebalanced on the partition columns so that each output folder is written by few tasks and
-    a hot value is split evenly across tasks instead of landing in one.
+    a hot value is split evenly across tasks instead of landing in one. The overwrite is static whatever the
+    session's default, so partitions missing from ``df`` do not survive a replacement.
     """
-    df.hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(path)
+    (
+        df.hint("rebalance", *by)
+        .write.mode(mode)
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(*by)
+        .parquet(path)
+    )
