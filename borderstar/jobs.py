@@ -410,3 +410,15 @@ def cluster_ports_by_seasonality(spark: SparkSession, d: str) -> DataFrame:
 
 def forecast_monthly_arrivals(spark: SparkSession, d: str) -> DataFrame:
     return seasonality.forecast_monthly_arrivals(_raw(spark, d))
+
+
+def airline_share_by_port(spark: SparkSession, d: str) -> DataFrame:
+    return analytics.airline_share_by_port(_raw(spark, d), 5)
+
+
+def citizenship_residence_mismatch(spark: SparkSession, d: str) -> DataFrame:
+    return analytics.citizenship_residence_mismatch(_raw(spark, d))
+
+
+def stay_length_histogram(spark: SparkSession, d: str) -> DataFrame:
+    return analytics.stay_length_histogram(cleaning.latest_records(_raw(spark, d)))

@@ -590,3 +590,78 @@ SELECT count(*) AS n_states,
        CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(arrivals) > 0 THEN regr_r2(arrivals, x) END AS r_squared
 FROM j WHERE x IS NOT NULL
 """
+
+
+# --- further analyses ---------------------------------------------------------------------------------
+
+
+def airline_share_by_port(arrivals: DataFrame, k: int = 5) -> DataFrame:
+    """(i94port_id, rank, airline_id, n, share): each port's ``k`` largest airlines by arrival rows.
+
+    share is the airline's fraction of all the port's rows (rows without an airline count in the total but
+    are not ranked). Rows are aggregated per (port, airline) before the per-port window, so a port holding a
+    large share of all rows reaches the window as one row per airline.
+    """
+    counts = (
+        arrivals.where(F.col("i94port").isNotNull())
+        .groupBy(F.col("i94port").alias("i94port_id"), F.col("airline").alias("airline_id"))
+        .agg(_rows().alias("n"))
+    )
+    with_share = counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("i94port_id")))
+    ranked = top_k_per_group(
+        with_share.where(F.col("airline_id").isNotNull()), ["i94port_id"], [F.col("n").desc(), F.col("airline_id")], k
+    )
+    return ranked.select("i94port_id", "rank", "airline_id", "n", "share")
+
+
+AIRLINE_SHARE_BY_PORT_SQL = """
+SELECT i94port_id, rank, airline_id, n, share FROM (
+  SELECT *, row_number() OVER (PARTITION BY i94port_id ORDER BY n DESC, airline_id) AS rank FROM (
+    SELECT i94port_id, airline_id, n, n / sum(n) OVER (PARTITION BY i94port_id) AS share FROM (
+      SELECT i94port AS i94port_id, airline AS airline_id, count(*) AS n FROM arrivals
+      WHERE i94port IS NOT NULL GROUP BY 1, 2))
+  WHERE airline_id IS NOT NULL)
+WHERE rank <= 5
+"""
+
+
+def citizenship_residence_mismatch(arrivals: DataFrame) -> DataFrame:
+    """(i94res_id, n, n_other_citizenship, share): per residence country, travellers of another citizenship.
+
+    Only rows with both codes count; codes are compared as whole numbers.
+    """
+    res, cit = double_to_int("i94res"), double_to_int("i94cit")
+    rows = arrivals.select(res.alias("i94res_id"), cit.alias("_cit")).where(
+        F.col("i94res_id").isNotNull() & F.col("_cit").isNotNull()
+    )
+    return rows.groupBy("i94res_id").agg(
+        _rows().alias("n"), F.count_if(F.col("_cit") != F.col("i94res_id")).alias("n_other_citizenship")
+    ).withColumn("share", F.col("n_other_citizenship") / F.col("n"))
+
+
+CITIZENSHIP_RESIDENCE_MISMATCH_SQL = """
+SELECT r AS i94res_id, count(*) AS n, count(*) FILTER (WHERE c <> r) AS n_other_citizenship,
+       count(*) FILTER (WHERE c <> r) / count(*) AS share
+FROM (SELECT TRY_CAST(trunc(i94res) AS INTEGER) AS r, TRY_CAST(trunc(i94cit) AS INTEGER) AS c FROM arrivals)
+WHERE r IS NOT NULL AND c IS NOT NULL GROUP BY 1
+"""
+
+# Upper bounds (inclusive, in days) and names of the stay-length buckets; longer stays fall in the last one.
+STAY_BUCKETS = [(0, "0"), (3, "1-3"), (7, "4-7"), (14, "8-14"), (30, "15-30"), (90, "31-90")]
+LONGEST_STAY_BUCKET = "91+"
+
+
+def stay_length_histogram(latest: DataFrame) -> DataFrame:
+    """(i94visa_id, stay_bucket, n, share): stays of recorded departures per visa category in fixed buckets.
+
+    ``latest`` holds one row per record. Departures before arrival are left out; share is relative to the
+    category's counted stays.
+    """
+    stays = latest.where(sas_date("arrdate").isNotNull() & sas_date("depdate").isNotNull()).select(
+        double_to_int("i94visa").alias("i94visa_id"), _stay(latest).alias("stay")
+    ).where(F.col("stay") >= 0)
+    bucket = F.lit(LONGEST_STAY_BUCKET)
+    for upper, name in reversed(STAY_BUCKETS):
+        bucket = F.when(F.col("stay") <= upper, name).otherwise(bucket)
+    counts = stays.groupBy("i94visa_id", bucket.alias("stay_bucket")).agg(_rows().alias("n"))
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("i94visa_id")))

@@ -43,6 +43,8 @@ CASES = [
     (jobs.build_fact, fact.FACT_COLUMNS_SQL, [c for c in fact.FACT_NAMES if c != "id"]),
     (jobs.city_demographics, dimensions.CITY_DEMOGRAPHICS_SQL, None),
     (jobs.clean_airlines, dimensions.CLEAN_AIRLINES_SQL, None),
+    (jobs.airline_share_by_port, analytics.AIRLINE_SHARE_BY_PORT_SQL, None),
+    (jobs.citizenship_residence_mismatch, analytics.CITIZENSHIP_RESIDENCE_MISMATCH_SQL, None),
 ]
 
 

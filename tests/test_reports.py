@@ -210,3 +210,23 @@ def test_preview_count_and_prepare_dimensions(spark, sf001):
     assert set(first) == {"ports", "countries", "modes", "states", "visa_categories", "visa_types", "airlines", "demographics"}
     assert first["visa_types"] == read_table(spark, sf001, "visa_types").count()
     assert first["airlines"] == jobs.clean_airlines(spark, sf001).count()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stay_histogram_brute_force(spark, request, which):
+    from borderstar.plans.analytics import LONGEST_STAY_BUCKET, STAY_BUCKETS
+
+    d = request.getfixturevalue(which)
+    dated = _stay_frame(jobs.merge_arrival_updates(spark, d).toPandas())
+    dated = dated[dated["stay"] >= 0]
+
+    def bucket(s):
+        for upper, name in STAY_BUCKETS:
+            if s <= upper:
+                return name
+        return LONGEST_STAY_BUCKET
+
+    visa = dated["i94visa"].apply(lambda v: math.trunc(v) if pd.notna(v) else -1)
+    expected = pd.DataFrame({"v": visa, "b": dated["stay"].apply(bucket)}).value_counts().to_dict()
+    got = {((r.i94visa_id if r.i94visa_id is not None else -1), r.stay_bucket): r.n for r in jobs.stay_length_histogram(spark, d).collect()}
+    assert got == expected
