@@ -267,7 +267,7 @@ def check_primary_keys(spark: SparkSession, d: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, d: str) -> DataFrame:
     return quality.foreign_key_report(
         fact.fact_columns(_raw(spark, d)), _dims(spark, d),
-        read_table(spark, d, "airlines"), read_table(spark, d, "demographics"),
+        read_table(spark, d, "airlines"), read_table(spark, d, "demographics"), broadcast=_small_dims(spark, d),
     )
 
 

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from borderstar.functions import double_to_int, parse_yyyymmdd, sas_date
-from borderstar.operators import key_violations, orphan_values
+from borderstar.operators import key_violations
+from borderstar.operators.joins import maybe_broadcast
 from borderstar.schemas import RAW_NAMES
 
 def _rows():
@@ -42,32 +43,50 @@ def primary_key_report(dims: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def foreign_key_report(fact: DataFrame, dims: Mapping[str, DataFrame], airlines: DataFrame, demographics: DataFrame) -> DataFrame:
+# Foreign keys of the fact: (fact column, dimension, parent key column).
+FACT_FOREIGN_KEYS = [
+    ("i94cit_id", "countries", "country_id"),
+    ("i94res_id", "countries", "country_id"),
+    ("i94port_id", "ports", "port_id"),
+    ("i94mode_id", "modes", "mode_id"),
+    ("i94addr_id", "states", "state_id"),
+    ("i94visa_id", "visa_categories", "visa_id"),
+    ("visatype_id", "visa_types", "visa_type_id"),
+]
+
+
+def _pairs(df: DataFrame, items: list[tuple[str, Column]]) -> DataFrame:
+    """(relation, value) for each row and item, values as text; one scan of ``df`` for all items."""
+    structs = [F.struct(F.lit(rel).alias("relation"), v.cast("string").alias("value")) for rel, v in items]
+    return df.select(F.inline(F.array(*structs))).where(F.col("value").isNotNull())
+
+
+def foreign_key_report(
+    fact: DataFrame, dims: Mapping[str, DataFrame], airlines: DataFrame, demographics: DataFrame, broadcast: bool = False
+) -> DataFrame:
     """(relation, value, n_rows) for every non-null child value without a parent.
 
     ``fact`` has the fact's columns (id not needed); ``dims`` holds countries, ports, modes, states,
     visa_categories and visa_types. Airline countries match country names trimmed and upper-cased.
+    All fact keys are unpivoted in one scan and counted in one aggregation, then checked in one anti join
+    against the parents' keys (broadcast when ``broadcast`` says the dimensions are proven small).
     """
-    countries, ports, modes = dims["countries"], dims["ports"], dims["modes"]
-    states, visa_categories, visa_types = dims["states"], dims["visa_categories"], dims["visa_types"]
-    checks = [
-        (fact, "i94cit_id", countries, "country_id", "i94cit_id -> countries.country_id"),
-        (fact, "i94res_id", countries, "country_id", "i94res_id -> countries.country_id"),
-        (fact, "i94port_id", ports, "port_id", "i94port_id -> ports.port_id"),
-        (fact, "i94mode_id", modes, "mode_id", "i94mode_id -> modes.mode_id"),
-        (fact, "i94addr_id", states, "state_id", "i94addr_id -> states.state_id"),
-        (fact, "i94visa_id", visa_categories, "visa_id", "i94visa_id -> visa_categories.visa_id"),
-        (fact, "visatype_id", visa_types, "visa_type_id", "visatype_id -> visa_types.visa_type_id"),
-        (
-            airlines,
-            F.upper(F.trim("country")),
-            countries,
-            F.upper(F.trim("country_name")),
-            "airlines.country -> countries.country_name",
-        ),
-        (demographics, "state_code", states, "state_id", "demographics.state_code -> states.state_id"),
+    fact_items = [(f"{c} -> {dim}.{key}", F.col(c)) for c, dim, key in FACT_FOREIGN_KEYS]
+    children = (
+        _pairs(fact, fact_items)
+        .unionByName(_pairs(airlines, [("airlines.country -> countries.country_name", F.upper(F.trim("country")))]))
+        .unionByName(_pairs(demographics, [("demographics.state_code -> states.state_id", F.col("state_code"))]))
+    )
+    counted = children.groupBy("relation", "value").agg(F.count(F.lit(1)).alias("n_rows"))
+    parent_items = [
+        (f"{c} -> {dim}.{key}", dims[dim].select(F.col(key).cast("string").alias("value"))) for c, dim, key in FACT_FOREIGN_KEYS
+    ] + [
+        ("airlines.country -> countries.country_name", dims["countries"].select(F.upper(F.trim("country_name")).alias("value"))),
+        ("demographics.state_code -> states.state_id", dims["states"].select(F.col("state_id").alias("value"))),
     ]
-    return _union([orphan_values(c, cc, p, pc, rel) for c, cc, p, pc, rel in checks])
+    parents = _union([df.select(F.lit(rel).alias("relation"), "value") for rel, df in parent_items])
+    parents = maybe_broadcast(parents.where(F.col("value").isNotNull()).distinct(), broadcast)
+    return counted.join(parents, ["relation", "value"], "left_anti").select("relation", "value", "n_rows")
 
 
 def reconcile_counts(raw: DataFrame, staged: DataFrame, fact: DataFrame) -> DataFrame:

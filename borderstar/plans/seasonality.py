@@ -69,27 +69,31 @@ def forecast_monthly_arrivals(arrivals: DataFrame) -> DataFrame:
 
     A seasonal naive forecast: each month of the latest year, scaled by the series' growth from the year
     before over the months both years have (1 when there is no earlier year). Series are the nation
-    (level 'national', no port) and each port (level 'port').
+    (level 'national', no port) and each port (level 'port'). Both levels come from one rollup over a single
+    scan; the rest runs on the aggregated series (ports x years x months rows).
     """
-    counts = monthly_counts(arrivals)
-    national = counts.groupBy("i94yr", "i94mon").agg(F.sum("n").alias("n")).select(
-        F.lit("national").alias("level"), F.lit(None).cast("string").alias("i94port_id"), "i94yr", "i94mon", "n"
+    base = arrivals.select(
+        F.col("i94port").alias("i94port_id"),
+        double_to_int("i94yr").alias("i94yr"),
+        double_to_int("i94mon").alias("i94mon"),
+    ).where(F.col("i94yr").isNotNull() & F.col("i94mon").between(1, 12))
+    rolled = base.rollup("i94yr", "i94mon", "i94port_id").agg(
+        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_g")
     )
-    ports = counts.select(F.lit("port").alias("level"), "i94port_id", "i94yr", "i94mon", "n")
-    series = national.unionByName(ports)
-    last_year = series.agg(F.max("i94yr").alias("last"))
-    latest = series.join(last_year, series["i94yr"] == last_year["last"]).drop("last")
-    prior = series.select("level", "i94port_id", (F.col("i94yr") + 1).alias("i94yr"), "i94mon", F.col("n").alias("prev_n"))
-    # the national series has no port, so the port key is matched null-safe
-    keys = ["level", "i94port_id", "i94yr", "i94mon"]
-    a, b = latest.alias("a"), prior.alias("b")
-    cond = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in keys]
-    paired = a.join(b, cond, "left").select("a.*", "b.prev_n")
+    series = rolled.where(
+        ((F.col("_g") == 0) & F.col("i94port_id").isNotNull()) | (F.col("_g") == 1)
+    ).select(
+        F.when(F.col("_g") == 1, "national").otherwise("port").alias("level"), "i94port_id", "i94yr", "i94mon", "n"
+    )
+    same_month = Window.partitionBy("level", "i94port_id", "i94mon").orderBy("i94yr")
+    prev_n = F.when(F.lag("i94yr").over(same_month) == F.col("i94yr") - 1, F.lag("n").over(same_month))
+    with_prev = series.withColumn("prev_n", prev_n).withColumn("_last", F.max("i94yr").over(Window.partitionBy()))
+    latest = with_prev.where(F.col("i94yr") == F.col("_last"))
     key = Window.partitionBy("level", "i94port_id")
     both_now = F.sum(F.when(F.col("prev_n").isNotNull(), F.col("n"))).over(key)
     both_before = F.sum("prev_n").over(key)
     growth = F.coalesce(both_now / both_before, F.lit(1.0))
-    return paired.select(
+    return latest.select(
         "level", "i94port_id", (F.col("i94yr") + 1).alias("i94yr"), "i94mon", F.col("n").alias("history_n"),
         growth.alias("growth"), (F.col("n") * growth).alias("forecast_n"),
     )

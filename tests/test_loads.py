@@ -158,3 +158,15 @@ def test_conform_codes_policies(spark):
     with pytest.raises(ValueError):
         conform_codes(df, "code", lookup, "key", "keep")
     assert drop_null_rows(df, ["code"]).count() == 4
+
+
+def test_orphan_values_and_key_violations(spark):
+    from borderstar.operators import key_violations, orphan_values
+
+    # invented child and parent code lists
+    child = spark.createDataFrame([("A",), ("A",), ("Z",), (None,), ("Z",), ("Y",)], "code string")
+    parent = spark.createDataFrame([("A", 1), ("A", 2), ("Y", 3), (None, 4)], "key string, v int")
+    got = {r.value: r.n_rows for r in orphan_values(child, "code", parent, "key", "code -> parent.key").collect()}
+    assert got == {"Z": 2}
+    problems = {(r.key_value, r.problem, r.n_rows) for r in key_violations(parent, "parent", ["key"]).collect()}
+    assert problems == {("A", "duplicate", 2), ("", "null", 1)}

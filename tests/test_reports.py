@@ -230,3 +230,24 @@ def test_stay_histogram_brute_force(spark, request, which):
     expected = pd.DataFrame({"v": visa, "b": dated["stay"].apply(bucket)}).value_counts().to_dict()
     got = {((r.i94visa_id if r.i94visa_id is not None else -1), r.stay_bucket): r.n for r in jobs.stay_length_histogram(spark, d).collect()}
     assert got == expected
+
+
+def test_forecast_growth_on_two_years(spark):
+    from borderstar.plans import seasonality
+
+    # invented arrivals: port A has 2 rows per month in 2015 (Jan-Mar) and 3 in 2016 (Jan-Apr); port B only 2016
+    rows = []
+    for month in (1, 2, 3):
+        rows += [("A", 2015.0, float(month))] * 2
+    for month in (1, 2, 3, 4):
+        rows += [("A", 2016.0, float(month))] * 3 + [("B", 2016.0, float(month))]
+    rows += [(None, 2016.0, 1.0), ("A", None, 1.0), ("A", 2016.0, None)]
+    df = spark.createDataFrame(rows, "i94port string, i94yr double, i94mon double")
+    got = {(r.level, r.i94port_id, r.i94mon): r for r in seasonality.forecast_monthly_arrivals(df).collect()}
+    assert {k[:2] for k in got} == {("national", None), ("port", "A"), ("port", "B")}
+    a = got[("port", "A", 1)]
+    assert (a.i94yr, a.history_n) == (2017, 3) and math.isclose(a.growth, 9 / 6) and math.isclose(a.forecast_n, 4.5)
+    assert math.isclose(got[("port", "B", 4)].growth, 1.0) and got[("port", "B", 4)].forecast_n == 1
+    national = got[("national", None, 1)]
+    assert national.history_n == 5  # A 3 + B 1 + the row without a port
+    assert math.isclose(national.growth, (5 + 4 + 4) / 6)
