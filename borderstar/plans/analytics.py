@@ -316,26 +316,26 @@ def daily_counts(arrivals: DataFrame, by: list[str] | None = None) -> DataFrame:
 def daily_arrivals_moving_average(arrivals: DataFrame, days: int = 7) -> DataFrame:
     """(arrival_date, n, avg_7d) for every calendar day from the first to the last arrival date.
 
-    The trailing average needs no ordered window over all days: each day's count is sent to itself and the
-    next ``days - 1`` days, and the sums are grouped per day.
+    One scan: arrivals are counted per day first; the gaps between counted days are filled with zero days
+    and the trailing average is a window over the day series, whose length is the calendar span of the data
+    (a few thousand rows for a decade), not the number of arrivals.
     """
-    counts = daily_counts(arrivals)
-    calendar = counts.agg(F.min("arrival_date").alias("lo"), F.max("arrival_date").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi")).alias("arrival_date")
-    )
-    spread = counts.select(
-        "n", F.explode(F.sequence(F.col("arrival_date"), F.date_add("arrival_date", days - 1))).alias("arrival_date")
-    )
-    window_sum = spread.groupBy("arrival_date").agg(F.sum("n").alias("_sum"))
-    return (
-        calendar.join(counts, "arrival_date", "left")
-        .join(window_sum, "arrival_date", "left")
-        .select(
-            "arrival_date",
-            F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-            (F.coalesce("_sum", F.lit(0)) / days).alias("avg_7d"),
-        )
-    )
+    counts = daily_counts(arrivals).withColumn("_next", F.lead("arrival_date").over(Window.orderBy("arrival_date")))
+    following = F.col("_next")
+    gaps = F.when(
+        F.datediff(following, F.col("arrival_date")) > 1,
+        F.sequence(F.date_add("arrival_date", 1), F.date_sub(following, 1)),
+    )
+    filled = counts.select(
+        F.explode(
+            F.concat(
+                F.array(F.struct(F.col("arrival_date").alias("arrival_date"), F.col("n").alias("n"))),
+                F.transform(F.coalesce(gaps, F.array().cast("array<date>")), lambda d: F.struct(d.alias("arrival_date"), F.lit(0).cast("long").alias("n"))),
+            )
+        ).alias("day")
+    ).select("day.arrival_date", "day.n")
+    trailing = Window.orderBy("arrival_date").rowsBetween(-(days - 1), Window.currentRow)
+    return filled.select("arrival_date", "n", (F.sum("n").over(trailing) / days).alias("avg_7d"))
 
 
 DAILY_ARRIVALS_MOVING_AVERAGE_SQL = """
@@ -372,21 +372,24 @@ WHERE rk = 1
 def port_day_anomalies(arrivals: DataFrame, threshold: int = 3) -> DataFrame:
     """(i94port_id, arrival_date, n, mean_n, z) for port-days more than ``threshold`` deviations from the mean.
 
-    Mean and population deviation are over the port's days with rows. The outlier test is done exactly in
-    integers, (k*n - S)^2 > t^2 * (k*Q - S^2) with k days, S = sum(n), Q = sum(n^2), so days lying exactly
-    on the threshold are never decided by rounding.
+    Mean and population deviation are over the port's days with rows, computed as windows over the per-day
+    counts, so the arrivals are scanned once. The outlier test is exact in integers,
+    (k*n - S)^2 > t^2 * (k*Q - S^2) with k days, S = sum(n), Q = sum(n^2), so days lying exactly on the
+    threshold are never decided by rounding.
     """
     counts = daily_counts(arrivals.where(F.col("i94port").isNotNull()), ["i94port"])
-    stats = counts.groupBy("i94port").agg(
-        F.count(F.lit(1)).alias("_k"), F.sum("n").alias("_s"), F.sum(F.col("n") * F.col("n")).alias("_q"),
-        F.avg("n").alias("mean_n"), F.stddev_pop("n").alias("_sd"),
+    port = Window.partitionBy("i94port")
+    stats = counts.select(
+        "i94port", "arrival_date", "n",
+        F.count(F.lit(1)).over(port).alias("_k"), F.sum("n").over(port).alias("_s"),
+        F.sum(F.col("n") * F.col("n")).over(port).alias("_q"),
+        F.avg("n").over(port).alias("mean_n"), F.stddev_pop("n").over(port).alias("_sd"),
     )
-    joined = counts.join(stats, "i94port")
     big = "decimal(38,0)"
     k, n, s_, q = (F.col(c).cast(big) for c in ["_k", "n", "_s", "_q"])
     spread = k * q - s_ * s_
     outlier = (spread > 0) & ((k * n - s_) * (k * n - s_) > F.lit(threshold * threshold).cast(big) * spread)
-    return joined.where(outlier).select(
+    return stats.where(outlier).select(
         F.col("i94port").alias("i94port_id"),
         "arrival_date",
         "n",

@@ -251,3 +251,20 @@ def test_forecast_growth_on_two_years(spark):
     national = got[("national", None, 1)]
     assert national.history_n == 5  # A 3 + B 1 + the row without a port
     assert math.isclose(national.growth, (5 + 4 + 4) / 6)
+
+
+def test_moving_average_fills_gap_days(spark):
+    import datetime as dt
+
+    from borderstar.plans import analytics
+
+    # invented day counts with gaps: day 0 twice, day 1 once, day 9 three times, day 10.7 once (fraction dropped)
+    rows = [(0.0,), (0.0,), (1.0,), (9.0,), (9.0,), (9.0,), (10.7,), (None,)]
+    df = spark.createDataFrame(rows, "arrdate double")
+    got = [(r.arrival_date, r.n, r.avg_7d) for r in analytics.daily_arrivals_moving_average(df).orderBy("arrival_date").collect()]
+    start = dt.date(1960, 1, 1)
+    counts = [2, 1, 0, 0, 0, 0, 0, 0, 0, 3, 1]
+    assert [g[0] for g in got] == [start + dt.timedelta(days=i) for i in range(11)]
+    assert [g[1] for g in got] == counts
+    for i, (_, _, avg) in enumerate(got):
+        assert math.isclose(avg, sum(counts[max(0, i - 6): i + 1]) / 7)
