@@ -53,47 +53,58 @@ def _small_dims(spark: SparkSession, d: str) -> bool:
 
 
 def extract_value_labels(spark: SparkSession, d: str) -> DataFrame:
+    """Entries of the code-list text: (format_name, code, label, line_no) per coded entry."""
     return _labels(spark, d)
 
 
 def build_ports(spark: SparkSession, d: str) -> DataFrame:
+    """Ports dimension: place and state split from each port label, tags and placeholders removed."""
     return labels.build_ports(_labels(spark, d))
 
 
 def build_countries(spark: SparkSession, d: str) -> DataFrame:
+    """Countries dimension: country names without prefixes, qualifiers or placeholder entries."""
     return labels.build_countries(_labels(spark, d))
 
 
 def build_states(spark: SparkSession, d: str) -> DataFrame:
+    """States dimension from the state block, without the catch-all code 99."""
     return labels.build_states(_labels(spark, d))
 
 
 def build_modes(spark: SparkSession, d: str) -> DataFrame:
+    """Travel-mode dimension; 'Not reported' (9) is a mode of its own, unlike a missing mode."""
     return labels.build_modes(_labels(spark, d))
 
 
 def build_visa_categories(spark: SparkSession, d: str) -> DataFrame:
+    """Visa-category dimension from the pairs listed inside the visa comment."""
     return labels.build_visa_categories(_labels(spark, d))
 
 
 def clean_airlines(spark: SparkSession, d: str) -> DataFrame:
+    """Airline list with valid two-character IATA codes only and special characters removed."""
     return dimensions.clean_airlines(read_table(spark, d, "airlines"))
 
 
 def airline_by_code(spark: SparkSession, d: str) -> DataFrame:
+    """One airline per IATA code, so arrivals can be labelled without multiplying rows."""
     return dimensions.airline_by_code(dimensions.clean_airlines(read_table(spark, d, "airlines")))
 
 
 def city_demographics(spark: SparkSession, d: str) -> DataFrame:
+    """One row per city with its totals counted once (the input repeats them per race group)."""
     return dimensions.city_demographics(read_table(spark, d, "demographics"))
 
 
 def load_dimension_tables(spark: SparkSession, d: str) -> DataFrame:
+    """Typed loads of the collected lists by column position; a value that does not fit fails the load."""
     inputs = {name: read_table(spark, d, name) for name in ["visa_types", "airlines", "demographics"]}
     return dimensions.load_dimension_tables(spark, inputs, work_dir(spark, "dimension-lists"))
 
 
 def prepare_dimensions(spark: SparkSession, d: str) -> DataFrame:
+    """Builds and writes the eight dimension tables; reports each table's row count."""
     dims = dimensions.dimension_tables(
         read_table(spark, d, "label_lines"), read_table(spark, d, "visa_types"),
         read_table(spark, d, "airlines"), read_table(spark, d, "demographics"),
@@ -105,39 +116,47 @@ def prepare_dimensions(spark: SparkSession, d: str) -> DataFrame:
 
 
 def count_raw_arrivals(spark: SparkSession, d: str) -> DataFrame:
+    """Row count of the raw arrivals, taken through the SQL view the load registers."""
     return staging.count_with_view(spark, _raw(spark, d))
 
 
 def preview_arrivals(spark: SparkSession, d: str) -> DataFrame:
+    """Any 100 raw arrival rows with all columns, for a quick look at a new file."""
     return staging.preview(_raw(spark, d), 100)
 
 
 def convert_raw_arrivals(spark: SparkSession, d: str) -> DataFrame:
+    """Checks the raw schema, stages the 28 columns with three integer casts and writes the staged dataset."""
     _, staged = staging.convert_raw_arrivals(spark, _raw(spark, d), work_dir(spark, "staged") + "/immigration_staging")
     return staged
 
 
 def write_arrivals_by_port(spark: SparkSession, d: str) -> DataFrame:
+    """Writes staged arrivals partitioned by port and counts the rows read back per port code."""
     staged = staging.stage_arrivals(_raw(spark, d))
     back = staging.write_by_port(spark, staged, work_dir(spark, "arrivals-by-port"))
     return back.groupBy("i94port").agg(F.count(F.lit(1)).alias("n"))
 
 
 def build_fact(spark: SparkSession, d: str) -> DataFrame:
+    """The 20-column arrival fact with dense surrogate ids from 0."""
     return fact.build_fact(_raw(spark, d))
 
 
 def number_arrivals(spark: SparkSession, d: str) -> DataFrame:
+    """Raw arrival rows with a dense surrogate id from 0, whatever the file layout."""
     return fact.number_rows(_raw(spark, d))
 
 
 def reconcile_load_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Row counts of raw, staged and fact rows, each compared with the stage before."""
     raw = _raw(spark, d)
     staged = staging.stage_arrivals(raw)
     return quality.reconcile_counts(raw, staged, fact.fact_columns(staged))
 
 
 def load_star_schema(spark: SparkSession, d: str) -> DataFrame:
+    """The whole load into a fresh folder: staging, dimensions, fact and the non-empty checks."""
     return star.load_star_schema(
         spark, _raw(spark, d), read_table(spark, d, "label_lines"), read_table(spark, d, "visa_types"),
         read_table(spark, d, "airlines"), read_table(spark, d, "demographics"), work_dir(spark, "star"),
@@ -145,6 +164,7 @@ def load_star_schema(spark: SparkSession, d: str) -> DataFrame:
 
 
 def append_arrivals_month(spark: SparkSession, d: str) -> DataFrame:
+    """Loads the fact without December, then appends December with ids after the current maximum."""
     raw = _raw(spark, d)
     path = work_dir(spark, "fact-append")
     in_month = F.col("i94mon").eqNullSafe(APPEND_MONTH)
@@ -154,6 +174,7 @@ def append_arrivals_month(spark: SparkSession, d: str) -> DataFrame:
 
 
 def backfill_arrival_month(spark: SparkSession, d: str) -> DataFrame:
+    """Rebuilds June 2016 of a partitioned fact twice and returns that partition."""
     raw = _raw(spark, d)
     path = work_dir(spark, "fact-backfill")
     fact.build_fact(raw).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
@@ -169,6 +190,7 @@ def backfill_arrival_month(spark: SparkSession, d: str) -> DataFrame:
 
 
 def incremental_ingest_arrivals(spark: SparkSession, d: str) -> DataFrame:
+    """Streams the arrival files into the fact, then restarts with no new input."""
     root = work_dir(spark, "ingest")
     for _ in range(2):  # the second run finds no new files and adds nothing
         stream = streaming.arrival_stream(spark, d, path_glob="arrivals.parquet")
@@ -177,6 +199,7 @@ def incremental_ingest_arrivals(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_upsert_arrivals(spark: SparkSession, d: str) -> DataFrame:
+    """Streams the arrival files into a table of the latest version per record."""
     root = work_dir(spark, "upsert")
     for _ in range(2):
         stream = streaming.arrival_stream(spark, d, path_glob="arrivals.parquet")
@@ -185,6 +208,7 @@ def stream_upsert_arrivals(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_daily_port_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Streams the arrival files into distinct-record counts per port and arrival day."""
     root = work_dir(spark, "daily-port-counts")
     for _ in range(2):
         stream = streaming.arrival_stream(spark, d, path_glob="arrivals.parquet")
@@ -196,18 +220,22 @@ def stream_daily_port_counts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def drop_incomplete_arrivals(spark: SparkSession, d: str) -> DataFrame:
+    """Arrival rows with both a travel mode and a state of address."""
     return cleaning.drop_incomplete(_raw(spark, d))
 
 
 def drop_unknown_states(spark: SparkSession, d: str) -> DataFrame:
+    """Arrival rows whose state of address is a listed state code."""
     return cleaning.keep_listed_states(_raw(spark, d), _states(spark, d), _small_dims(spark, d))
 
 
 def map_unknown_states_to_other(spark: SparkSession, d: str) -> DataFrame:
+    """All arrival rows, unlisted or missing state codes replaced by the catch-all 99."""
     return cleaning.map_unlisted_states(_raw(spark, d), _states(spark, d), _small_dims(spark, d))
 
 
 def quarantine_arrivals(spark: SparkSession, d: str) -> DataFrame:
+    """Writes clean and quarantined rows; returns the quarantined ones with their reason."""
     _, quarantined = cleaning.quarantine(
         spark, _raw(spark, d), _states(spark, d), work_dir(spark, "quarantine"), _small_dims(spark, d)
     )
@@ -215,22 +243,27 @@ def quarantine_arrivals(spark: SparkSession, d: str) -> DataFrame:
 
 
 def dedupe_arrival_records(spark: SparkSession, d: str) -> DataFrame:
+    """One copy of every exact repeat; changed versions of a record all stay."""
     return cleaning.dedupe_records(_raw(spark, d))
 
 
 def merge_arrival_updates(spark: SparkSession, d: str) -> DataFrame:
+    """The latest version of every record, so departures filled in later win."""
     return cleaning.latest_records(_raw(spark, d))
 
 
 def parse_int_codes(spark: SparkSession, d: str) -> DataFrame:
+    """Citizenship code, flight number and admitted-until text as integers, null when malformed."""
     return cleaning.int_codes(_raw(spark, d))
 
 
 def decode_sas_dates(spark: SparkSession, d: str) -> DataFrame:
+    """Arrival and departure day counts as calendar dates, rounded to whole days."""
     return cleaning.decoded_dates(_raw(spark, d))
 
 
 def parse_admitted_until(spark: SparkSession, d: str) -> DataFrame:
+    """The admitted-until text as a date; duration-of-status and junk give null."""
     return cleaning.admitted_until(_raw(spark, d))
 
 
@@ -238,22 +271,27 @@ def parse_admitted_until(spark: SparkSession, d: str) -> DataFrame:
 
 
 def port_value_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Rows per port-of-entry value, most frequent first, null as a group."""
     return analytics.port_value_counts(_raw(spark, d))
 
 
 def null_profile_arrivals(spark: SparkSession, d: str) -> DataFrame:
+    """Nulls per raw arrival column."""
     return null_profile(_raw(spark, d), RAW_NAMES)
 
 
 def profile_arrivals(spark: SparkSession, d: str) -> DataFrame:
+    """The 100 most frequent values of every raw column except the id, year and month."""
     return profile_columns(_raw(spark, d), exclude=PROFILE_EXCLUDED, k=100)
 
 
 def check_tables_non_empty(spark: SparkSession, d: str) -> DataFrame:
+    """Row count of each input table and whether it has rows."""
     return non_empty_report({name: read_table(spark, d, name) for name in INPUT_TABLES})
 
 
 def check_primary_keys(spark: SparkSession, d: str) -> DataFrame:
+    """Duplicate and null values of the declared keys of the dimension tables."""
     lab = _labels(spark, d)
     return quality.primary_key_report({
         "visa_types": read_table(spark, d, "visa_types"),
@@ -265,6 +303,7 @@ def check_primary_keys(spark: SparkSession, d: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, d: str) -> DataFrame:
+    """Codes in the fact and the lists that have no parent in their dimension."""
     return quality.foreign_key_report(
         fact.fact_columns(_raw(spark, d)), _dims(spark, d),
         read_table(spark, d, "airlines"), read_table(spark, d, "demographics"), broadcast=_small_dims(spark, d),
@@ -272,18 +311,22 @@ def check_foreign_keys(spark: SparkSession, d: str) -> DataFrame:
 
 
 def date_consistency_report(spark: SparkSession, d: str) -> DataFrame:
+    """Date defects per monthly file: late rows, departures before arrival, missing dates."""
     return quality.date_consistency_report(_raw(spark, d))
 
 
 def late_arrival_records(spark: SparkSession, d: str) -> DataFrame:
+    """Records whose arrival lies outside their file's month, with the days until they were added."""
     return quality.late_arrival_records(_raw(spark, d))
 
 
 def implausible_ages(spark: SparkSession, d: str) -> DataFrame:
+    """Rows whose age is out of range or disagrees with the birth year."""
     return quality.implausible_ages(_raw(spark, d))
 
 
 def duplicate_record_report(spark: SparkSession, d: str) -> DataFrame:
+    """Record ids seen more than once, with exact resends told apart from changed versions."""
     return quality.duplicate_record_report(_raw(spark, d))
 
 
@@ -291,10 +334,12 @@ def duplicate_record_report(spark: SparkSession, d: str) -> DataFrame:
 
 
 def enrich_arrivals(spark: SparkSession, d: str) -> DataFrame:
+    """Fact rows with the labels of all their codes; no row is lost or multiplied."""
     return star.enrich_raw(_raw(spark, d), _dims(spark, d), _small_dims(spark, d))
 
 
 def top_ports_by_origin(spark: SparkSession, d: str) -> DataFrame:
+    """The three ports of entry most used by each country of residence."""
     lab = _labels(spark, d)
     return analytics.top_ports_by_origin(
         _raw(spark, d), labels.build_countries(lab), labels.build_ports(lab), broadcast=_small_dims(spark, d)
@@ -302,6 +347,7 @@ def top_ports_by_origin(spark: SparkSession, d: str) -> DataFrame:
 
 
 def top_ports_by_citizenship(spark: SparkSession, d: str) -> DataFrame:
+    """The three ports of entry most used by each country of citizenship."""
     lab = _labels(spark, d)
     return analytics.top_ports_by_citizenship(
         _raw(spark, d), labels.build_countries(lab), labels.build_ports(lab), broadcast=_small_dims(spark, d)
@@ -309,116 +355,144 @@ def top_ports_by_citizenship(spark: SparkSession, d: str) -> DataFrame:
 
 
 def arrivals_by_port_month(spark: SparkSession, d: str) -> DataFrame:
+    """Arrivals per port and month, per port, and in total."""
     return analytics.arrivals_by_port_month(_raw(spark, d))
 
 
 def arrivals_cube_residence_visa(spark: SparkSession, d: str) -> DataFrame:
+    """Arrivals over every combination of residence country and visa category."""
     return analytics.arrivals_cube_residence_visa(_raw(spark, d))
 
 
 def arrivals_by_port_state(spark: SparkSession, d: str) -> DataFrame:
+    """Arrivals per state part of the port name; unmatched ports form their own group."""
     return analytics.arrivals_by_port_state(
         _raw(spark, d), labels.build_ports(_labels(spark, d)), broadcast=_small_dims(spark, d)
     )
 
 
 def arrivals_by_airline(spark: SparkSession, d: str) -> DataFrame:
+    """Arrivals per airline code and port, labelled with one airline name per code."""
     airlines = read_table(spark, d, "airlines")
     return analytics.arrivals_by_airline(_raw(spark, d), airlines, broadcast=is_bounded(airlines))
 
 
 def residence_to_state_flows(spark: SparkSession, d: str) -> DataFrame:
+    """How travellers from each residence country spread over states of address."""
     return analytics.residence_to_state_flows(_raw(spark, d))
 
 
 def age_bands_by_residence(spark: SparkSession, d: str) -> DataFrame:
+    """Arrivals per residence country in fixed age bands."""
     return analytics.age_bands_by_residence(_raw(spark, d))
 
 
 def gender_mix_by_port(spark: SparkSession, d: str) -> DataFrame:
+    """Gender counts of arrivals per port of entry."""
     return analytics.gender_mix_by_port(_raw(spark, d))
 
 
 def visa_type_mix_by_month(spark: SparkSession, d: str) -> DataFrame:
+    """Share of each class of admission in each month's arrivals."""
     return analytics.visa_type_mix_by_month(_raw(spark, d))
 
 
 def top_flights_by_month(spark: SparkSession, d: str) -> DataFrame:
+    """The ten busiest flights (airline and flight number) of each month."""
     return analytics.top_flights_by_month(_raw(spark, d), 10)
 
 
 def monthly_peaks_national(spark: SparkSession, d: str) -> DataFrame:
+    """Monthly arrivals with the year's peak and low months flagged."""
     return analytics.monthly_peaks_national(_raw(spark, d))
 
 
 def monthly_peaks_by_state(spark: SparkSession, d: str) -> DataFrame:
+    """Monthly arrivals per state of address with each year's peak and low months flagged."""
     return analytics.monthly_peaks_by_state(_raw(spark, d))
 
 
 def seasonal_index_by_port(spark: SparkSession, d: str) -> DataFrame:
+    """Each month's arrivals at a port relative to the port's average month."""
     return analytics.seasonal_index_by_port(_raw(spark, d))
 
 
 def daily_arrivals_moving_average(spark: SparkSession, d: str) -> DataFrame:
+    """Daily arrivals with a trailing seven-day average over every calendar day."""
     return analytics.daily_arrivals_moving_average(_raw(spark, d))
 
 
 def busiest_day_per_port(spark: SparkSession, d: str) -> DataFrame:
+    """Each port's busiest arrival day."""
     return analytics.busiest_day_per_port(_raw(spark, d))
 
 
 def port_day_anomalies(spark: SparkSession, d: str) -> DataFrame:
+    """Port-days whose arrivals lie more than three deviations from the port's mean."""
     return analytics.port_day_anomalies(_raw(spark, d))
 
 
 def length_of_stay_by_visa_type(spark: SparkSession, d: str) -> DataFrame:
+    """Length of stay per class of admission, over the latest version of each record."""
     return analytics.length_of_stay_by_visa_type(cleaning.latest_records(_raw(spark, d)))
 
 
 def approx_stay_quantiles_by_visa(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate median and 90th-percentile stay per visa category."""
     return analytics.approx_stay_quantiles_by_visa(cleaning.latest_records(_raw(spark, d)))
 
 
 def departure_match_rate_by_port(spark: SparkSession, d: str) -> DataFrame:
+    """Share of records per port with a matched departure."""
     return analytics.departure_match_rate_by_port(cleaning.latest_records(_raw(spark, d)))
 
 
 def overstayed_admissions(spark: SparkSession, d: str) -> DataFrame:
+    """Records that departed after their admitted-until date."""
     return analytics.overstayed_admissions(cleaning.latest_records(_raw(spark, d)))
 
 
 def approx_distinct_admissions_by_port(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate distinct admission numbers per port, with exact row counts."""
     return analytics.approx_distinct_admissions_by_port(_raw(spark, d))
 
 
 def arrivals_vs_demographics(spark: SparkSession, d: str) -> DataFrame:
+    """Arrivals and foreign-born share per state, with their correlation across states."""
     return analytics.arrivals_vs_demographics(_raw(spark, d), read_table(spark, d, "demographics"))
 
 
 def regress_arrivals_on_foreign_born(spark: SparkSession, d: str) -> DataFrame:
+    """Least-squares line of arrivals per state on the foreign-born share."""
     per_state = analytics.arrivals_vs_demographics(_raw(spark, d), read_table(spark, d, "demographics"))
     return analytics.regress_arrivals_on_foreign_born(per_state.where(F.col("foreign_born_share").isNotNull()))
 
 
 def arrivals_per_capita_by_state(spark: SparkSession, d: str) -> DataFrame:
+    """States ranked by arrivals per thousand residents of their listed cities."""
     return analytics.arrivals_per_capita_by_state(_raw(spark, d), read_table(spark, d, "demographics"))
 
 
 def cluster_ports_by_seasonality(spark: SparkSession, d: str) -> DataFrame:
+    """Ports grouped by the shape of their monthly arrival curve."""
     return seasonality.cluster_ports_by_seasonality(_raw(spark, d))
 
 
 def forecast_monthly_arrivals(spark: SparkSession, d: str) -> DataFrame:
+    """Next year's monthly arrivals, nationally and per port, from the latest seasonal pattern."""
     return seasonality.forecast_monthly_arrivals(_raw(spark, d))
 
 
 def airline_share_by_port(spark: SparkSession, d: str) -> DataFrame:
+    """Each port's five largest airlines and their share of the port's arrivals."""
     return analytics.airline_share_by_port(_raw(spark, d), 5)
 
 
 def citizenship_residence_mismatch(spark: SparkSession, d: str) -> DataFrame:
+    """Per residence country, the travellers who hold another citizenship."""
     return analytics.citizenship_residence_mismatch(_raw(spark, d))
 
 
 def stay_length_histogram(spark: SparkSession, d: str) -> DataFrame:
+    """Stays per visa category in fixed day buckets."""
     return analytics.stay_length_histogram(cleaning.latest_records(_raw(spark, d)))
