@@ -2,7 +2,9 @@
 
 from borderstar.streaming.ingest import (
     arrival_stream,
+    fact_batch_writer,
     ingest_fact,
+    run_until_caught_up,
     read_ingested_fact,
     upsert_latest_versions,
     read_latest_versions,
@@ -13,7 +15,9 @@ from borderstar.streaming.ingest import (
 
 __all__ = [
     "arrival_stream",
+    "fact_batch_writer",
     "ingest_fact",
+    "run_until_caught_up",
     "read_ingested_fact",
     "upsert_latest_versions",
     "read_latest_versions",

@@ -54,6 +54,11 @@ def _overwrite_batch(df: DataFrame, path: str, partition_by: list[str]) -> None:
     )
 
 
+def run_until_caught_up(stream_writer, checkpoint_dir: str) -> None:
+    """Start ``stream_writer`` with the checkpoint, process all available input, then stop."""
+    _run(stream_writer, checkpoint_dir)
+
+
 def _run(stream_writer, checkpoint_dir: str) -> None:
     query = stream_writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -61,17 +66,23 @@ def _run(stream_writer, checkpoint_dir: str) -> None:
         raise query.exception()
 
 
-def ingest_fact(stream: DataFrame, fact_dir: str, checkpoint_dir: str) -> None:
-    """Append fact rows for every new arrival file to ``fact_dir``, then stop.
+def fact_batch_writer(fact_dir: str):
+    """The ``foreachBatch`` function of ``ingest_fact``: writes one micro-batch's fact rows.
 
-    Ids are unique: a batch numbers its rows densely from ``batch_id << 40``.
+    Ids are unique: a batch numbers its rows densely from ``batch_id << 40``. Rerunning it for the same batch
+    replaces that batch's partitions, so a replay after a failure does not duplicate rows.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = build_fact(batch, start=batch_id << BATCH_ID_SHIFT).withColumn(BATCH, F.lit(batch_id))
         _overwrite_batch(rows, fact_dir, ["i94yr", "i94mon", BATCH])
 
-    _run(stream.writeStream.foreachBatch(write), checkpoint_dir)
+    return write
+
+
+def ingest_fact(stream: DataFrame, fact_dir: str, checkpoint_dir: str) -> None:
+    """Append fact rows for every new arrival file to ``fact_dir``, then stop."""
+    _run(stream.writeStream.foreachBatch(fact_batch_writer(fact_dir)), checkpoint_dir)
 
 
 def read_ingested_fact(spark: SparkSession, fact_dir: str) -> DataFrame:

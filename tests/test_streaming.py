@@ -65,3 +65,30 @@ def test_daily_port_counts_count_each_record_once(spark, sf0001):
     )
     expected = {(r.i94port, r.arrival_date): r.n for r in exp_df.collect()}
     assert got == expected
+
+
+def test_replayed_batch_is_not_duplicated(spark, sf0001):
+    raw, groups = _drops(spark, sf0001, n_drops=2)
+    root = work_dir(spark, "ingest-crash")
+    landing = work_dir(spark, "landing-crash")
+    groups[0].write.parquet(f"{landing}/drop=0")
+    real = streaming.fact_batch_writer(f"{root}/fact")
+
+    def crash_after_writing(batch, batch_id):
+        real(batch, batch_id)
+        raise RuntimeError("simulated failure after the batch was written")
+
+    stream = streaming.arrival_stream(spark, landing + "/*")
+    try:
+        streaming.run_until_caught_up(stream.writeStream.foreachBatch(crash_after_writing), f"{root}/ck")
+        raise AssertionError("the stream should have failed")
+    except Exception as e:  # the failure surfaces as a streaming query exception
+        assert "simulated failure" in str(e)
+    # restart: the failed batch is replayed, then a second drop arrives
+    streaming.ingest_fact(streaming.arrival_stream(spark, landing + "/*"), f"{root}/fact", f"{root}/ck")
+    groups[1].write.parquet(f"{landing}/drop=1")
+    streaming.ingest_fact(streaming.arrival_stream(spark, landing + "/*"), f"{root}/fact", f"{root}/ck")
+    got = streaming.read_ingested_fact(spark, f"{root}/fact")
+    assert got.count() == raw.count()
+    assert got.select("id").distinct().count() == raw.count()
+    assert got.drop("id").exceptAll(fact.fact_columns(raw)).count() == 0
