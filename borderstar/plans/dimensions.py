@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from borderstar.functions import blank_to_null, collapse_blanks
 from borderstar.plans.labels import label_dimensions
 from borderstar.schemas import AIRLINES, DEMOGRAPHICS, DEMOGRAPHICS_EXPORT_HEADERS, VISA_TYPES
-from borderstar.sources import load_csv_typed, write_parquet
+from borderstar.sources import load_csv_typed, write_all
 
 # A valid IATA airline code: two characters, each an upper-case letter or a digit.
 IATA_CODE = r"^[A-Z0-9]{2}$"
@@ -109,8 +109,7 @@ def load_dimension_tables(spark: SparkSession, inputs: Mapping[str, DataFrame],
     for c in checks[1:]:
         report = report.unionByName(c)
     rows = [(r.table_name, r.n_rows) for r in report.collect()]
-    for name, df in typed.items():
-        write_parquet(df, f"{out_dir}/{name}")
+    write_all({f"{out_dir}/{name}": df for name, df in typed.items()})
     return spark.createDataFrame(rows, "table_name string, n_rows bigint")
 
 
@@ -125,13 +124,13 @@ def dimension_tables(label_lines: DataFrame, visa_types: DataFrame, airlines: Da
 
 def write_dimensions(spark: SparkSession, dims: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
     """Write each dimension over ``<out_dir>/<name>`` and report (table_name, n_rows) of the written tables."""
-    parts = []
-    for name, df in dims.items():
-        path = f"{out_dir}/{name}"
-        write_parquet(df, path)
-        parts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
+    write_all({f"{out_dir}/{name}": df for name, df in dims.items()})
+    parts = [
+        spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("table_name"), "n_rows"
-        ))
+        )
+        for name in dims
+    ]
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)

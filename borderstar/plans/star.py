@@ -17,7 +17,7 @@ from borderstar.plans.dimensions import dimension_tables
 from borderstar.plans.fact import build_fact, fact_columns
 from borderstar.plans.staging import stage_arrivals
 from borderstar.schemas import FACT, FACT_NAMES
-from borderstar.sources import write_parquet
+from borderstar.sources import write_all
 
 # Tables of the star schema in load order: staging, the eight dimensions, then the fact.
 STAR_TABLES = [
@@ -83,11 +83,10 @@ def load_star_schema(
     The fact is partitioned by year and month. ``strict`` raises when a table has no rows.
     """
     staging_path = f"{out_dir}/immigration_staging"
-    write_parquet(stage_arrivals(raw), staging_path)
-    staged = spark.read.parquet(staging_path)
     dims = dimension_tables(label_lines, visa_types, airlines, demographics)
-    for name, df in dims.items():
-        write_parquet(df, f"{out_dir}/{name}")
+    # staging and the eight dimensions do not depend on each other, so their writes run side by side
+    write_all({staging_path: stage_arrivals(raw), **{f"{out_dir}/{name}": df for name, df in dims.items()}})
+    staged = spark.read.parquet(staging_path)
     fact_path = f"{out_dir}/immigration"
     (
         build_fact(staged)

@@ -8,6 +8,7 @@ from borderstar.sources.tables import (
     load_csv_typed,
     write_parquet,
     write_partitioned,
+    write_all,
 )
 from borderstar.sources.workspace import work_dir
 
@@ -19,5 +20,6 @@ __all__ = [
     "load_csv_typed",
     "write_parquet",
     "write_partitioned",
+    "write_all",
     "work_dir",
 ]

@@ -84,3 +84,19 @@ def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "over
         .partitionBy(*by)
         .parquet(path)
     )
+
+
+def write_all(writes: dict[str, DataFrame], max_parallel: int = 8) -> None:
+    """Overwrite several independent Parquet datasets (path -> rows), submitting the jobs concurrently.
+
+    Small tables are dominated by per-job overhead, so their jobs run side by side on Spark's scheduler
+    instead of one after another. The first failure is raised after all submitted writes have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not writes:
+        return
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(writes))) as pool:
+        futures = [pool.submit(write_parquet, df, path) for path, df in writes.items()]
+    for f in futures:
+        f.result()
