@@ -6,7 +6,7 @@ date become integers, as the staging table declares them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from borderstar.functions import double_to_int, text_to_int
@@ -35,14 +35,15 @@ def count_with_view(spark: SparkSession, raw: DataFrame, view: str = RAW_VIEW) -
 
 
 def convert_raw_arrivals(spark: SparkSession, raw: DataFrame, out_path: str) -> tuple[int, DataFrame]:
-    """Check the raw schema, count the input, write the staged dataset over ``out_path`` and read it back.
+    """Check the raw schema, write the staged dataset over ``out_path`` and read it back.
 
-    Returns the input row count and the staged dataset as written.
+    The input row count is observed while the staged rows are written, so the input is read once. Returns
+    that count and the staged dataset as written.
     """
     raw = check_columns(raw, RAW_ARRIVALS, "raw arrivals")
-    n = count_with_view(spark, raw).first()["n"]
-    write_parquet(stage_arrivals(raw), out_path)
-    return n, spark.read.parquet(out_path)
+    seen = Observation("raw_arrivals")
+    write_parquet(stage_arrivals(raw.observe(seen, F.count(F.lit(1)).alias("n"))), out_path)
+    return seen.get["n"], spark.read.parquet(out_path)
 
 
 def preview(df: DataFrame, n: int = 100) -> DataFrame:
