@@ -1,8 +1,8 @@
 """Row-level cleaning of raw arrivals: incomplete rows, unknown states, repeats, versions and decoding.
 
-State codes are checked against the states dimension with a semi or anti join. That dimension comes from the
-code list, a few dozen rows, and is joined after checking its estimated size, so the arrivals are never
-shuffled for it.
+State codes are checked against the states dimension with a semi or outer join on the distinct listed codes.
+That dimension comes from the code-list text; when the text's line count proves it small it is broadcast, so
+the arrivals are never shuffled for it.
 """
 
 from __future__ import annotations
@@ -47,14 +47,14 @@ def quarantine_reason(raw: DataFrame, states: DataFrame, broadcast: bool = False
     return joined.select(*RAW_NAMES, reason.alias("reason"))
 
 
-def version_order(df: DataFrame) -> list:
+def version_order() -> list:
     """Ordering of record versions: latest added date first (null or unreadable earliest), then updates."""
     return [parse_yyyymmdd("dtadfile"), F.coalesce(F.col("entdepu") == "U", F.lit(False))]
 
 
 def latest_records(raw: DataFrame) -> DataFrame:
     """One row per cicid: its latest version by added date, an update flag winning ties."""
-    return latest_versions(raw, "cicid", version_order(raw))
+    return latest_versions(raw, "cicid", version_order())
 
 
 def dedupe_records(raw: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def quarantine(spark, raw: DataFrame, states: DataFrame, out_dir: str, broadcast
     tagged = quarantine_reason(raw, states, broadcast).withColumn(
         "outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantined")
     )
-    tagged.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+    tagged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("outcome").parquet(out_dir)
     written = spark.read.schema(tagged.schema).parquet(out_dir)
     report = written.groupBy("outcome").agg(F.count(F.lit(1)).alias("n_rows"))
     quarantined = written.where(F.col("outcome") == "quarantined").select(*RAW_NAMES, "reason")
