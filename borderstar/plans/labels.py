@@ -203,3 +203,91 @@ def dimensions_are_small(label_lines: DataFrame) -> bool:
     No dimension can have more rows than the text has lines, so counting the lines bounds them all.
     """
     return is_bounded(label_lines)
+
+
+# Reference queries in DuckDB SQL over the label_lines table, for checking the parser and the dimensions.
+# They find blocks with ordered window functions over all lines instead of the range join used above.
+EXTRACT_VALUE_LABELS_SQL = r"""
+WITH l AS (
+  SELECT line_no, text,
+         regexp_matches(text, '^\s*value\s+\S+') AS is_start,
+         regexp_extract(text, '^\s*value\s+(\S+)', 1) AS start_name,
+         regexp_replace(text, '''(?:[^'']|'''')*''', '', 'g') LIKE '%;%' AS is_end,
+         starts_with(ltrim(text), '/* I94VISA') AS is_visa_start,
+         text LIKE '%*/%' AS is_comment_end
+  FROM label_lines),
+m AS (
+  SELECT *,
+         max(CASE WHEN is_start THEN line_no END) OVER (ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS last_start,
+         max(CASE WHEN is_end THEN line_no END)
+           OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS last_end_before,
+         max(CASE WHEN is_visa_start THEN line_no END) OVER (ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS last_visa,
+         max(CASE WHEN is_comment_end THEN line_no END)
+           OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS last_comment_end_before
+  FROM l),
+block_lines AS (
+  SELECT m.line_no, m.text, s.start_name AS format_name
+  FROM m JOIN l s ON s.line_no = m.last_start
+  WHERE NOT m.is_start AND (m.last_end_before IS NULL OR m.last_end_before < m.last_start)),
+value_entries AS (
+  SELECT format_name,
+         CASE WHEN regexp_matches(text, '^\s*''(?:[^'']|'''')*''\s*=\s*''')
+              THEN regexp_extract(text, '^\s*''((?:[^'']|'''')*)''\s*=', 1)
+              WHEN regexp_matches(text, '^\s*[0-9]+\s*=\s*''') THEN regexp_extract(text, '^\s*([0-9]+)\s*=', 1) END AS code,
+         replace(regexp_extract(text, '^\s*(?:''(?:[^'']|'''')*''|[0-9]+)\s*=\s*''((?:[^'']|'''')*)''', 1), '''''', '''') AS label,
+         line_no
+  FROM block_lines),
+visa_entries AS (
+  SELECT 'i94visa' AS format_name, regexp_extract(text, '^\s*([0-9]+)\s*=\s*(.*)$', 1) AS code,
+         trim(regexp_replace(regexp_extract(text, '^\s*([0-9]+)\s*=\s*(.*)$', 2), '\*/.*$', '')) AS label, line_no
+  FROM m
+  WHERE last_visa IS NOT NULL AND (last_comment_end_before IS NULL OR last_comment_end_before < last_visa)
+    AND regexp_matches(text, '^\s*[0-9]+\s*=\s*(.*)$'))
+SELECT format_name, code, label, CAST(line_no AS BIGINT) AS line_no FROM value_entries WHERE code IS NOT NULL
+UNION ALL
+SELECT format_name, code, label, CAST(line_no AS BIGINT) FROM visa_entries
+"""
+
+
+def _from_entries(body: str) -> str:
+    """A query over the parsed entries: ``body`` is either further CTEs (starting with a comma) or a SELECT."""
+    return "WITH entries AS (" + EXTRACT_VALUE_LABELS_SQL + ")\n" + body
+
+
+BUILD_PORTS_SQL = _from_entries(r"""
+, kept AS (
+  SELECT trim(code) AS port_id, trim(label) AS t FROM entries
+  WHERE format_name = '$i94prtl' AND NOT starts_with(trim(label), 'No PORT Code')
+    AND NOT starts_with(trim(label), 'Collapsed') AND trim(code) NOT IN ('XXX', '888', 'UNK', 'ZZZ')),
+cleaned AS (
+  SELECT port_id,
+         replace(regexp_replace(regexp_replace(t, '\s*(\([^()]*\)|#\S+)$', ''), '[.#&''"]', '', 'g'), '/', ' - ') AS x
+  FROM kept)
+SELECT port_id,
+       trim(regexp_replace(replace(CASE WHEN x LIKE '%,%' THEN regexp_extract(x, '^(.*),([^,]*)$', 1) ELSE x END, ',', ''),
+                           ' {2,}', ' ', 'g')) AS port_name,
+       nullif(trim(regexp_replace(CASE WHEN x LIKE '%,%' THEN regexp_extract(x, '^(.*),([^,]*)$', 2) END, ' {2,}', ' ', 'g')),
+              '') AS port_state
+FROM cleaned
+""")
+
+BUILD_COUNTRIES_SQL = _from_entries(r"""
+SELECT TRY_CAST(trim(code) AS INTEGER) AS country_id,
+       trim(replace(replace(regexp_replace(regexp_replace(label, '^INVALID: ', ''), '(,| \().*$', ''), '.', ''), '/', ' '))
+         AS country_name
+FROM entries
+WHERE format_name = 'i94cntyl' AND NOT starts_with(trim(label), 'No Country Code') AND trim(label) <> 'UNKNOWN'
+""")
+
+BUILD_STATES_SQL = _from_entries(r"""
+SELECT trim(code) AS state_id, trim(replace(label, '.', '')) AS state_name
+FROM entries WHERE format_name = 'i94addrl' AND trim(code) <> '99'
+""")
+
+BUILD_MODES_SQL = _from_entries(r"""
+SELECT TRY_CAST(trim(code) AS INTEGER) AS mode_id, trim(label) AS mode_name FROM entries WHERE format_name = 'i94model'
+""")
+
+BUILD_VISA_CATEGORIES_SQL = _from_entries(r"""
+SELECT TRY_CAST(trim(code) AS INTEGER) AS visa_id, trim(label) AS visa_category FROM entries WHERE format_name = 'i94visa'
+""")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from borderstar import jobs
-from borderstar.plans import analytics, cleaning, dimensions, fact, quality
+from borderstar.plans import analytics, cleaning, dimensions, fact, labels, quality
 from tests.conftest import assert_same_rows, duck, duck_rows, spark_rows
 
 CASES = [
@@ -43,6 +43,12 @@ CASES = [
     (jobs.build_fact, fact.FACT_COLUMNS_SQL, [c for c in fact.FACT_NAMES if c != "id"]),
     (jobs.city_demographics, dimensions.CITY_DEMOGRAPHICS_SQL, None),
     (jobs.clean_airlines, dimensions.CLEAN_AIRLINES_SQL, None),
+    (jobs.extract_value_labels, labels.EXTRACT_VALUE_LABELS_SQL, None),
+    (jobs.build_ports, labels.BUILD_PORTS_SQL, None),
+    (jobs.build_countries, labels.BUILD_COUNTRIES_SQL, None),
+    (jobs.build_states, labels.BUILD_STATES_SQL, None),
+    (jobs.build_modes, labels.BUILD_MODES_SQL, None),
+    (jobs.build_visa_categories, labels.BUILD_VISA_CATEGORIES_SQL, None),
     (jobs.airline_share_by_port, analytics.AIRLINE_SHARE_BY_PORT_SQL, None),
     (jobs.citizenship_residence_mismatch, analytics.CITIZENSHIP_RESIDENCE_MISMATCH_SQL, None),
 ]
