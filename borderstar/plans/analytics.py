@@ -668,3 +668,44 @@ def stay_length_histogram(latest: DataFrame) -> DataFrame:
         bucket = F.when(F.col("stay") <= upper, name).otherwise(bucket)
     counts = stays.groupBy("i94visa_id", bucket.alias("stay_bucket")).agg(_rows().alias("n"))
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("i94visa_id")))
+
+
+def _with_dimensions(body: str) -> str:
+    """A reference query with the code-list dimensions as CTEs ``countries`` and ``ports``."""
+    from borderstar.plans.labels import BUILD_COUNTRIES_SQL, BUILD_PORTS_SQL
+
+    return f"WITH countries AS ({BUILD_COUNTRIES_SQL}), ports AS ({BUILD_PORTS_SQL})\n{body}"
+
+
+def _top_ports_named_sql(counts_sql: str) -> str:
+    return _with_dimensions(f"""
+SELECT t.origin_id, c.country_name AS origin_name, t.rank, t.i94port_id, p.port_name, t.n
+FROM ({counts_sql}) t
+LEFT JOIN (SELECT country_id, min(country_name) AS country_name FROM countries GROUP BY 1) c ON c.country_id = t.origin_id
+LEFT JOIN (SELECT port_id, min(port_name) AS port_name FROM ports GROUP BY 1) p ON p.port_id = t.i94port_id
+""")
+
+
+TOP_PORTS_BY_ORIGIN_SQL = _top_ports_named_sql(TOP_PORTS_BY_ORIGIN_COUNTS_SQL)
+TOP_PORTS_BY_CITIZENSHIP_SQL = _top_ports_named_sql(TOP_PORTS_BY_CITIZENSHIP_COUNTS_SQL)
+
+ARRIVALS_BY_PORT_STATE_SQL = _with_dimensions("""
+SELECT s.port_state, CAST(sum(a.n) AS BIGINT) AS n_rows, count(a.i94port) AS n_ports
+FROM (SELECT i94port, count(*) AS n FROM arrivals GROUP BY 1) a
+LEFT JOIN (SELECT port_id, min(port_state) AS port_state FROM ports GROUP BY 1) s ON s.port_id = a.i94port
+GROUP BY 1
+""")
+
+
+def _arrivals_by_airline_sql() -> str:
+    from borderstar.plans.dimensions import AIRLINE_BY_CODE_SQL
+
+    return f"""
+WITH names AS ({AIRLINE_BY_CODE_SQL})
+SELECT a.airline AS airline_id, names.airline_name, a.i94port AS i94port_id, count(*) AS n
+FROM arrivals a LEFT JOIN names ON names.airline_iata_id = a.airline
+GROUP BY 1, 2, 3
+"""
+
+
+ARRIVALS_BY_AIRLINE_SQL = _arrivals_by_airline_sql()

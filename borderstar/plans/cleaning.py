@@ -151,3 +151,16 @@ tagged AS (SELECT cicid, dtadfile,
            FROM arrivals)
 SELECT cicid, dtadfile, reason FROM tagged WHERE reason IS NOT NULL
 """
+
+
+def _unknown_states_mapped_sql() -> str:
+    from borderstar.plans.labels import BUILD_STATES_SQL
+
+    columns = ", ".join(
+        "CASE WHEN i94addr IN (SELECT state_id FROM states) THEN i94addr ELSE '99' END AS i94addr" if c == "i94addr" else c
+        for c in RAW_NAMES
+    )
+    return f"WITH states AS ({BUILD_STATES_SQL})\nSELECT {columns} FROM arrivals"
+
+
+UNKNOWN_STATES_MAPPED_SQL = _unknown_states_mapped_sql()

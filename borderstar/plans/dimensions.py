@@ -154,3 +154,13 @@ SELECT trim(airline_iata_id) AS airline_iata_id,
        nullif(trim(regexp_replace(regexp_replace(comment, '[^\\p{L}\\p{M}\\p{Nd} ]', '', 'g'), ' {2,}', ' ', 'g')), '') AS comment
 FROM airlines WHERE regexp_full_match(trim(airline_iata_id), '[A-Z0-9]{2}')
 """
+
+# Reference for airline_by_code in DuckDB SQL: the first cleaned row per code by name, then icao, then country.
+AIRLINE_BY_CODE_SQL = f"""
+WITH clean AS ({CLEAN_AIRLINES_SQL})
+SELECT airline_iata_id, airline_name, airline_icao, country FROM (
+  SELECT *, row_number() OVER (PARTITION BY airline_iata_id
+                               ORDER BY airline_name NULLS LAST, airline_icao NULLS LAST, country NULLS LAST) AS rk
+  FROM clean)
+WHERE rk = 1
+"""

@@ -102,3 +102,35 @@ def load_star_schema(
         else:
             written[name] = spark.read.parquet(f"{out_dir}/{name}")
     return non_empty_report(written, strict=strict)
+
+
+def _enriched_arrivals_sql() -> str:
+    from borderstar.plans import labels
+    from borderstar.plans.fact import FACT_COLUMNS_SQL
+
+    return f"""
+WITH f AS ({FACT_COLUMNS_SQL}),
+ports AS ({labels.BUILD_PORTS_SQL}), countries AS ({labels.BUILD_COUNTRIES_SQL}), modes AS ({labels.BUILD_MODES_SQL}),
+states AS ({labels.BUILD_STATES_SQL}), cats AS ({labels.BUILD_VISA_CATEGORIES_SQL}),
+p AS (SELECT port_id, arg_min(port_name, (port_name, port_state)) AS port_name,
+             arg_min(port_state, (port_name, port_state)) AS port_state FROM ports GROUP BY 1),
+c AS (SELECT country_id, min(country_name) AS country_name FROM countries GROUP BY 1),
+m AS (SELECT mode_id, min(mode_name) AS mode_name FROM modes GROUP BY 1),
+s AS (SELECT state_id, min(state_name) AS state_name FROM states GROUP BY 1),
+v AS (SELECT visa_id, min(visa_category) AS visa_category FROM cats GROUP BY 1),
+t AS (SELECT visa_type_id, min(visa_type) AS visa_type FROM visa_types GROUP BY 1)
+SELECT f.*, p.port_name, p.port_state, c1.country_name AS citizenship, c2.country_name AS residence, m.mode_name,
+       s.state_name, v.visa_category, t.visa_type
+FROM f
+LEFT JOIN p ON p.port_id = f.i94port_id
+LEFT JOIN c c1 ON c1.country_id = f.i94cit_id
+LEFT JOIN c c2 ON c2.country_id = f.i94res_id
+LEFT JOIN m ON m.mode_id = f.i94mode_id
+LEFT JOIN s ON s.state_id = f.i94addr_id
+LEFT JOIN v ON v.visa_id = f.i94visa_id
+LEFT JOIN t ON t.visa_type_id = f.visatype_id
+"""
+
+
+# Reference for the enrichment in DuckDB SQL over the raw tables.
+ENRICHED_ARRIVALS_SQL = _enriched_arrivals_sql()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from borderstar import jobs
-from borderstar.plans import analytics, cleaning, dimensions, fact, labels, quality
+from borderstar.plans import analytics, cleaning, dimensions, fact, labels, quality, star
 from tests.conftest import assert_same_rows, duck, duck_rows, spark_rows
 
 CASES = [
@@ -49,6 +49,13 @@ CASES = [
     (jobs.build_states, labels.BUILD_STATES_SQL, None),
     (jobs.build_modes, labels.BUILD_MODES_SQL, None),
     (jobs.build_visa_categories, labels.BUILD_VISA_CATEGORIES_SQL, None),
+    (jobs.airline_by_code, dimensions.AIRLINE_BY_CODE_SQL, None),
+    (jobs.top_ports_by_origin, analytics.TOP_PORTS_BY_ORIGIN_SQL, None),
+    (jobs.top_ports_by_citizenship, analytics.TOP_PORTS_BY_CITIZENSHIP_SQL, None),
+    (jobs.arrivals_by_port_state, analytics.ARRIVALS_BY_PORT_STATE_SQL, None),
+    (jobs.arrivals_by_airline, analytics.ARRIVALS_BY_AIRLINE_SQL, None),
+    (jobs.map_unknown_states_to_other, cleaning.UNKNOWN_STATES_MAPPED_SQL, None),
+    (jobs.enrich_arrivals, star.ENRICHED_ARRIVALS_SQL, None),
     (jobs.airline_share_by_port, analytics.AIRLINE_SHARE_BY_PORT_SQL, None),
     (jobs.citizenship_residence_mismatch, analytics.CITIZENSHIP_RESIDENCE_MISMATCH_SQL, None),
 ]
