@@ -205,3 +205,63 @@ NULL_PROFILE_ARRIVALS_SQL = "\nUNION ALL\n".join(
     + ") AS n_null, count(*) AS n_rows FROM arrivals"
     for c in RAW_NAMES
 )
+
+
+def _key_violations_sql() -> str:
+    from borderstar.plans import labels
+
+    def group(table: str, cols: list[str], source: str | None = None) -> str:
+        value = "concat_ws('|', " + ", ".join(f"coalesce(CAST({c} AS VARCHAR), '')" for c in cols) + ")"
+        any_null = " OR ".join(f"{c} IS NULL" for c in cols)
+        return (
+            f"SELECT '{table}' AS table_name, '{','.join(cols)}' AS key_name, {value} AS key_value, "
+            f"bool_or({any_null}) AS any_null, count(*) AS n_rows FROM {source or table} GROUP BY {', '.join(cols)}"
+        )
+
+    parts = [
+        group("visa_types", ["visa_type_id"]),
+        group("airlines", ["airline_iata_id", "airline_icao", "airline_name"]),
+        group("demographics", ["city", "state_code", "race"]),
+        group("ports", ["port_id"]),
+        group("countries", ["country_id"]),
+        group("countries", ["country_name"]),
+    ]
+    return (
+        f"WITH ports AS ({labels.BUILD_PORTS_SQL}), countries AS ({labels.BUILD_COUNTRIES_SQL}),\n"
+        "k AS (" + "\nUNION ALL\n".join(parts) + ")\n"
+        "SELECT table_name, key_name, key_value, CASE WHEN any_null THEN 'null' ELSE 'duplicate' END AS problem, n_rows\n"
+        "FROM k WHERE any_null OR n_rows > 1"
+    )
+
+
+def _foreign_key_orphans_sql() -> str:
+    from borderstar.plans import labels
+    from borderstar.plans.fact import FACT_COLUMNS_SQL
+
+    dims = {"countries": labels.BUILD_COUNTRIES_SQL, "ports": labels.BUILD_PORTS_SQL, "modes": labels.BUILD_MODES_SQL,
+            "states": labels.BUILD_STATES_SQL, "visa_categories": labels.BUILD_VISA_CATEGORIES_SQL}
+    ctes = ", ".join(f"{name} AS ({sql})" for name, sql in dims.items())
+    child = [f"SELECT '{c} -> {d}.{k}' AS relation, CAST({c} AS VARCHAR) AS value FROM f" for c, d, k in FACT_FOREIGN_KEYS]
+    child += [
+        "SELECT 'airlines.country -> countries.country_name', upper(trim(country)) FROM airlines",
+        "SELECT 'demographics.state_code -> states.state_id', state_code FROM demographics",
+    ]
+    parent = [f"SELECT '{c} -> {d}.{k}' AS relation, CAST({k} AS VARCHAR) AS value FROM {d}" for c, d, k in FACT_FOREIGN_KEYS]
+    parent += [
+        "SELECT 'airlines.country -> countries.country_name', upper(trim(country_name)) FROM countries",
+        "SELECT 'demographics.state_code -> states.state_id', state_id FROM states",
+    ]
+    return (
+        f"WITH f AS ({FACT_COLUMNS_SQL}), {ctes},\n"
+        "child AS (" + "\nUNION ALL\n".join(child) + "),\n"
+        "parent AS (" + "\nUNION ALL\n".join(parent) + ")\n"
+        "SELECT relation, value, count(*) AS n_rows FROM child\n"
+        "WHERE value IS NOT NULL AND NOT EXISTS "
+        "(SELECT 1 FROM parent p WHERE p.relation = child.relation AND p.value = child.value)\n"
+        "GROUP BY 1, 2"
+    )
+
+
+# References for the key checks in DuckDB SQL over the raw tables.
+PRIMARY_KEY_VIOLATIONS_SQL = _key_violations_sql()
+FOREIGN_KEY_ORPHANS_SQL = _foreign_key_orphans_sql()

@@ -56,6 +56,8 @@ CASES = [
     (jobs.arrivals_by_airline, analytics.ARRIVALS_BY_AIRLINE_SQL, None),
     (jobs.map_unknown_states_to_other, cleaning.UNKNOWN_STATES_MAPPED_SQL, None),
     (jobs.enrich_arrivals, star.ENRICHED_ARRIVALS_SQL, None),
+    (jobs.check_primary_keys, quality.PRIMARY_KEY_VIOLATIONS_SQL, None),
+    (jobs.check_foreign_keys, quality.FOREIGN_KEY_ORPHANS_SQL, None),
     (jobs.airline_share_by_port, analytics.AIRLINE_SHARE_BY_PORT_SQL, None),
     (jobs.citizenship_residence_mismatch, analytics.CITIZENSHIP_RESIDENCE_MISMATCH_SQL, None),
 ]
