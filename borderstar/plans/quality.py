@@ -265,3 +265,41 @@ def _foreign_key_orphans_sql() -> str:
 # References for the key checks in DuckDB SQL over the raw tables.
 PRIMARY_KEY_VIOLATIONS_SQL = _key_violations_sql()
 FOREIGN_KEY_ORPHANS_SQL = _foreign_key_orphans_sql()
+
+
+def _profile_sql(exclude=("cicid", "i94yr", "i94mon"), k: int = 100) -> str:
+    from borderstar.schemas import RAW_ARRIVAL_COLUMNS
+    from pyspark.sql.types import StringType
+
+    parts = []
+    for name, dtype in RAW_ARRIVAL_COLUMNS:
+        if name in exclude:
+            continue
+        if isinstance(dtype, StringType):
+            parts.append(f"SELECT '{name}' AS column_name, {name} AS text_value, CAST(NULL AS DOUBLE) AS number_value, "
+                         f"count(*) AS n FROM arrivals GROUP BY {name}")
+        else:
+            parts.append(f"SELECT '{name}' AS column_name, CAST(NULL AS VARCHAR) AS text_value, "
+                         f"CAST({name} AS DOUBLE) AS number_value, count(*) AS n FROM arrivals GROUP BY {name}")
+    return (
+        "SELECT column_name, text_value, number_value, n, CAST(rank AS INTEGER) AS rank FROM (\n"
+        "  SELECT *, row_number() OVER (PARTITION BY column_name\n"
+        "                               ORDER BY n DESC, number_value ASC NULLS LAST, text_value ASC NULLS LAST) AS rank\n"
+        "  FROM (" + "\n  UNION ALL\n".join(parts) + "))\n"
+        f"WHERE rank <= {k}"
+    )
+
+
+# References in DuckDB SQL: the column profile, the non-empty check of the inputs and the load counts.
+PROFILE_ARRIVALS_SQL = _profile_sql()
+
+TABLES_NON_EMPTY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS n_rows, count(*) >= 1 AS passed FROM {t}"
+    for t in ["arrivals", "label_lines", "visa_types", "airlines", "demographics"]
+)
+
+LOAD_COUNTS_SQL = """
+SELECT 'raw' AS stage, count(*) AS n_rows, CAST(NULL AS BOOLEAN) AS matches_previous FROM arrivals
+UNION ALL SELECT 'staging', count(*), true FROM arrivals
+UNION ALL SELECT 'fact', count(*), true FROM arrivals
+"""

@@ -59,3 +59,7 @@ def write_by_port(spark: SparkSession, staged: DataFrame, out_path: str) -> Data
     """
     write_partitioned(staged, out_path, ["i94port"])
     return spark.read.schema(staged.schema).parquet(out_path)
+
+
+# Reference for the view count in DuckDB SQL.
+RAW_ARRIVALS_COUNT_SQL = "SELECT count(*) AS n FROM arrivals"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from borderstar import jobs
-from borderstar.plans import analytics, cleaning, dimensions, fact, labels, quality, star
+from borderstar.plans import analytics, cleaning, dimensions, fact, labels, quality, staging, star
 from tests.conftest import assert_same_rows, duck, duck_rows, spark_rows
 
 CASES = [
@@ -58,6 +58,10 @@ CASES = [
     (jobs.enrich_arrivals, star.ENRICHED_ARRIVALS_SQL, None),
     (jobs.check_primary_keys, quality.PRIMARY_KEY_VIOLATIONS_SQL, None),
     (jobs.check_foreign_keys, quality.FOREIGN_KEY_ORPHANS_SQL, None),
+    (jobs.profile_arrivals, quality.PROFILE_ARRIVALS_SQL, None),
+    (jobs.check_tables_non_empty, quality.TABLES_NON_EMPTY_SQL, None),
+    (jobs.reconcile_load_counts, quality.LOAD_COUNTS_SQL, None),
+    (jobs.count_raw_arrivals, staging.RAW_ARRIVALS_COUNT_SQL, None),
     (jobs.airline_share_by_port, analytics.AIRLINE_SHARE_BY_PORT_SQL, None),
     (jobs.citizenship_residence_mismatch, analytics.CITIZENSHIP_RESIDENCE_MISMATCH_SQL, None),
 ]
