@@ -164,12 +164,14 @@ def load_star_schema(spark: SparkSession, d: str) -> DataFrame:
 
 
 def append_arrivals_month(spark: SparkSession, d: str) -> DataFrame:
-    """Loads the fact without December, then appends December with ids after the current maximum."""
+    """Loads the fact without December, then appends December with ids after the current maximum, twice
+    (the repeat finds December present and adds nothing)."""
     raw = _raw(spark, d)
     path = work_dir(spark, "fact-append")
     in_month = F.col("i94mon").eqNullSafe(APPEND_MONTH)
     fact.build_fact(raw.where(~in_month)).write.mode("overwrite").parquet(path)
-    fact.append_month(spark, path, raw.where(in_month))
+    for _ in range(2):  # the second run finds the month present and appends nothing
+        fact.append_month(spark, path, raw.where(in_month), present=F.col("i94mon") == APPEND_MONTH)
     return spark.read.parquet(path).select(*FACT_NAMES)
 
 

@@ -53,13 +53,18 @@ def next_id(fact: DataFrame) -> DataFrame:
     return fact.agg((F.coalesce(F.max("id"), F.lit(-1)) + 1).alias("next_id"))
 
 
-def append_month(spark: SparkSession, fact_path: str, new_rows: DataFrame) -> None:
+def append_month(spark: SparkSession, fact_path: str, new_rows: DataFrame, present=None) -> bool:
     """Append fact rows built from ``new_rows`` to the fact at ``fact_path``, ids after the current maximum.
 
-    Earlier rows are not rewritten; new files are added next to them.
+    Earlier rows are not rewritten; new files are added next to them. ``present`` is an optional condition on
+    fact rows (for example the appended month): when the fact already has such rows the append is skipped, so
+    running the same append again cannot double it. Returns whether rows were appended.
     """
     current = spark.read.parquet(fact_path)
+    if present is not None and current.where(present).limit(1).count() > 0:
+        return False
     build_fact(new_rows, start=next_id(current)).write.mode("append").parquet(fact_path)
+    return True
 
 
 def replace_month(fact_rows: DataFrame, fact_path: str, year: int, month: int) -> None:
