@@ -268,3 +268,15 @@ def test_moving_average_fills_gap_days(spark):
     assert [g[1] for g in got] == counts
     for i, (_, _, avg) in enumerate(got):
         assert math.isclose(avg, sum(counts[max(0, i - 6): i + 1]) / 7)
+
+
+def test_ports_sit_nearest_their_cluster_mean(spark, sf001):
+    import numpy as np
+
+    out = jobs.cluster_ports_by_seasonality(spark, sf001).toPandas()
+    cols = [f"m{m}" for m in range(1, 13)]
+    means = out.groupby("cluster")[cols].mean()
+    profiles = out[cols].to_numpy()
+    dist = ((profiles[:, None, :] - means.to_numpy()[None, :, :]) ** 2).sum(axis=2)
+    own = dist[np.arange(len(out)), [list(means.index).index(c) for c in out["cluster"]]]
+    assert (own <= dist.min(axis=1) + 1e-9).mean() >= 0.99
