@@ -92,3 +92,20 @@ def test_replayed_batch_is_not_duplicated(spark, sf0001):
     assert got.count() == raw.count()
     assert got.select("id").distinct().count() == raw.count()
     assert got.drop("id").exceptAll(fact.fact_columns(raw)).count() == 0
+
+
+def test_registered_stream_jobs_on_odd_tables(spark, odd):
+    from borderstar import jobs
+
+    raw = read_raw_arrivals(spark, f"{odd}/arrivals.parquet")
+    counts = jobs.stream_daily_port_counts(spark, odd)
+    expected = (
+        raw.where(F.col("i94port").isNotNull() & F.col("arrdate").isNotNull())
+        .groupBy("i94port", sas_date("arrdate").alias("arrival_date"))
+        .agg(F.countDistinct("cicid").alias("n"))
+    )
+    assert counts.exceptAll(expected).count() == 0 and expected.exceptAll(counts).count() == 0
+    upserted = jobs.stream_upsert_arrivals(spark, odd)
+    assert upserted.exceptAll(cleaning.latest_records(raw)).count() == 0
+    ingested = jobs.incremental_ingest_arrivals(spark, odd)
+    assert ingested.count() == raw.count() and ingested.select("id").distinct().count() == raw.count()
