@@ -51,7 +51,11 @@ def cluster_ports_by_seasonality(arrivals: DataFrame, k: int = 4, seed: int = 7)
     """
     profiles = monthly_profiles(monthly_counts(arrivals))
     features = VectorAssembler(inputCols=[f"m{m}" for m in MONTHS], outputCol="features").transform(profiles)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
+    n_ports = profiles.count()  # one row per port: a small, aggregated table
+    if n_ports == 0:
+        empty = "i94port_id string, n bigint, peak_month int, cluster int, cluster_peak_month int, cluster_ports bigint"
+        return arrivals.sparkSession.createDataFrame([], empty + "".join(f", m{m} double" for m in MONTHS))
+    model = KMeans(k=min(k, n_ports), seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
     assigned = model.transform(features).drop("features")
     means = assigned.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("cluster_ports"), *[F.avg(f"m{m}").alias(f"c{m}") for m in MONTHS]
