@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from borderstar.functions import double_to_int, sas_date
+from borderstar.functions import double_to_int, parse_mmddyyyy, sas_date
 from borderstar.operators import flag_extremes, least_squares, pearson_r, top_k_per_group
 from borderstar.operators.joins import maybe_broadcast
 from borderstar.plans.dimensions import airline_by_code, city_demographics, clean_airlines
@@ -412,7 +412,8 @@ WHERE k * q - sn * sn > 0 AND (k * n - sn) * (k * n - sn) > 9 * (k * q - sn * sn
 # --- stays and departures -------------------------------------------------------------------------------
 
 
-def _stay(df: DataFrame):
+def _stay():
+    """Days from arrival to departure, both day counts with their fraction dropped."""
     return F.datediff(sas_date("depdate"), sas_date("arrdate"))
 
 
@@ -422,7 +423,7 @@ def length_of_stay_by_visa_type(latest: DataFrame) -> DataFrame:
     ``latest`` holds one row per record (its latest version).
     """
     dated = latest.where(sas_date("arrdate").isNotNull() & sas_date("depdate").isNotNull()).select(
-        F.col("visatype").alias("visatype_id"), _stay(latest).alias("stay")
+        F.col("visatype").alias("visatype_id"), _stay().alias("stay")
     )
     ok = F.col("stay") >= 0
     return (
@@ -441,7 +442,7 @@ def length_of_stay_by_visa_type(latest: DataFrame) -> DataFrame:
 def approx_stay_quantiles_by_visa(latest: DataFrame, accuracy: int = 1000) -> DataFrame:
     """(i94visa_id, n, median_stay, p90_stay) per visa category, quantiles within 1/accuracy rank error."""
     stays = latest.where(sas_date("arrdate").isNotNull() & sas_date("depdate").isNotNull()).select(
-        double_to_int("i94visa").alias("i94visa_id"), _stay(latest).alias("stay")
+        double_to_int("i94visa").alias("i94visa_id"), _stay().alias("stay")
     ).where(F.col("stay") >= 0)
     return stays.groupBy("i94visa_id").agg(
         _rows().alias("n"),
@@ -459,8 +460,6 @@ def departure_match_rate_by_port(latest: DataFrame) -> DataFrame:
 
 def overstayed_admissions(latest: DataFrame) -> DataFrame:
     """(cicid, visatype, admitted_until, departure_date, days_over) for departures after the admitted date."""
-    from borderstar.functions import parse_mmddyyyy
-
     rows = latest.select(
         "cicid", "visatype", parse_mmddyyyy("dtaddto").alias("admitted_until"),
         sas_date("depdate").alias("departure_date"),
@@ -661,7 +660,7 @@ def stay_length_histogram(latest: DataFrame) -> DataFrame:
     category's counted stays.
     """
     stays = latest.where(sas_date("arrdate").isNotNull() & sas_date("depdate").isNotNull()).select(
-        double_to_int("i94visa").alias("i94visa_id"), _stay(latest).alias("stay")
+        double_to_int("i94visa").alias("i94visa_id"), _stay().alias("stay")
     ).where(F.col("stay") >= 0)
     bucket = F.lit(LONGEST_STAY_BUCKET)
     for upper, name in reversed(STAY_BUCKETS):
