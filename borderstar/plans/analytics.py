@@ -708,3 +708,46 @@ GROUP BY 1, 2, 3
 
 
 ARRIVALS_BY_AIRLINE_SQL = _arrivals_by_airline_sql()
+
+
+def _over_latest(body: str) -> str:
+    """A reference query over ``latest``, the latest version of every record, and its stays."""
+    from borderstar.plans.cleaning import LATEST_RECORDS_SQL
+
+    return f"""
+WITH latest AS ({LATEST_RECORDS_SQL}),
+dated AS (SELECT *, DATE '1960-01-01' + TRY_CAST(trunc(arrdate) AS INTEGER) AS a,
+                 DATE '1960-01-01' + TRY_CAST(trunc(depdate) AS INTEGER) AS d FROM latest)
+{body}"""
+
+
+LENGTH_OF_STAY_BY_VISA_TYPE_SQL = _over_latest("""
+SELECT visatype AS visatype_id, count(*) FILTER (WHERE d - a >= 0) AS n, avg(d - a) FILTER (WHERE d - a >= 0) AS avg_stay,
+       CAST(min(d - a) FILTER (WHERE d - a >= 0) AS INTEGER) AS min_stay,
+       CAST(max(d - a) FILTER (WHERE d - a >= 0) AS INTEGER) AS max_stay,
+       count(*) FILTER (WHERE d - a < 0) AS n_negative
+FROM dated WHERE a IS NOT NULL AND d IS NOT NULL GROUP BY 1 HAVING count(*) FILTER (WHERE d - a >= 0) >= 1
+""")
+
+DEPARTURE_MATCH_RATE_BY_PORT_SQL = _over_latest("""
+SELECT i94port AS i94port_id, count(*) AS n, count(*) FILTER (WHERE matflag = 'M') AS n_matched,
+       count(*) FILTER (WHERE matflag = 'M') / count(*) AS match_rate
+FROM latest GROUP BY 1
+""")
+
+OVERSTAYED_ADMISSIONS_SQL = _over_latest("""
+SELECT cicid, visatype, u AS admitted_until, d AS departure_date, CAST(d - u AS INTEGER) AS days_over FROM (
+  SELECT *, CASE WHEN regexp_full_match(dtaddto, '[0-9]{8}') THEN CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) END AS u
+  FROM dated)
+WHERE d > u
+""")
+
+STAY_LENGTH_HISTOGRAM_SQL = _over_latest("""
+, b AS (SELECT TRY_CAST(trunc(i94visa) AS INTEGER) AS i94visa_id,
+               CASE WHEN d - a <= 0 THEN '0' WHEN d - a <= 3 THEN '1-3' WHEN d - a <= 7 THEN '4-7'
+                    WHEN d - a <= 14 THEN '8-14' WHEN d - a <= 30 THEN '15-30' WHEN d - a <= 90 THEN '31-90'
+                    ELSE '91+' END AS stay_bucket
+        FROM dated WHERE a IS NOT NULL AND d IS NOT NULL AND d - a >= 0)
+SELECT i94visa_id, stay_bucket, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY i94visa_id) AS share
+FROM b GROUP BY 1, 2
+""")

@@ -164,3 +164,22 @@ def _unknown_states_mapped_sql() -> str:
 
 
 UNKNOWN_STATES_MAPPED_SQL = _unknown_states_mapped_sql()
+
+
+def _latest_records_sql() -> str:
+    # Same order as latest_records: added date, update flag, then every column, each greatest first, null lowest.
+    tie_break = ", ".join(f"{c} DESC NULLS LAST" for c in RAW_NAMES)
+    return f"""
+SELECT {", ".join(RAW_NAMES)} FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY cicid
+    ORDER BY CASE WHEN regexp_full_match(dtadfile, '[0-9]{{8}}') THEN CAST(try_strptime(dtadfile, '%Y%m%d') AS DATE) END
+               DESC NULLS LAST,
+             coalesce(entdepu = 'U', false) DESC, {tie_break}) AS rk
+  FROM arrivals)
+WHERE rk = 1
+"""
+
+
+# Reference for the latest version per record in DuckDB SQL.
+LATEST_RECORDS_SQL = _latest_records_sql()

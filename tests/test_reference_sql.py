@@ -62,6 +62,11 @@ CASES = [
     (jobs.check_tables_non_empty, quality.TABLES_NON_EMPTY_SQL, None),
     (jobs.reconcile_load_counts, quality.LOAD_COUNTS_SQL, None),
     (jobs.count_raw_arrivals, staging.RAW_ARRIVALS_COUNT_SQL, None),
+    (jobs.merge_arrival_updates, cleaning.LATEST_RECORDS_SQL, None),
+    (jobs.length_of_stay_by_visa_type, analytics.LENGTH_OF_STAY_BY_VISA_TYPE_SQL, None),
+    (jobs.departure_match_rate_by_port, analytics.DEPARTURE_MATCH_RATE_BY_PORT_SQL, None),
+    (jobs.overstayed_admissions, analytics.OVERSTAYED_ADMISSIONS_SQL, None),
+    (jobs.stay_length_histogram, analytics.STAY_LENGTH_HISTOGRAM_SQL, None),
     (jobs.airline_share_by_port, analytics.AIRLINE_SHARE_BY_PORT_SQL, None),
     (jobs.citizenship_residence_mismatch, analytics.CITIZENSHIP_RESIDENCE_MISMATCH_SQL, None),
 ]
