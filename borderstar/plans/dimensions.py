@@ -164,3 +164,24 @@ SELECT airline_iata_id, airline_name, airline_icao, country FROM (
   FROM clean)
 WHERE rk = 1
 """
+
+# Reference for the demographics export read back: the table itself.
+DEMOGRAPHICS_ROWS_SQL = "SELECT * FROM demographics"
+
+
+def _dimension_counts_sql() -> str:
+    from borderstar.plans import labels
+
+    counted = {
+        "ports": labels.BUILD_PORTS_SQL, "countries": labels.BUILD_COUNTRIES_SQL, "modes": labels.BUILD_MODES_SQL,
+        "states": labels.BUILD_STATES_SQL, "visa_categories": labels.BUILD_VISA_CATEGORIES_SQL,
+        "visa_types": "SELECT * FROM visa_types", "airlines": CLEAN_AIRLINES_SQL, "demographics": "SELECT * FROM demographics",
+    }
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS table_name, count(*) AS n_rows FROM ({sql})" for name, sql in counted.items())
+
+
+# References for the row counts reported by the dimension loads.
+DIMENSION_COUNTS_SQL = _dimension_counts_sql()
+LIST_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS n_rows FROM {t}" for t in ["visa_types", "airlines", "demographics"]
+)

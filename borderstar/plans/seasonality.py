@@ -101,3 +101,25 @@ def forecast_monthly_arrivals(arrivals: DataFrame) -> DataFrame:
         "level", "i94port_id", (F.col("i94yr") + 1).alias("i94yr"), "i94mon", F.col("n").alias("history_n"),
         growth.alias("growth"), (F.col("n") * growth).alias("forecast_n"),
     )
+
+
+# Reference for the forecast in DuckDB SQL over the raw arrivals.
+FORECAST_MONTHLY_ARRIVALS_SQL = """
+WITH base AS (
+  SELECT i94port, TRY_CAST(trunc(i94yr) AS INTEGER) AS yr, TRY_CAST(trunc(i94mon) AS INTEGER) AS mon FROM arrivals),
+kept AS (SELECT * FROM base WHERE yr IS NOT NULL AND mon BETWEEN 1 AND 12),
+series AS (
+  SELECT 'national' AS level, CAST(NULL AS VARCHAR) AS i94port_id, yr, mon, count(*) AS n FROM kept GROUP BY yr, mon
+  UNION ALL
+  SELECT 'port', i94port, yr, mon, count(*) FROM kept WHERE i94port IS NOT NULL GROUP BY i94port, yr, mon),
+w AS (
+  SELECT *, CASE WHEN lag(yr) OVER (PARTITION BY level, i94port_id, mon ORDER BY yr) = yr - 1
+                 THEN lag(n) OVER (PARTITION BY level, i94port_id, mon ORDER BY yr) END AS prev_n,
+         max(yr) OVER () AS last_year
+  FROM series),
+l AS (
+  SELECT *, coalesce(sum(CASE WHEN prev_n IS NOT NULL THEN n END) OVER (PARTITION BY level, i94port_id)
+                     / sum(prev_n) OVER (PARTITION BY level, i94port_id), 1.0) AS growth
+  FROM w WHERE yr = last_year)
+SELECT level, i94port_id, yr + 1 AS i94yr, mon AS i94mon, n AS history_n, growth, n * growth AS forecast_n FROM l
+"""

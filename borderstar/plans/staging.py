@@ -63,3 +63,20 @@ def write_by_port(spark: SparkSession, staged: DataFrame, out_path: str) -> Data
 
 # Reference for the view count in DuckDB SQL.
 RAW_ARRIVALS_COUNT_SQL = "SELECT count(*) AS n FROM arrivals"
+
+
+def _staged_arrivals_sql() -> str:
+    from borderstar.schemas import RAW_NAMES
+
+    cast = {
+        "arrdate": "TRY_CAST(trunc(arrdate) AS INTEGER) AS arrdate",
+        "depdate": "TRY_CAST(trunc(depdate) AS INTEGER) AS depdate",
+        "dtaddto": "CASE WHEN regexp_full_match(trim(dtaddto), '[+-]?[0-9]+') THEN TRY_CAST(trim(dtaddto) AS INTEGER) END"
+                   " AS dtaddto",
+    }
+    return "SELECT " + ", ".join(cast.get(c, c) for c in RAW_NAMES) + " FROM arrivals"
+
+
+# References in DuckDB SQL: the staged rows, and the rows per port read back from the partitioned copy.
+STAGED_ARRIVALS_SQL = _staged_arrivals_sql()
+ARRIVALS_PER_PORT_SQL = "SELECT i94port, count(*) AS n FROM arrivals GROUP BY i94port"

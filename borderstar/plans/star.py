@@ -134,3 +134,19 @@ LEFT JOIN t ON t.visa_type_id = f.visatype_id
 
 # Reference for the enrichment in DuckDB SQL over the raw tables.
 ENRICHED_ARRIVALS_SQL = _enriched_arrivals_sql()
+
+
+def _star_schema_counts_sql() -> str:
+    from borderstar.plans.dimensions import DIMENSION_COUNTS_SQL
+
+    return f"""
+WITH c AS (
+  SELECT 'immigration_staging' AS table_name, count(*) AS n_rows FROM arrivals
+  UNION ALL {DIMENSION_COUNTS_SQL}
+  UNION ALL SELECT 'immigration', count(*) FROM arrivals)
+SELECT table_name, n_rows, n_rows >= 1 AS passed FROM c
+"""
+
+
+# Reference for the load report in DuckDB SQL: staging and fact keep every arrival row.
+STAR_SCHEMA_COUNTS_SQL = _star_schema_counts_sql()

@@ -140,3 +140,12 @@ def read_daily_port_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """(i94port, arrival_date, n): the newest total of every group."""
     log = spark.read.schema("i94port string, arrival_date date, n long, batch_id long").parquet(table_dir)
     return log.groupBy("i94port", "arrival_date").agg(F.max_by("n", BATCH).alias("n"))
+
+
+# References in DuckDB SQL for the final stream results: distinct records per port and day; the latest versions
+# are those of borderstar.plans.cleaning.LATEST_RECORDS_SQL.
+DAILY_PORT_COUNTS_SQL = """
+SELECT i94port, DATE '1960-01-01' + TRY_CAST(trunc(arrdate) AS INTEGER) AS arrival_date, count(DISTINCT cicid) AS n
+FROM arrivals WHERE i94port IS NOT NULL AND arrdate IS NOT NULL AND TRY_CAST(trunc(arrdate) AS INTEGER) IS NOT NULL
+GROUP BY 1, 2
+"""

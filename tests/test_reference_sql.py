@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from borderstar import jobs
-from borderstar.plans import analytics, cleaning, dimensions, fact, labels, quality, staging, star
+from borderstar.streaming import ingest
+from borderstar.plans import analytics, cleaning, dimensions, fact, labels, quality, seasonality, staging, star
 from tests.conftest import assert_same_rows, duck, duck_rows, spark_rows
 
 CASES = [
@@ -67,6 +68,14 @@ CASES = [
     (jobs.departure_match_rate_by_port, analytics.DEPARTURE_MATCH_RATE_BY_PORT_SQL, None),
     (jobs.overstayed_admissions, analytics.OVERSTAYED_ADMISSIONS_SQL, None),
     (jobs.stay_length_histogram, analytics.STAY_LENGTH_HISTOGRAM_SQL, None),
+    (jobs.convert_raw_arrivals, staging.STAGED_ARRIVALS_SQL, None),
+    (jobs.write_arrivals_by_port, staging.ARRIVALS_PER_PORT_SQL, None),
+    (jobs.prepare_dimensions, dimensions.DIMENSION_COUNTS_SQL, None),
+    (jobs.load_dimension_tables, dimensions.LIST_COUNTS_SQL, None),
+    (jobs.load_star_schema, star.STAR_SCHEMA_COUNTS_SQL, None),
+    (jobs.forecast_monthly_arrivals, seasonality.FORECAST_MONTHLY_ARRIVALS_SQL, None),
+    (jobs.stream_daily_port_counts, ingest.DAILY_PORT_COUNTS_SQL, None),
+    (jobs.stream_upsert_arrivals, cleaning.LATEST_RECORDS_SQL, None),
     (jobs.airline_share_by_port, analytics.AIRLINE_SHARE_BY_PORT_SQL, None),
     (jobs.citizenship_residence_mismatch, analytics.CITIZENSHIP_RESIDENCE_MISMATCH_SQL, None),
 ]
