@@ -55,11 +55,10 @@ def _overwrite_batch(df: DataFrame, path: str, partition_by: list[str]) -> None:
 
 
 def run_until_caught_up(stream_writer, checkpoint_dir: str) -> None:
-    """Start ``stream_writer`` with the checkpoint, process all available input, then stop."""
-    _run(stream_writer, checkpoint_dir)
+    """Start ``stream_writer`` with the checkpoint, process all available input, then stop.
 
-
-def _run(stream_writer, checkpoint_dir: str) -> None:
+    A failed micro-batch stops the query and its error is raised here; the next run replays that batch.
+    """
     query = stream_writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -82,7 +81,7 @@ def fact_batch_writer(fact_dir: str):
 
 def ingest_fact(stream: DataFrame, fact_dir: str, checkpoint_dir: str) -> None:
     """Append fact rows for every new arrival file to ``fact_dir``, then stop."""
-    _run(stream.writeStream.foreachBatch(fact_batch_writer(fact_dir)), checkpoint_dir)
+    run_until_caught_up(stream.writeStream.foreachBatch(fact_batch_writer(fact_dir)), checkpoint_dir)
 
 
 def read_ingested_fact(spark: SparkSession, fact_dir: str) -> DataFrame:
@@ -96,7 +95,7 @@ def upsert_latest_versions(stream: DataFrame, table_dir: str, checkpoint_dir: st
     def write(batch: DataFrame, batch_id: int) -> None:
         _overwrite_batch(latest_records(batch).withColumn(BATCH, F.lit(batch_id)), table_dir, [BATCH])
 
-    _run(stream.writeStream.foreachBatch(write), checkpoint_dir)
+    run_until_caught_up(stream.writeStream.foreachBatch(write), checkpoint_dir)
 
 
 def read_latest_versions(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -133,7 +132,7 @@ def maintain_daily_port_counts(stream: DataFrame, table_dir: str, checkpoint_dir
     def write(batch: DataFrame, batch_id: int) -> None:
         _overwrite_batch(batch.withColumn(BATCH, F.lit(batch_id)), table_dir, [BATCH])
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint_dir)
+    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint_dir)
 
 
 def read_daily_port_counts(spark: SparkSession, table_dir: str) -> DataFrame:
