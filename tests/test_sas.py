@@ -45,3 +45,17 @@ def test_read_xport_files_in_parallel(spark):
     assert got[2.0].depdate == 20500.5
     assert got[7.0].i94port == "007" and got[7.0].i94addr is None
     assert df.where(F.col("i94port") == "AAA").count() == 5
+
+
+def test_convert_sas_exports_to_staging(spark):
+    from borderstar.plans.staging import convert_sas_exports
+    from borderstar.schemas import STAGED_ARRIVALS
+
+    folder = work_dir(spark, "sas-convert").replace("file:", "")
+    os.makedirs(folder)
+    write_xport(f"{folder}/mar.xpt", COLUMNS, [_row(i, "CCC", "QU") for i in range(20, 26)])
+    n, staged = convert_sas_exports(spark, f"{folder}/*.xpt", work_dir(spark, "sas-staged"), fmt="xport")
+    assert n == 6 and staged.count() == 6
+    assert staged.schema == STAGED_ARRIVALS
+    assert {r.arrdate for r in staged.collect()} == {20490 + i for i in range(20, 26)}
+    assert {r.dtaddto for r in staged.collect()} == {None}
