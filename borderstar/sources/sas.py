@@ -39,7 +39,11 @@ def _list_files(pattern: str) -> list[str]:
     filesystem, path = fs.FileSystem.from_uri(pattern) if "://" in pattern else (fs.LocalFileSystem(), pattern)
     base = path if not any(ch in path for ch in "*?[") else posixpath.dirname(path.split("*")[0].split("?")[0].split("[")[0])
     infos = filesystem.get_file_info(fs.FileSelector(base, recursive=True)) if base != path else filesystem.get_file_info([path])
-    files = [i.path for i in infos if i.type == fs.FileType.File and fnmatch.fnmatch(i.path, path)]
+    # a wildcard matches within one folder level, as in Hadoop globs
+    files = [
+        i.path for i in infos
+        if i.type == fs.FileType.File and i.path.count("/") == path.count("/") and fnmatch.fnmatch(i.path, path)
+    ]
     prefix = pattern[: len(pattern) - len(path)] if "://" in pattern else ""
     return sorted(prefix + f for f in files)
 

@@ -59,3 +59,15 @@ def test_convert_sas_exports_to_staging(spark):
     assert staged.schema == STAGED_ARRIVALS
     assert {r.arrdate for r in staged.collect()} == {20490 + i for i in range(20, 26)}
     assert {r.dtaddto for r in staged.collect()} == {None}
+
+
+def test_glob_stays_within_one_folder_level(spark):
+    from borderstar.sources.sas import _list_files
+
+    folder = work_dir(spark, "sas-glob").replace("file:", "")
+    os.makedirs(f"{folder}/older")
+    for name in ["a.xpt", "b.xpt", "older/c.xpt"]:
+        write_xport(f"{folder}/{name}", COLUMNS, [_row(1, "AAA", "QU")])
+    assert [p.rsplit("/", 1)[1] for p in _list_files(f"{folder}/*.xpt")] == ["a.xpt", "b.xpt"]
+    assert [p.rsplit("/", 2)[1] for p in _list_files(f"{folder}/*/*.xpt")] == ["older"]
+    assert _list_files(f"{folder}/a.xpt") == [f"{folder}/a.xpt"]
