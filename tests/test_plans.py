@@ -70,3 +70,19 @@ NON_WRITING = [
 def test_no_python_runs_on_rows(spark, sf0001, name):
     plan = plan_of(getattr(jobs, name)(spark, sf0001))
     assert not re.search(r"EvalPython|PythonUDF|MapInPandas|FlatMapGroupsInPandas|CartesianProduct", plan)
+
+
+def test_broadcast_only_within_the_bound(spark):
+    from borderstar.operators import broadcast_if_bounded
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # only hints may broadcast here
+    try:
+        big = spark.range(0, 5000).withColumnRenamed("id", "k")
+        small = spark.range(0, 50).withColumnRenamed("id", "k")
+        hinted = big.join(broadcast_if_bounded(small, max_rows=100), "k")
+        assert "BroadcastHashJoin" in plan_of(hinted)
+        unhinted = big.join(broadcast_if_bounded(small, max_rows=10), "k")
+        assert "BroadcastHashJoin" not in plan_of(unhinted)
+        assert hinted.count() == unhinted.count() == 50
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
