@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import inspect
 import io
 import re
 
@@ -58,12 +59,16 @@ def test_month_filter_prunes_fact_partitions(spark, sf0001):
     assert re.search(r"PartitionFilters: \[.*i94mon.*\]", plan)
 
 
-NON_WRITING = [
-    "top_ports_by_origin", "enrich_arrivals", "arrivals_by_airline", "arrivals_vs_demographics", "check_primary_keys",
-    "check_foreign_keys", "profile_arrivals", "merge_arrival_updates", "length_of_stay_by_visa_type",
-    "approx_stay_quantiles_by_visa", "build_fact", "daily_arrivals_moving_average", "forecast_monthly_arrivals",
-    "drop_unknown_states", "quarantine_arrivals",
-]
+# Jobs that write tables or run streams; all others only plan queries.
+WRITING = {
+    "convert_raw_arrivals", "write_arrivals_by_port", "load_dimension_tables", "prepare_dimensions",
+    "load_star_schema", "append_arrivals_month", "backfill_arrival_month", "incremental_ingest_arrivals",
+    "stream_upsert_arrivals", "stream_daily_port_counts", "quarantine_arrivals", "cluster_ports_by_seasonality",
+}
+NON_WRITING = sorted(
+    name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
+    if fn.__module__ == jobs.__name__ and not name.startswith("_") and name not in WRITING
+)
 
 
 @pytest.mark.parametrize("name", NON_WRITING)
