@@ -208,3 +208,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
         .select("doc_id", "n_shingles", component.alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
+
+
+def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group left, the one with the smallest doc_id. Repeated rows of it all stay."""
+    dropped = near_duplicate_groups(docs, percent).where("NOT kept").select("doc_id").distinct()
+    return docs.join(broadcast_if_bounded(staged(dropped, "dropped")), "doc_id", "left_anti").select(docs.columns)

@@ -10,7 +10,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from borderstar.llm import byte_pairs, fingerprints, near_duplicates, packing, secret_scan
+from borderstar.llm import (
+    byte_pairs,
+    fingerprints,
+    language_model,
+    metric_tree,
+    near_duplicates,
+    packing,
+    passage_quality,
+    pseudonyms,
+    secret_scan,
+    toxicity,
+)
+from borderstar.llm.labelled import in_fold
 from borderstar.llm.staging import ship_package
 from borderstar.sources.tables import read_table
 
@@ -50,3 +62,31 @@ def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts of all documents with digests of their byte-pair ids and of the text decoded from them."""
     encoded = byte_pairs.encode_documents(_table(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"))
     return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def pseudonymized_documents(spark: SparkSession, tables_dir: str, key: str = "change this key") -> DataFrame:
+    """All documents with personal numbers, dates and addresses replaced by pseudonyms of the same format."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymize(docs, key)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best matches among all embeddings for every hundredth of them, by whole-number inner product."""
+    return metric_tree.nearest_vectors(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, learnt from three of four labelled folds."""
+    docs, labels = (_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    return toxicity.score_toxicity(docs, labels, in_fold(4, 2))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is good text, learnt from two of three labelled folds."""
+    docs, labels = (_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    return passage_quality.score_quality(docs, labels, in_fold(3, 1))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability of each document under a language model learnt from six of seven folds of them."""
+    return language_model.score_documents(_table(spark, tables_dir), in_fold(7, 2))

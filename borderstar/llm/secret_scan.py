@@ -253,3 +253,14 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
     schema = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, layers long, clean_text string"
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(search, schema)
+
+
+def mask_secrets(docs: DataFrame) -> DataFrame:
+    """``docs`` with every secret in ``text`` masked, also encoded ones, and ``n_chars``, if there, brought up to date."""
+
+    @F.pandas_udf("string")
+    def mask(texts: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else masked(t, scan(t)[1]) for t in texts], dtype=object)
+
+    clean = docs.withColumn("text", mask(F.col("text").cast("string")))
+    return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
