@@ -8,7 +8,8 @@ registers, and two sets agree in a register about as often as their Jaccard simi
 2. Cut the registers into bands; representatives that agree in a whole band meet in a bucket.
 3. In each bucket estimate similarities from the registers by maximum likelihood, and confirm those in reach of
    the threshold on the full sets. A pair is looked at only in the first bucket that it shares, and not at all
-   if confirmed links already join it, so a bucket yields fewer links than it has documents.
+   if confirmed links already join it, so a bucket yields fewer links than it has documents. Of buckets with the
+   same documents only the first is opened.
 4. Connect the links.
 
 Large buckets are cut into blocks, and every two blocks are compared in a task of their own.
@@ -170,7 +171,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
             )
         ).alias("band", "bucket"),
     )
-    shared = staged(banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
+    members_hash = [F.bit_xor(F.xxhash64("doc_id", F.lit(i))).alias(f"members_{i}") for i in (0, 1)]
+    filled = banded.groupBy("bucket").agg(F.min("band").alias("band"), F.count("*").alias("size"), *members_hash)
+    alike = ["size", "members_0", "members_1"]
+    shared = staged(filled.where("size > 1").groupBy(*alike).agg(F.min_by("bucket", "band").alias("bucket")).select("bucket", "size"), "buckets")
     members = staged(
         banded.join(shared, "bucket").withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int")), "members"
     )
