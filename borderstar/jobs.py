@@ -28,6 +28,11 @@ def _raw(spark: SparkSession, d: str) -> DataFrame:
     return read_raw_arrivals(spark, f"{d.rstrip('/')}/arrivals.parquet")
 
 
+def _arrivals_pattern(d: str) -> str:
+    """A path pattern that matches only the arrivals table, whether it is one file or a folder that gains files."""
+    return f"{d.rstrip('/')}/arrivals.parque[t]"
+
+
 def _labels(spark: SparkSession, d: str) -> DataFrame:
     return labels.extract_value_labels(read_table(spark, d, "label_lines"))
 
@@ -149,10 +154,11 @@ def number_arrivals(spark: SparkSession, d: str) -> DataFrame:
 
 
 def reconcile_load_counts(spark: SparkSession, d: str) -> DataFrame:
-    """Row counts of raw, staged and fact rows, each compared with the stage before."""
-    raw = _raw(spark, d)
-    staged = staging.stage_arrivals(raw)
-    return quality.reconcile_counts(raw, staged, fact.fact_columns(staged))
+    """Row counts of the raw table and of the staging and fact tables written from it, each compared with the one before."""
+    raw, root = _raw(spark, d), work_dir(spark, "reconcile")
+    _, staged = staging.convert_raw_arrivals(spark, raw, f"{root}/staging")
+    fact.build_fact(staged).write.parquet(f"{root}/fact")
+    return quality.reconcile_counts(raw, staged, spark.read.parquet(f"{root}/fact"))
 
 
 def load_star_schema(spark: SparkSession, d: str) -> DataFrame:
@@ -165,14 +171,14 @@ def load_star_schema(spark: SparkSession, d: str) -> DataFrame:
 
 def append_arrivals_month(spark: SparkSession, d: str) -> DataFrame:
     """Loads the fact without December, then appends December with ids after the current maximum, twice
-    (the repeat finds December present and adds nothing)."""
+    (the repeat finds the delivery present and adds nothing)."""
     raw = _raw(spark, d)
     path = work_dir(spark, "fact-append")
     in_month = F.col("i94mon").eqNullSafe(APPEND_MONTH)
-    fact.build_fact(raw.where(~in_month)).write.mode("overwrite").parquet(path)
-    for _ in range(2):  # the second run finds the month present and appends nothing
-        fact.append_month(spark, path, raw.where(in_month), present=F.col("i94mon") == APPEND_MONTH)
-    return spark.read.parquet(path).select(*FACT_NAMES)
+    fact.start_fact(path, raw.where(~in_month), "earlier months")
+    for _ in range(2):  # the second run finds the delivery present and appends nothing
+        fact.append_delivery(spark, path, raw.where(in_month), f"month {APPEND_MONTH}")
+    return fact.read_delivered_fact(spark, path).select(*FACT_NAMES)
 
 
 def backfill_arrival_month(spark: SparkSession, d: str) -> DataFrame:
@@ -195,7 +201,7 @@ def incremental_ingest_arrivals(spark: SparkSession, d: str) -> DataFrame:
     """Streams the arrival files into the fact, then restarts with no new input."""
     root = work_dir(spark, "ingest")
     for _ in range(2):  # the second run finds no new files and adds nothing
-        stream = streaming.arrival_stream(spark, d, path_glob="arrivals.parquet")
+        stream = streaming.arrival_stream(spark, _arrivals_pattern(d))
         streaming.ingest_fact(stream, f"{root}/fact", f"{root}/checkpoint")
     return streaming.read_ingested_fact(spark, f"{root}/fact")
 
@@ -204,7 +210,7 @@ def stream_upsert_arrivals(spark: SparkSession, d: str) -> DataFrame:
     """Streams the arrival files into a table of the latest version per record."""
     root = work_dir(spark, "upsert")
     for _ in range(2):
-        stream = streaming.arrival_stream(spark, d, path_glob="arrivals.parquet")
+        stream = streaming.arrival_stream(spark, _arrivals_pattern(d))
         streaming.upsert_latest_versions(stream, f"{root}/table", f"{root}/checkpoint")
     return streaming.read_latest_versions(spark, f"{root}/table")
 
@@ -213,7 +219,7 @@ def stream_daily_port_counts(spark: SparkSession, d: str) -> DataFrame:
     """Streams the arrival files into distinct-record counts per port and arrival day."""
     root = work_dir(spark, "daily-port-counts")
     for _ in range(2):
-        stream = streaming.arrival_stream(spark, d, path_glob="arrivals.parquet")
+        stream = streaming.arrival_stream(spark, _arrivals_pattern(d))
         streaming.maintain_daily_port_counts(stream, f"{root}/table", f"{root}/checkpoint")
     return streaming.read_daily_port_counts(spark, f"{root}/table")
 

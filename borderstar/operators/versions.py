@@ -1,7 +1,8 @@
 """Exact repeats and record versions.
 
-Both are hash aggregations with map-side combining, so a row or key repeated very often is reduced inside each
-map task before the shuffle and never gathers in one task.
+Both combine rows inside each map task before the shuffle, so a row or key repeated very often never gathers in one
+task. Distinct rows are hashed; latest versions compare whole rows, which Spark aggregates by sorting: two versions can
+tie in all but their last column, and every report has to pick the same one.
 """
 
 from __future__ import annotations

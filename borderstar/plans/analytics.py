@@ -382,7 +382,7 @@ def port_day_anomalies(arrivals: DataFrame, threshold: int = 3) -> DataFrame:
     stats = counts.select(
         "i94port", "arrival_date", "n",
         F.count(F.lit(1)).over(port).alias("_k"), F.sum("n").over(port).alias("_s"),
-        F.sum(F.col("n") * F.col("n")).over(port).alias("_q"),
+        F.sum(F.col("n").cast("decimal(19,0)") * F.col("n")).over(port).alias("_q"),
         F.avg("n").over(port).alias("mean_n"), F.stddev_pop("n").over(port).alias("_sd"),
     )
     big = "decimal(38,0)"

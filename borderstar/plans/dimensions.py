@@ -10,7 +10,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from borderstar.functions import blank_to_null, collapse_blanks
 from borderstar.plans.labels import label_dimensions
@@ -71,7 +71,9 @@ def read_demographics_export(spark: SparkSession, path: str) -> DataFrame:
 def write_demographics_export(df: DataFrame, path: str) -> None:
     """Write demographics as the ';'-delimited export: original headers, null as an empty field."""
     renamed = df.select(*[F.col(f.name).alias(h) for f, h in zip(DEMOGRAPHICS.fields, DEMOGRAPHICS_EXPORT_HEADERS)])
-    renamed.write.mode("overwrite").option("header", True).option("sep", ";").option("nullValue", "").csv(path)
+    renamed.write.mode("overwrite").option("header", True).option("sep", ";").option("nullValue", "").option(
+        "ignoreLeadingWhiteSpace", False
+    ).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def typed_by_position(df: DataFrame, schema: StructType, table: str) -> DataFrame:
@@ -83,6 +85,8 @@ def typed_by_position(df: DataFrame, schema: StructType, table: str) -> DataFram
         v = F.col(src)
         cast = v.try_cast(f.dataType)
         bad = v.isNotNull() & cast.isNull()
+        if isinstance(f.dataType, IntegralType):  # a cast drops fractions silently
+            bad |= v.try_cast("decimal(38,10)") != cast
         message = F.concat(F.lit(f"{table}.{f.name}: value does not fit {f.dataType.simpleString()}: "), v.cast("string"))
         out.append(F.when(bad, F.raise_error(message)).otherwise(cast).alias(f.name))
     return df.select(*out)

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from borderstar.functions import double_to_int, sas_date
 from borderstar.operators import with_dense_id
-from borderstar.schemas import FACT_NAMES
+from borderstar.schemas import FACT, FACT_NAMES
 
 # Source column for each fact column other than id, in table order.
 FACT_SOURCES = [
@@ -53,38 +54,49 @@ def next_id(fact: DataFrame) -> DataFrame:
     return fact.agg((F.coalesce(F.max("id"), F.lit(-1)) + 1).alias("next_id"))
 
 
-def append_month(spark: SparkSession, fact_path: str, new_rows: DataFrame, present=None) -> bool:
-    """Append fact rows built from ``new_rows`` to the fact at ``fact_path``, ids after the current maximum.
+# The deliveries that a fact table was loaded from are its partitions.
+DELIVERY = "delivery"
 
-    Earlier rows are not rewritten; new files are added next to them. ``present`` is an optional condition on
-    fact rows (for example the appended month): when the fact already has such rows the append is skipped, so
-    running the same append again cannot double it. Returns whether rows were appended.
+
+def start_fact(fact_path: str, rows: DataFrame, delivery: str) -> None:
+    """Writes the first delivery of a fact table, replacing any table at ``fact_path``."""
+    _write_delivery(build_fact(rows), fact_path, delivery, "overwrite")
+
+
+def append_delivery(spark: SparkSession, fact_path: str, rows: DataFrame, delivery: str) -> bool:
+    """Appends the fact rows of one more delivery, with ids after the current maximum.
+
+    Earlier rows are not rewritten. A delivery that the table already has is skipped, so a repeated load doesn't
+    double it, while further deliveries for the same month are added. Returns whether the delivery was new.
     """
-    current = spark.read.parquet(fact_path)
-    if present is not None and current.where(present).limit(1).count() > 0:
+    current = read_delivered_fact(spark, fact_path)
+    if current.where(F.col(DELIVERY) == delivery).limit(1).count() > 0:
         return False
-    build_fact(new_rows, start=next_id(current)).write.mode("append").parquet(fact_path)
+    _write_delivery(build_fact(rows, start=next_id(current)), fact_path, delivery, "append")
     return True
 
 
+def _write_delivery(fact: DataFrame, fact_path: str, delivery: str, mode: str) -> None:
+    fact.withColumn(DELIVERY, F.lit(delivery)).write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(DELIVERY).parquet(fact_path)
+
+
+def read_delivered_fact(spark: SparkSession, fact_path: str) -> DataFrame:
+    """The fact's columns and the delivery that each row came with."""
+    return spark.read.schema(StructType([*FACT.fields, StructField(DELIVERY, StringType())])).parquet(fact_path)
+
+
 def replace_month(fact_rows: DataFrame, fact_path: str, year: int, month: int) -> None:
-    """Overwrite only the (i94yr, i94mon) partition of the fact at ``fact_path`` with ``fact_rows``.
+    """Overwrites only the (i94yr, i94mon) partition of the fact at ``fact_path`` with ``fact_rows``.
 
-    Uses dynamic partition overwrite, so other months stay as they are and rerunning gives the same partition.
+    The partition's own folder is the target, so other months stay as they are, rerunning gives the same partition,
+    and a month without rows ends up empty.
     """
-    rows = fact_rows.where((F.col("i94yr") == year) & (F.col("i94mon") == month))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("i94yr", "i94mon")
-        .parquet(fact_path)
-    )
+    rows = fact_rows.where((F.col("i94yr") == year) & (F.col("i94mon") == month)).drop("i94yr", "i94mon")
+    rows.write.mode("overwrite").parquet(f"{fact_path}/i94yr={year}/i94mon={month}")
 
 
 def read_partitioned_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     """Read a fact stored partitioned by year and month back in table column order."""
-    from borderstar.schemas import FACT
-
     return spark.read.schema(FACT).parquet(fact_path).select(*FACT_NAMES)
 
 

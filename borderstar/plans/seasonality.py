@@ -69,9 +69,12 @@ def cluster_ports_by_seasonality(arrivals: DataFrame, k: int = 4, seed: int = 7)
 
 
 def forecast_monthly_arrivals(arrivals: DataFrame) -> DataFrame:
-    """(level, i94port_id, i94yr, i94mon, history_n, growth, forecast_n) for the year after the last one.
+    """(level, i94port_id, i94yr, i94mon, history_n, growth, forecast_n) for the year after the last complete one.
 
-    A seasonal naive forecast: each month of the latest year, scaled by the series' growth from the year
+    A year is complete when it has arrivals in all twelve months; without such a year the last one serves. So a new
+    year's first rows don't replace a full year of history.
+
+    A seasonal naive forecast: each month of that year, scaled by the series' growth from the year
     before over the months both years have (1 when there is no earlier year). Series are the nation
     (level 'national', no port) and each port (level 'port'). Both levels come from one rollup over a single
     scan; the rest runs on the aggregated series (ports x years x months rows).
@@ -91,7 +94,11 @@ def forecast_monthly_arrivals(arrivals: DataFrame) -> DataFrame:
     )
     same_month = Window.partitionBy("level", "i94port_id", "i94mon").orderBy("i94yr")
     prev_n = F.when(F.lag("i94yr").over(same_month) == F.col("i94yr") - 1, F.lag("n").over(same_month))
-    with_prev = series.withColumn("prev_n", prev_n).withColumn("_last", F.max("i94yr").over(Window.partitionBy()))
+    months = F.count("*").over(Window.partitionBy("level", "i94port_id", "i94yr"))
+    complete = F.when((F.col("level") == "national") & (F.col("_months") == 12), F.col("i94yr"))
+    everything = Window.partitionBy()
+    with_prev = series.withColumn("prev_n", prev_n).withColumn("_months", months)
+    with_prev = with_prev.withColumn("_last", F.coalesce(F.max(complete).over(everything), F.max("i94yr").over(everything)))
     latest = with_prev.where(F.col("i94yr") == F.col("_last"))
     key = Window.partitionBy("level", "i94port_id")
     both_now = F.sum(F.when(F.col("prev_n").isNotNull(), F.col("n"))).over(key)
@@ -115,7 +122,7 @@ series AS (
 w AS (
   SELECT *, CASE WHEN lag(yr) OVER (PARTITION BY level, i94port_id, mon ORDER BY yr) = yr - 1
                  THEN lag(n) OVER (PARTITION BY level, i94port_id, mon ORDER BY yr) END AS prev_n,
-         max(yr) OVER () AS last_year
+         coalesce((SELECT max(yr) FROM (SELECT yr FROM kept GROUP BY yr HAVING count(DISTINCT mon) = 12)), max(yr) OVER ()) AS last_year
   FROM series),
 l AS (
   SELECT *, coalesce(sum(CASE WHEN prev_n IS NOT NULL THEN n END) OVER (PARTITION BY level, i94port_id)

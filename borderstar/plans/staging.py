@@ -55,10 +55,14 @@ def write_by_port(spark: SparkSession, staged: DataFrame, out_path: str) -> Data
     """Write the staged rows partitioned by i94port over ``out_path``; read back the port as text.
 
     Partition values are read back with the schema's types, so codes such as '007' stay text, and rows with a
-    null port come back as null.
+    null port come back as null. An empty port would too, as folders can't have an empty value; it is written as
+    '~', and a port that begins with '~' gets another one in front.
     """
-    write_partitioned(staged, out_path, ["i94port"])
-    return spark.read.schema(staged.schema).parquet(out_path)
+    port = F.col("i94port")
+    marked = F.when((port == "") | port.startswith("~"), F.concat(F.lit("~"), port)).otherwise(port)
+    write_partitioned(staged.withColumn("i94port", marked), out_path, ["i94port"])
+    plain = F.when(port.startswith("~"), port.substr(F.lit(2), F.length(port))).otherwise(port)
+    return spark.read.schema(staged.schema).parquet(out_path).withColumn("i94port", plain)
 
 
 # Reference for the view count in DuckDB SQL.

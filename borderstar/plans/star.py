@@ -27,8 +27,9 @@ STAR_TABLES = [
 
 
 def _first_per_key(dim: DataFrame, key: str, cols: list[str]) -> DataFrame:
-    """One row per key (the smallest by ``cols``), so joining it never multiplies rows."""
-    best = F.min(F.struct(*[F.col(c) for c in cols])).alias("_b")
+    """One row per key (the smallest by ``cols``, nulls last), so joining it never multiplies rows."""
+    order = [x for c in cols for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    best = F.min(F.struct(*order)).alias("_b")
     return dim.where(F.col(key).isNotNull()).groupBy(key).agg(best).select(key, *[F.col(f"_b.{c}").alias(c) for c in cols])
 
 
