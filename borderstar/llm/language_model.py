@@ -94,8 +94,13 @@ def _unpacked(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _write(folder: str, name: str, array: np.ndarray) -> None:
-    """Writes an array under its final name in one step, so that a repeated task does no harm."""
+    """Writes an array under its final name in one step, so that a repeated task does no harm.
+
+    Counts take the narrowest type that holds the largest of them.
+    """
     os.makedirs(folder, exist_ok=True)
+    if array.dtype == np.int64:
+        array = array.astype(np.min_scalar_type(array.max(initial=0)))
     draft = f"{folder}/.{name}-{os.getpid()}-{os.urandom(4).hex()}.npy"
     np.save(draft, array)
     os.replace(draft, f"{folder}/{name}.npy")
@@ -155,7 +160,7 @@ def train(docs: DataFrame, folder: str) -> Summary:
             values, codes = np.unique(counts, return_inverse=True)
             shard = int(own["shard"].iloc[0])
             _write(folder, f"pairs-{shard}", keys)
-            _write(folder, f"pair-counts-{shard}", codes.astype(np.uint16 if len(values) <= 1 << 16 else np.uint32))
+            _write(folder, f"pair-counts-{shard}", codes)
             _write(folder, f"pair-values-{shard}", values)
             words, _, occurrences, preceded = _sums(after, counts, np.ones(len(after), np.int64))
             _write(folder, f"words-{shard}", words)
