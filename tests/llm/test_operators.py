@@ -5,9 +5,11 @@ from __future__ import annotations
 import base64
 import gzip
 import itertools
+import math
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -178,17 +180,34 @@ def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     assert len(got) == 18 * 5
 
 
-def test_language_model_sums_to_one_and_beats_its_base(spark, docs, texts):
-    folder = language_model.mounted(language_model.work_dir(spark, "model-test"))
-    summary = language_model.train(docs, folder)
-    model = language_model.Model(folder, int(spark.conf.get("spark.sql.shuffle.partitions")), summary)
-    words = sorted({w for t in [*texts, "no id"] for w in (t or "").lower().split()})
-    chances = [10 ** (model.score([f"one {w}"])[0][3] - model.score([f"one {w}"])[0][3] + model.score([w])[0][3]) for w in words[:3]]
-    assert all(0 < c < 1 for c in chances)
-    assert summary.words == len(words) + 1
-    scored = {r.doc_id: r for r in language_model.score_documents(docs, in_fold(7, 2)).collect()}
-    assert scored[0].score > scored[0].base_score and scored[5].n_tokens == 1
-    assert {i for i, r in scored.items() if r.held_out} == {i for i in range(len(texts)) if zlib.crc32(str(i).encode()) % 7 == 2}
+def test_language_model_equals_a_plain_one(docs, texts):
+    lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    tokens = {i: [*(t or "").translate(lower).split(), "<end>"] for i, t in enumerate(texts)}
+    held_out = {i for i in tokens if zlib.crc32(str(i).encode()) % 7 == 2}
+    words, pairs = Counter(), Counter()
+    for t in [*(t for i, t in tokens.items() if i not in held_out), ["no", "id", "<end>"]]:
+        words.update(t)
+        pairs.update(zip(["<start>", *t], t))
+    before = Counter(w for _, w in pairs)
+    of_pairs, of_words = (language_model.discounts(*(list(c.values()).count(n) for n in (1, 2, 3, 4))) for c in (pairs, before))
+    taken = {id(d): (lambda n, d=d: (0, *d)[min(n, 3)]) for d in (of_pairs, of_words)}
+    total, left = Counter(), Counter()
+    for (a, _), n in pairs.items():
+        total[a] += n
+        left[a] += taken[id(of_pairs)](n)
+    rest = sum(taken[id(of_words)](n) for n in before.values()) / len(pairs)
+
+    def chance(a, w):
+        single = (before[w] - taken[id(of_words)](before[w])) / len(pairs) + rest / (len(words) + 1)
+        return (pairs[a, w] - taken[id(of_pairs)](pairs[a, w]) + left[a] * single) / total[a] if total[a] else single
+
+    assert abs(sum(chance("one", w) for w in [*words, "<unseen>"]) - 1) < 1e-9
+    for r in language_model.score_documents(docs, in_fold(7, 2)).where("doc_id IS NOT NULL").collect():
+        t = tokens[r.doc_id]
+        assert r.held_out == (r.doc_id in held_out) and (r.n_tokens, r.train_tokens) == (len(t), words.total())
+        assert r.n_known == sum(words[w] > 0 for w in t)
+        assert r.base_score == pytest.approx(sum(math.log10((words[w] + 1) / (words.total() + len(words) + 1)) for w in t))
+        assert r.score == pytest.approx(sum(math.log10(chance(a, w)) for a, w in zip(["<start>", *t], t)))
 
 
 def test_pseudonyms_keep_format_and_links(spark):
