@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from borderstar.operators import is_bounded, non_empty_report, null_profile, profile_columns
-from borderstar.plans import analytics, cleaning, dimensions, fact, labels, quality, seasonality, staging, star
-from borderstar.schemas import RAW_NAMES, FACT_NAMES
-from borderstar.sources import read_raw_arrivals, read_table, work_dir
+from borderstar.plans import analytics, catalog, cleaning, deliveries, dimensions, fact, labels, quality, seasonality, staging, star
+from borderstar.schemas import FACT_NAMES, RAW_ARRIVALS, RAW_NAMES
+from borderstar.sources import read_raw_arrivals, read_table, transport, work_dir
 from borderstar import streaming
 
 # Parameters of the example runs: the month appended to a loaded fact, and the month rebuilt in place.
@@ -136,6 +136,49 @@ def convert_raw_arrivals(spark: SparkSession, d: str) -> DataFrame:
     return staged
 
 
+def _exports(spark: SparkSession, d: str) -> DataFrame:
+    return read_table(spark, d, "sas_exports").select("file_id", "content")
+
+
+def convert_sas_arrivals(spark: SparkSession, d: str) -> DataFrame:
+    """Decodes the monthly SAS exports and stages their records like those of the raw arrivals."""
+    raw = transport.read_observations(_exports(spark, d), RAW_ARRIVALS)
+    _, staged = staging.convert_raw_arrivals(spark, raw, work_dir(spark, "staged-sas") + "/immigration_staging")
+    return staged
+
+
+def load_sas_deliveries(spark: SparkSession, d: str) -> DataFrame:
+    """Appends the monthly SAS exports to the fact of all arrivals, offering each twice; reports the rows of each."""
+    root, exports = work_dir(spark, "sas-deliveries"), _exports(spark, d)
+    deliveries.begin_fact(spark, root, _raw(spark, d))
+    for _ in range(2):  # the second offer finds every delivery loaded and adds nothing
+        deliveries.append_sas_deliveries(spark, root, exports)
+    return deliveries.delivery_report(spark, root, exports)
+
+
+def create_star_tables(spark: SparkSession, d: str) -> DataFrame:
+    """Creates, fills, resets and drops the star schema in a database of its own; reports each table's rows."""
+    location = work_dir(spark, "star_schema")
+    database = location.rsplit("/", 1)[1].replace("-", "_")
+    lists = {name: read_table(spark, d, name) for name in ["visa_types", "airlines", "demographics"]}
+    report = catalog.reset_report(spark, database, location, lists)
+    spark.sql(f"DROP DATABASE {database}")
+    return report
+
+
+def insert_fact_positional(spark: SparkSession, d: str) -> DataFrame:
+    """Inserts the arrivals of tourists and students by position into a catalog table that holds the business ones."""
+    location = work_dir(spark, "star_insert")
+    database = location.rsplit("/", 1)[1].replace("-", "_")
+    catalog.create_tables(spark, database, location)
+    table, raw = f"{database}.immigration", _raw(spark, d)
+    business = F.col("i94visa").eqNullSafe(1)
+    catalog.insert_rows(fact.build_fact(raw.where(business)), table)
+    others = fact.build_fact(raw.where(~business), start=fact.next_id(spark.table(table)))
+    catalog.insert_by_position(others.toDF("id", *[source for _, source in fact.FACT_SOURCES]), table)
+    return spark.table(table)
+
+
 def write_arrivals_by_port(spark: SparkSession, d: str) -> DataFrame:
     """Writes staged arrivals partitioned by port and counts the rows read back per port code."""
     staged = staging.stage_arrivals(_raw(spark, d))
@@ -255,6 +298,11 @@ def dedupe_arrival_records(spark: SparkSession, d: str) -> DataFrame:
     return cleaning.dedupe_records(_raw(spark, d))
 
 
+def record_version_history(spark: SparkSession, d: str) -> DataFrame:
+    """Every version of every record, with the dates between which it was the valid one."""
+    return cleaning.version_history(_raw(spark, d))
+
+
 def merge_arrival_updates(spark: SparkSession, d: str) -> DataFrame:
     """The latest version of every record, so departures filled in later win."""
     return cleaning.latest_records(_raw(spark, d))
@@ -460,6 +508,20 @@ def overstayed_admissions(spark: SparkSession, d: str) -> DataFrame:
     return analytics.overstayed_admissions(cleaning.latest_records(_raw(spark, d)))
 
 
+def overstay_rate_by_citizenship(spark: SparkSession, d: str) -> DataFrame:
+    """Per country of citizenship, how many travellers due to leave left late or have no recorded departure."""
+    raw = _raw(spark, d)
+    return analytics.overstay_rate_by_citizenship(
+        cleaning.latest_records(raw), labels.build_countries(_labels(spark, d)), analytics.latest_added_date(raw),
+        broadcast=_small_dims(spark, d),
+    )
+
+
+def travellers_present_by_state_day(spark: SparkSession, d: str) -> DataFrame:
+    """How many travellers were in the country on each day, by state of address."""
+    return analytics.travellers_present_by_state_day(cleaning.latest_records(_raw(spark, d)))
+
+
 def approx_distinct_admissions_by_port(spark: SparkSession, d: str) -> DataFrame:
     """Approximate distinct admission numbers per port, with exact row counts."""
     return analytics.approx_distinct_admissions_by_port(_raw(spark, d))

@@ -10,13 +10,16 @@ under their own names; the tests compare the two.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from borderstar.functions import double_to_int, parse_mmddyyyy, sas_date
+from borderstar.functions import double_to_int, parse_mmddyyyy, parse_yyyymmdd, sas_date
 from borderstar.operators import flag_extremes, least_squares, pearson_r, top_k_per_group
 from borderstar.operators.joins import maybe_broadcast
 from borderstar.plans.dimensions import airline_by_code, city_demographics, clean_airlines
+from borderstar.plans.labels import BUILD_COUNTRIES_SQL
 
 def _rows():
     return F.count(F.lit(1))
@@ -751,3 +754,87 @@ STAY_LENGTH_HISTOGRAM_SQL = _over_latest("""
 SELECT i94visa_id, stay_bucket, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY i94visa_id) AS share
 FROM b GROUP BY 1, 2
 """)
+
+
+# --- overstays and presence ---------------------------------------------------------------------------------
+
+
+def latest_added_date(arrivals: DataFrame) -> datetime.date | None:
+    """The latest day on which a record was added to the files; null if no record has a readable one."""
+    return arrivals.agg(F.max(parse_yyyymmdd("dtadfile"))).first()[0]
+
+
+def overstay_rate_by_citizenship(
+    latest: DataFrame, countries: DataFrame, as_of: datetime.date | None, broadcast: bool = False
+) -> DataFrame:
+    """Per country of citizenship, the travellers due to leave before ``as_of`` who left late or have no departure.
+
+    A traveller without a readable admitted-until date is never due.
+    """
+    until, left = F.col("admitted_until"), F.col("departure_date")
+    due = latest.select(
+        double_to_int("i94cit").alias("country_id"), parse_mmddyyyy("dtaddto").alias("admitted_until"),
+        sas_date("depdate").alias("departure_date"),
+    ).where(until < F.lit(as_of).cast("date"))
+    counts = due.groupBy("country_id").agg(
+        _rows().alias("n_due"), F.count_if(left > until).alias("n_left_late"), F.count_if(left.isNull()).alias("n_no_departure")
+    )
+    names = maybe_broadcast(_one_per_key(countries, "country_id", "country_name"), broadcast)
+    return counts.join(names, "country_id", "left").select(
+        "country_id", "country_name", "n_due", "n_left_late", "n_no_departure",
+        ((F.col("n_left_late") + F.col("n_no_departure")) / F.col("n_due")).alias("overstay_rate"),
+    )
+
+
+OVERSTAY_RATE_BY_CITIZENSHIP_SQL = _over_latest(f"""
+, countries AS ({BUILD_COUNTRIES_SQL}),
+due AS (
+  SELECT TRY_CAST(trunc(i94cit) AS INTEGER) AS country_id, d,
+         CASE WHEN regexp_full_match(dtaddto, '[0-9]{{8}}') THEN CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) END AS u
+  FROM dated)
+SELECT country_id, (SELECT min(country_name) FROM countries c WHERE c.country_id = due.country_id) AS country_name,
+       count(*) AS n_due, count(*) FILTER (WHERE d > u) AS n_left_late, count(*) FILTER (WHERE d IS NULL) AS n_no_departure,
+       count(*) FILTER (WHERE d > u OR d IS NULL) / count(*) AS overstay_rate
+FROM due
+WHERE u < (SELECT max(CAST(try_strptime(dtadfile, '%Y%m%d') AS DATE)) FROM arrivals WHERE regexp_full_match(dtadfile, '[0-9]{{8}}'))
+GROUP BY 1
+""")
+
+
+def travellers_present_by_state_day(latest: DataFrame) -> DataFrame:
+    """(i94addr_id, day, n_departed, n_open): travellers in the country on each day, by state of address.
+
+    A stay lasts from arrival to departure, both included; without a departure it stays open. Days end with the last
+    arrival. Stays are not spread over their days: arrivals and departures are counted per state and day, and running
+    sums of these few counts give who is present.
+    """
+    arrival, departure = F.col("arrival"), F.col("departure")
+    stays = latest.select(
+        F.col("i94addr").alias("i94addr_id"), sas_date("arrdate").alias("arrival"), sas_date("depdate").alias("departure")
+    ).where(arrival.isNotNull() & (departure.isNull() | (departure >= arrival)))
+    comes = F.struct(arrival.alias("day"), departure.isNotNull().cast("long").alias("departed"), departure.isNull().cast("long").alias("open"))
+    goes = F.struct(F.date_add(departure, 1).alias("day"), F.lit(-1).cast("long").alias("departed"), F.lit(0).cast("long").alias("open"))
+    changes = (
+        stays.select("i94addr_id", "arrival", F.inline(F.array(comes, goes)))
+        .where(F.col("day").isNotNull())
+        .groupBy("i94addr_id", "day")
+        .agg(F.sum("departed").alias("departed"), F.sum("open").alias("open"), F.max("arrival").alias("arrival"))
+    )
+    so_far = Window.partitionBy("i94addr_id").orderBy("day")
+    last_day = changes.agg(F.max("arrival")).scalar()
+    levels = changes.where(F.col("day") <= last_day).select(
+        "i94addr_id", "day", F.sum("departed").over(so_far).alias("n_departed"), F.sum("open").over(so_far).alias("n_open"),
+        F.coalesce(F.date_sub(F.lead("day").over(so_far), 1), last_day).alias("until"),
+    )
+    return levels.where(F.col("n_departed") + F.col("n_open") > 0).select(
+        "i94addr_id", F.explode(F.sequence("day", "until")).alias("day"), "n_departed", "n_open"
+    )
+
+
+TRAVELLERS_PRESENT_BY_STATE_DAY_SQL = _over_latest("""
+, stays AS (SELECT i94addr, a, d FROM dated WHERE a IS NOT NULL AND (d IS NULL OR d >= a)),
+days AS (SELECT CAST(unnest(generate_series(min(a), max(a), INTERVAL 1 DAY)) AS DATE) AS day FROM stays)
+SELECT i94addr AS i94addr_id, day, count(d) AS n_departed, count(*) - count(d) AS n_open
+FROM stays JOIN days ON day >= a AND (d IS NULL OR day <= d)
+GROUP BY 1, 2
+""")

@@ -1,8 +1,8 @@
 """The star schema as catalog tables: create, drop and insert by position.
 
-Tables are created as external Parquet tables at ``<location>/<table>``, parents before children, so that a
-load can write into them with ``insertInto`` and other users can query them by name. Keys are not enforced by
-Parquet tables; ``borderstar.plans.quality`` checks them instead.
+The catalog manages the tables, in a database whose files lie at the given location: dropping a table drops its rows, so
+none come back when it is created again. Parents are created before the tables that refer to them. Keys are not enforced
+by Parquet tables; ``borderstar.plans.quality`` checks them instead.
 """
 
 from __future__ import annotations
@@ -39,19 +39,23 @@ STAR_SCHEMA: dict[str, StructType] = {
 
 
 def create_tables(spark: SparkSession, database: str, location: str) -> list[str]:
-    """Create the database and the ten tables if absent; return the qualified table names in order."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    """Create the database and the ten tables if absent; return the qualified table names in order.
+
+    Tables that exist keep their rows.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     names = []
     for table, schema in STAR_SCHEMA.items():
         name = f"{database}.{table}"
         if not spark.catalog.tableExists(name):
-            spark.catalog.createTable(name, path=f"{location.rstrip('/')}/{table}", source="parquet", schema=schema)
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet")
         names.append(name)
     return names
 
 
 def drop_tables(spark: SparkSession, database: str) -> None:
-    """Drop the ten tables if present, children first. Their files stay where they are."""
+    """Drop the ten tables and their rows, if present, children first."""
     for table in reversed(list(STAR_SCHEMA)):
         spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
 
@@ -67,3 +71,30 @@ def insert_rows(df: DataFrame, table: str, overwrite: bool = False) -> None:
     if missing:
         raise ValueError(f"{table}: input lacks columns {missing}")
     df.select(*target).write.insertInto(table, overwrite=overwrite)
+
+
+def insert_by_position(df: DataFrame, table: str) -> None:
+    """Append ``df`` to catalog table ``table``: each value goes to the column at its place, whatever its name."""
+    df.write.insertInto(table, overwrite=False)
+
+
+def reset_report(spark: SparkSession, database: str, location: str, lists: dict[str, DataFrame]) -> DataFrame:
+    """Create the schema, load ``lists`` into their tables, reset it, and drop it; report the rows of each table.
+
+    One row per table: (table_name, definition, n_kept, n_after_reset). ``n_kept`` is counted after the tables were
+    created a second time, which must not change them, ``n_after_reset`` after they were dropped and created again.
+    """
+    create_tables(spark, database, location)
+    for table, rows in lists.items():
+        insert_rows(rows, f"{database}.{table}")
+    create_tables(spark, database, location)
+    kept = {t: spark.table(f"{database}.{t}").count() for t in STAR_SCHEMA}
+    drop_tables(spark, database)
+    create_tables(spark, database, location)
+    report = []
+    for t in STAR_SCHEMA:
+        table = spark.table(f"{database}.{t}")
+        definition = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in table.schema.fields)
+        report.append((t, definition, kept[t], table.count()))
+    drop_tables(spark, database)
+    return spark.createDataFrame(report, "table_name string, definition string, n_kept bigint, n_after_reset bigint")

@@ -7,7 +7,7 @@ the arrivals are never shuffled for it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from borderstar.functions import double_to_int, parse_mmddyyyy, parse_yyyymmdd, sas_date_rounded, text_to_int
@@ -57,6 +57,26 @@ def latest_records(raw: DataFrame) -> DataFrame:
     return latest_versions(raw, "cicid", version_order())
 
 
+def version_history(raw: DataFrame) -> DataFrame:
+    """Every distinct version of every record, with ``version_no``, ``valid_from``, ``valid_to`` and ``is_current``.
+
+    Versions follow the order of ``latest_records``; those it leaves tied follow their other columns, nulls first, so the
+    result doesn't depend on the order of the input. Repeated rows are merged before the versions of a record meet.
+    """
+    added, is_update = version_order()
+    ties = [c for c in RAW_NAMES if c not in ("cicid", "dtadfile", "entdepu")] + ["dtadfile", "entdepu"]
+    in_order = Window.partitionBy("cicid").orderBy(
+        F.col("valid_from").asc_nulls_first(), is_update.asc(), *[F.col(c).asc_nulls_first() for c in ties]
+    )
+    return distinct_rows(raw).withColumn("valid_from", added).select(
+        *RAW_NAMES,
+        F.row_number().over(in_order).alias("version_no"),
+        "valid_from",
+        F.lead("valid_from").over(in_order).alias("valid_to"),
+        F.lead(F.lit(False), 1, True).over(in_order).alias("is_current"),
+    )
+
+
 def dedupe_records(raw: DataFrame) -> DataFrame:
     """One row per distinct row; versions that differ in any column all stay."""
     return distinct_rows(raw)
@@ -183,3 +203,19 @@ WHERE rk = 1
 
 # Reference for the latest version per record in DuckDB SQL.
 LATEST_RECORDS_SQL = _latest_records_sql()
+
+
+def _version_history_sql() -> str:
+    ties = ", ".join(f"{c} ASC NULLS FIRST" for c in RAW_NAMES if c not in ("cicid", "dtadfile", "entdepu"))
+    return f"""
+SELECT {", ".join(RAW_NAMES)}, CAST(row_number() OVER w AS INTEGER) AS version_no, valid_from,
+       lead(valid_from) OVER w AS valid_to, row_number() OVER w = count(*) OVER (PARTITION BY cicid) AS is_current
+FROM (SELECT DISTINCT *, CASE WHEN regexp_full_match(dtadfile, '[0-9]{{8}}')
+                              THEN CAST(try_strptime(dtadfile, '%Y%m%d') AS DATE) END AS valid_from FROM arrivals)
+WINDOW w AS (PARTITION BY cicid ORDER BY valid_from ASC NULLS FIRST, coalesce(entdepu = 'U', false), {ties},
+             dtadfile ASC NULLS FIRST, entdepu ASC NULLS FIRST)
+"""
+
+
+# Reference for the version history in DuckDB SQL.
+VERSION_HISTORY_SQL = _version_history_sql()

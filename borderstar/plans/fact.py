@@ -6,6 +6,8 @@ from per-partition counts so no step sorts the whole table in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -26,8 +28,8 @@ _INT_COLUMNS = {"i94yr", "i94mon", "i94cit_id", "i94res_id", "i94mode_id", "i94b
 _DATE_COLUMNS = {"arrdate", "depdate"}
 
 
-def fact_columns(arrivals: DataFrame) -> DataFrame:
-    """The 19 typed fact columns (no id) from raw or staged arrivals; one row per input row."""
+def fact_columns(arrivals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The 19 typed fact columns (no id) from raw or staged arrivals, after those named in ``keep``; one row per input row."""
     out = []
     for name, src in FACT_SOURCES:
         if name in _INT_COLUMNS:
@@ -36,7 +38,7 @@ def fact_columns(arrivals: DataFrame) -> DataFrame:
             out.append(sas_date(src).alias(name))
         else:
             out.append(F.col(src).alias(name))
-    return arrivals.select(*out)
+    return arrivals.select(*keep, *out)
 
 
 def build_fact(arrivals: DataFrame, start=0) -> DataFrame:

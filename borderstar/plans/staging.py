@@ -6,6 +6,8 @@ date become integers, as the staging table declares them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,15 +20,18 @@ from borderstar.sources import check_columns, write_parquet, write_partitioned
 RAW_VIEW = "immigration_data_table"
 
 
-def stage_arrivals(raw: DataFrame) -> DataFrame:
-    """The 28 staged columns in fixed order: arrdate, depdate and dtaddto as int, the rest unchanged."""
-    raw = check_columns(raw, RAW_ARRIVALS, "raw arrivals")
+def stage_arrivals(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The 28 staged columns in fixed order: arrdate, depdate and dtaddto as int, the rest unchanged.
+
+    Columns named in ``keep`` come first, as they are.
+    """
+    check_columns(raw, RAW_ARRIVALS, "raw arrivals")
     converted = {
         "arrdate": double_to_int("arrdate"),
         "depdate": double_to_int("depdate"),
         "dtaddto": text_to_int("dtaddto"),
     }
-    return raw.select(*[converted[c].alias(c) if c in converted else F.col(c) for c in RAW_NAMES])
+    return raw.select(*keep, *[converted[c].alias(c) if c in converted else F.col(c) for c in RAW_NAMES])
 
 
 def count_with_view(spark: SparkSession, raw: DataFrame, view: str = RAW_VIEW) -> DataFrame:

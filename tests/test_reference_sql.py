@@ -77,6 +77,10 @@ CASES = [
     (jobs.stream_daily_port_counts, ingest.DAILY_PORT_COUNTS_SQL, None),
     (jobs.stream_upsert_arrivals, cleaning.LATEST_RECORDS_SQL, None),
     (jobs.airline_share_by_port, analytics.AIRLINE_SHARE_BY_PORT_SQL, None),
+    (jobs.record_version_history, cleaning.VERSION_HISTORY_SQL, None),
+    (jobs.overstay_rate_by_citizenship, analytics.OVERSTAY_RATE_BY_CITIZENSHIP_SQL, None),
+    (jobs.travellers_present_by_state_day, analytics.TRAVELLERS_PRESENT_BY_STATE_DAY_SQL, None),
+    (jobs.insert_fact_positional, fact.FACT_COLUMNS_SQL, [c for c in fact.FACT_NAMES if c != "id"]),
     (jobs.citizenship_residence_mismatch, analytics.CITIZENSHIP_RESIDENCE_MISMATCH_SQL, None),
 ]
 
