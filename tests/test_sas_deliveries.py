@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from borderstar import jobs
 from borderstar.plans import catalog, deliveries, fact
-from borderstar.schemas import RAW_ARRIVALS, RAW_NAMES, STAGED_ARRIVALS
+from borderstar.schemas import RAW_ARRIVALS, STAGED_ARRIVALS
 from borderstar.sources import read_raw_arrivals, read_table, transport, work_dir
 from tests.xport import write_xport
 
