@@ -16,12 +16,18 @@ ROUNDS = 8
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "ip": r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])",
-    "date": r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[/.][0-9]{2}[/.][0-9]{4})(?![0-9/-])",
+    "date": r"(?:[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}|[0-9]{1,2}[/.][0-9]{1,2}[/.][0-9]{4})(?![0-9/-])",
     "ssn": r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "card": r"[0-9](?:[ -]?[0-9]){12,18}(?![0-9-])",
     "phone": r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9-])",
 }
-ANY = r"(?<![A-Za-z0-9._%+-])(?:" + "|".join(PATTERNS.values()) + ")(?![A-Za-z0-9_])"
+#: After a date, a time of day may follow the letter T.
+ANY = r"(?<![A-Za-z0-9._%+-])(?:" + "|".join(PATTERNS.values()) + r")(?!(?!(?<=-[0-9]{1,2})T[0-9]{2})[A-Za-z0-9_])"
+
+#: A card number may stand in a longer run of digit groups, beside an expiry date, a check code or another number. There
+#: it begins like those of payment cards and has up to five groups, all but the last of four digits or more.
+_CARD_START, _CARD_END = r"(?<![A-Za-z0-9_%+])(?<![^A-Za-z][.])", r"(?![A-Za-z0-9_]|[A-Za-z0-9._%+-]*@)"
+_CARD_GROUPS = ["[0-9]{13,19}", *(f"[0-9]{{4,}}(?:[ -][0-9]{{4,}}){{{n}}}[ -][0-9]+" for n in range(4))]
 
 #: Days from 1900-01-01 to 2099-12-31 are 229 x 319, so a day is a pair of numbers that a Feistel network can permute.
 FIRST_DAY, FACTORS = "DATE'1900-01-01'", (229, 319)
@@ -62,10 +68,8 @@ def _date_pseudonym(date: str, key: str) -> str:
 
 
 def _date_of(value: str) -> str:
-    """SQL for the valid date that ``value`` writes, between 1900 and 2099; day before month unless only the other fits."""
-    iso, european, american = (f"cast(try_to_timestamp({value}, '{f}') AS date)" for f in ("yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy"))
-    slashed = value if value == "m" else f"({value})"
-    european, american = (x.replace(f"({value},", f"(replace({slashed}, '.', '/'),") for x in (european, american))
+    """SQL for the valid date that ``value`` writes; day before month unless only the other fits."""
+    iso, european, american = (f"cast(try_to_timestamp(replace({value}, '.', '/'), '{f}') AS date)" for f in ("yyyy-M-d", "d/M/yyyy", "M/d/yyyy"))
     return f"CASE WHEN {value} LIKE '%-%' THEN {iso} ELSE coalesce({european}, {american}) END"
 
 
@@ -77,7 +81,9 @@ def _pseudonym(key: str) -> str:
     digits = "regexp_extract_all(m, '[0-9]', 0)"
     date = _date_of("m")
     new_date = _date_pseudonym(date, key)
-    written = f"date_format({new_date}, CASE WHEN m LIKE '%-%' THEN 'yyyy-MM-dd' WHEN try_to_timestamp(replace(m, '.', '/'), 'dd/MM/yyyy') IS NULL THEN 'MM/dd/yyyy' ELSE 'dd/MM/yyyy' END)"
+    order = "CASE WHEN m LIKE '%-%' THEN 'yyyy-MM-dd' WHEN try_to_timestamp(replace(m, '.', '/'), 'd/M/yyyy') IS NULL THEN 'MM/dd/yyyy' ELSE 'dd/MM/yyyy' END"
+    unpadded = "m RLIKE '(^|[/.-])[0-9]([/.-]|$)'"
+    written = f"date_format({new_date}, if({unpadded}, replace(replace({order}, 'MM', 'M'), 'dd', 'd'), {order}))"
     card = _characters("substr(m, 1, length(m) - 1)", key)
     check = _luhn_sum("regexp_extract_all(concat(p, '0'), '[0-9]', 0)")
     with_check = f"element_at(transform(array({card}), p -> concat(p, (10 - {check} % 10) % 10)), 1)"
@@ -91,6 +97,19 @@ def _pseudonym(key: str) -> str:
     END"""
 
 
+def _with_cards(docs: DataFrame, text: str) -> DataFrame:
+    """``docs`` with a pattern for exactly the valid card numbers in column ``text``, the longest first."""
+    runs = [F.regexp_extract_all(F.col(text), F.lit(f"{_CARD_START}(?=[3-6]|2[2-7])(?=({g}){_CARD_END})"), F.lit(1)) for g in _CARD_GROUPS]
+    digits = "regexp_extract_all(c, '[0-9]', 0)"
+    valid = f"filter(`cards of text`, c -> size({digits}) BETWEEN 13 AND 19 AND {_luhn_sum(digits)} % 10 = 0)"
+    longest_first = f"array_join(array_sort({valid}, (a, b) -> length(b) - length(a)), '|')"
+    return (
+        docs.withColumn("cards of text", F.array_distinct(F.concat(*runs)))
+        .withColumn("cards of text", F.expr(longest_first))
+        .withColumn("cards of text", F.when(F.col("cards of text") == "", "(?!)").otherwise(F.concat(F.lit(f"{_CARD_START}(?:"), "cards of text", F.lit(f"){_CARD_END}"))))
+    )
+
+
 def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with every valid value in column ``text`` replaced, and the number of them in ``n_replaced``.
 
@@ -98,17 +117,21 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     payment card numbers with a right check digit (their pseudonyms have one too), and phone numbers. All else stays
     as it is; a null text stays null, with none replaced. An existing column ``n_replaced`` is overwritten.
     """
-    found = F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0))
+    cards = F.regexp_extract_all(F.col(text), F.col("cards of text"), F.lit(0))
+    beside_cards = F.split(F.col(text), F.col("cards of text"), -1)
+    others = F.transform(beside_cards, lambda t: F.regexp_extract_all(t, F.lit(ANY), F.lit(0)))
+    found = F.flatten(F.zip_with(others, cards, lambda o, c: F.when(c.isNull(), o).otherwise(F.concat(o, F.array(c)))))
     secret = "'" + key.replace("\\", "\\\\").replace("'", "\\'") + "'"
     new: Column = F.expr(f"transform(`matches of text`, m -> {_pseudonym(secret)})")
-    between = F.split(F.col(text), ANY, -1)
+    between = F.flatten(F.transform(beside_cards, lambda t: F.split(t, ANY, -1)))
     kept = F.zip_with("new of text", "matches of text", lambda n, m: F.coalesce(n, m))
     rebuilt = F.array_join(F.zip_with(between, kept, lambda p, m: F.concat(p, F.coalesce(m, F.lit("")))), "")
     has_any = F.size("matches of text") > 0
     return (
-        docs.withColumn("matches of text", found)
+        _with_cards(docs, text)
+        .withColumn("matches of text", found)
         .withColumn("new of text", new)
         .withColumn(text, F.when(has_any, rebuilt).otherwise(F.col(text)))
         .withColumn("n_replaced", F.coalesce(F.size(F.filter("new of text", lambda n: n.isNotNull())), F.lit(0)))
-        .drop("matches of text", "new of text")
+        .drop("cards of text", "matches of text", "new of text")
     )

@@ -223,6 +223,26 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert [got[i].text for i in (3, 4, 5)] == [None, "nothing 12 here", ""] and got[3].n_replaced == 0
 
 
+def test_pseudonyms_of_values_beside_others(spark):
+    # invented personal data; the card numbers are the usual test numbers
+    card, amex = "4111 1111 1111 1111", "3782-822463-10005"
+    hidden = {
+        f"{card} 12/25": card, f"{card} 123": card, f"7 {card}": card, f"1234 {card} 5": card, f"{amex} 1234": amex, "4111111111111111 123": "4111111111111111",
+        f"{card} 5500 0000 0000 0004": card, f"{card} 1980-02-29": "1980-02-29", f"{card} 724 555 3457": "724 555 3457",
+        "at 1980-02-29T10:00": "1980-02-29", "born 3/5/1980": "3/5/1980", "born 1980-2-9.": "1980-2-9", "on 12/31/1999": "12/31/1999", "am 3.5.1980": "3.5.1980",
+    }
+    kept = ["1990 1991 1992 1993 1994 1995", "4111 1111 1111 1112 123", "1980-02-29Test", "3/5/1980/2", "13/13/1980", "0.4111111111111111"]
+    got = [r.text for r in pseudonymized(spark, [*hidden, *kept])]
+    assert [t for t, value in zip(got, hidden.values()) if value in t] == []
+    assert got[0].endswith(" 12/25") and got[1].endswith(" 123") and got[2].startswith("7 ") and got[9].endswith("T10:00")
+    assert got[len(hidden) :] == kept
+
+
+def pseudonymized(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    return pseudonyms.pseudonymize(rows, "key").orderBy("doc_id").collect()
+
+
 def test_date_pseudonyms_are_a_permutation(spark):
     days = spark.range(0, 73049, 37).select(F.expr("date_format(date_add(DATE'1900-01-01', cast(id AS int)), 'yyyy-MM-dd')").alias("text"))
     new = pseudonyms.pseudonymize(days, "key")
