@@ -43,6 +43,13 @@ _ESCAPE = re.compile(
     r"|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};"
 )
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Full lines of base64 and the shorter one after them. Lines may be quoted or indented, and their ends may be escaped.
+_LINE_END = r"[ \t]*+(?:\r?\n|\r|(?:\\r)?\\n)[ \t>#*]*+(?!--)"
+_WRAPPED = re.compile(
+    r"(?:(?<=\\n)|(?<![A-Za-z0-9+/_-])(?!(?<=\\)[nr]))[A-Za-z0-9+/_-]{16,}+"
+    rf"(?=\s|\\)(?:{_LINE_END}[A-Za-z0-9+/_-]{{16,}}+)*+(?:{_LINE_END}[A-Za-z0-9+/_-]++(?![ \t]*\w))?={{0,2}}"
+)
+_LINE = re.compile(rf"(?:{_LINE_END})?([A-Za-z0-9+/_-]+=*)")
 _UNPRINTABLE = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
 PIECE = 1 << 20
 OVERLAP = 4096
@@ -166,30 +173,54 @@ def _decode64(run: str) -> bytes | None:
         return None
 
 
+def _base64_runs(text: str) -> Iterator[tuple[np.ndarray, str]]:
+    """Runs of base64 in ``text`` with the place of each character; wrapped lines are joined.
+
+    Lines also count by themselves where they may be values of their own: if they differ in length, or don't hold
+    whole bytes, or if one starts compressed data.
+    """
+    joined = set()
+    for m in _WRAPPED.finditer(text):
+        lines = [line.span(1) for line in _LINE.finditer(text, m.start(), m.end())]
+        if len(lines) < 2:
+            continue
+        widths = [end - start for start, end in lines]
+        # a heading or the end of a sentence may stand before the first full line
+        for first in (0, 1) if widths[0] != widths[1] and len(lines) > 2 else (0,):
+            own = lines[first:]
+            yield np.concatenate([np.arange(*line) for line in own]), "".join(text[a:b] for a, b in own)
+        if len(set(widths[:-1])) == 1 and widths[0] % 4 == 0 and widths[-1] <= widths[0]:
+            joined.add(lines[0][0])
+            joined.update(a for a, b in lines[1:] if _opener(_decode64(text[a : min(b, a + 16)]) or b"") is None)
+    for m in _BASE64.finditer(text):
+        if m.start() in joined:
+            continue
+        yield np.arange(m.start(), m.end()), m.group()
+        for part in re.finditer(r"[A-Za-z0-9+=]{16,}", m.group()):
+            if part.group() != m.group():
+                yield m.start() + np.arange(*part.span()), part.group()
+
+
 def _base64_layers(layer: Layer) -> Iterator[Layer]:
-    for m in _BASE64.finditer(layer.text):
-        tries = [(m.start(), m.group())]
-        tries += [(m.start() + p.start(), p.group()) for p in re.finditer(r"[A-Za-z0-9+=]{16,}", m.group()) if p.group() != m.group()]
-        for start, run in tries:
-            data = _decode64(run)
-            if not data:
-                continue
-            if _opener(data) is not None:
-                for text in _inflated_texts(data):
-                    whole = np.full(len(text), start)
-                    yield layer.part(text, whole, whole + len(run))
-                continue
-            try:
-                text = data.decode()
-            except UnicodeDecodeError:
-                continue
-            if _UNPRINTABLE.search(text):
-                continue
-            width = np.array([len(c.encode()) for c in text]) if len(text) < len(data) else np.ones(len(text), int)
-            last = np.cumsum(width) - 1
-            first = last - width + 1
-            ends = np.minimum(last // 3 * 4 + last % 3 + 2, len(run))
-            yield layer.part(text, start + first // 3 * 4 + first % 3, start + ends)
+    for places, run in _base64_runs(layer.text):
+        data = _decode64(run)
+        if not data:
+            continue
+        if _opener(data) is not None:
+            for text in _inflated_texts(data):
+                yield layer.part(text, np.full(len(text), places[0]), np.full(len(text), places[-1] + 1))
+            continue
+        try:
+            text = data.decode()
+        except UnicodeDecodeError:
+            continue
+        if _UNPRINTABLE.search(text):
+            continue
+        width = np.array([len(c.encode()) for c in text]) if len(text) < len(data) else np.ones(len(text), int)
+        last = np.cumsum(width) - 1
+        first = last - width + 1
+        ends = np.minimum(last // 3 * 4 + last % 3 + 2, len(run))
+        yield layer.part(text, places[first // 3 * 4 + first % 3], places[ends - 1] + 1)
 
 
 def scan(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]], int]:

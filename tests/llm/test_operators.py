@@ -107,6 +107,25 @@ def test_secrets_are_found_through_layers(spark):
         assert "abcdef123456XYZ" not in secret_scan.masked(before + text, spans)
 
 
+@pytest.mark.parametrize("width", [64, 70, 76])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\n> ", r"\n"])
+def test_secrets_are_found_across_wrapped_lines(width, line_end):
+    # an invented secret among invented words
+    noise = prose(random.Random(7), 60)
+    for words in (noise[:40], noise[:52], noise):
+        plain = f"{words} password=abcdef123456XYZ {noise}".encode()
+        for data in (plain, gzip.compress(plain)):
+            run = base64.b64encode(data).decode()
+            wrapped = line_end.join(run[i : i + width] for i in range(0, len(run), width))
+            for before, after in (("see ", ""), (f"-----BEGIN CERTIFICATE-----{line_end}", f"{line_end}-----END CERTIFICATE-----"), ("", "\nand more words")):
+                text = before + wrapped + after
+                spans = [s for s in secret_scan.scan(text)[1] if s[1] == 0]
+                assert spans and all(len(before) <= a < b <= len(before + wrapped) for a, _, b in spans)
+                if data is plain:
+                    found = "".join(text[min(s[0] for s in spans) : max(s[2] for s in spans)].split(line_end))
+                    assert found in run and len(found) >= 32
+
+
 def test_scan_keeps_every_row(docs, texts):
     assert secret_scan.scan_secrets(docs).count() == len(texts) + 1
     masked = {r.doc_id: r.text for r in secret_scan.mask_secrets(docs).collect()}
