@@ -5,7 +5,8 @@ percent and Unicode escapes give one layer, and every base64 run that holds text
 layers join the worklist until none is new; a layer seen before is not opened again, so self-reproducing archives
 end too. Each layer knows which characters of the original text its own characters came from.
 
-Compressed passages are opened in pieces, so a small passage that inflates to a huge one needs no more memory.
+Compressed passages are opened in pieces, so a small passage that inflates to a huge one needs no more memory. A long
+base64 run inside them is decoded as a stream while it is read.
 """
 
 from __future__ import annotations
@@ -50,17 +51,26 @@ _WRAPPED = re.compile(
     rf"(?=\s|\\)(?:{_LINE_END}[A-Za-z0-9+/_-]{{16,}}+)*+(?:{_LINE_END}[A-Za-z0-9+/_-]++(?![ \t]*\w))?={{0,2}}"
 )
 _LINE = re.compile(rf"(?:{_LINE_END})?([A-Za-z0-9+/_-]+=*)")
-_UNPRINTABLE = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
+_RUN_PART = re.compile(r"[A-Za-z0-9+/_\r\n-]*")
+#: ASCII text in UTF-16 or UTF-32, which has zero bytes between the characters.
+_WIDE = re.compile(r"(?:[\x01-\x7f]\x00{1,3}){4,}")
+#: The shortest passage of bytes that aren't plain text in which a secret, or a further layer with one, has room.
+_LEGIBLE = re.compile(r"[\t\n\r\x20-\x7e]{16}")
+_UNPRINTABLE = re.compile(r"[\x00-\x08\x0e-\x1f\x7f\ufffd]")
 PIECE = 1 << 20
 OVERLAP = 4096
 
 
 class Layer(NamedTuple):
-    """A text and, for each of its characters, where in the original it starts and ends (null: it is the original)."""
+    """A text and, for each of its characters, where in the original it starts and ends (null: it is the original).
+
+    A ``closed`` layer is searched, but not unwrapped: what it holds is unwrapped elsewhere.
+    """
 
     text: str
     starts: np.ndarray | None
     ends: np.ndarray | None
+    closed: bool = False
 
     def span(self, start: int, end: int) -> tuple[int, int]:
         return (start, end) if self.starts is None else (int(self.starts[start]), int(self.ends[end - 1]))
@@ -115,21 +125,6 @@ def _escaped_layer(layer: Layer) -> Iterator[Layer]:
         yield layer.part("".join([*texts, layer.text[at:]]), np.concatenate([*starts, kept]), np.concatenate([*ends, kept + 1]))
 
 
-def _inflate(chunks: Iterator[bytes], opener) -> Iterator[bytes]:
-    """Decompressed bytes in pieces; ends where the data turn out to be damaged."""
-    try:
-        for chunk in chunks:
-            piece = opener.decompress(chunk, PIECE)
-            while piece:
-                yield piece
-                rest = getattr(opener, "unconsumed_tail", b"")
-                piece = b"" if opener.eof else opener.decompress(rest, PIECE)
-            if opener.eof:
-                return
-    except (zlib.error, OSError, EOFError, lzma.LZMAError, ValueError):
-        return
-
-
 def _opener(head: bytes):
     if head[:2] == b"\x1f\x8b" or (len(head) > 1 and head[0] == 0x78 and (head[0] * 256 + head[1]) % 31 == 0):
         return zlib.decompressobj(47)
@@ -140,27 +135,89 @@ def _opener(head: bytes):
     return None
 
 
-def _inflated_texts(data: bytes) -> Iterator[str]:
-    """Text pieces of a compressed blob, however many times it is compressed; none if it doesn't hold text."""
-    chunks, seen = iter([data]), set()
-    while True:
-        head = next(chunks, b"")
-        key = hashlib.blake2b(head).digest()
-        if not head or key in seen:
-            return
-        seen.add(key)
-        opener = _opener(head)
-        chunks = itertools.chain([head], chunks)
-        if opener is None:
+def _legible(text: str) -> bool:
+    return not _UNPRINTABLE.search(text) or _LEGIBLE.search(text) is not None
+
+
+def _unfinished_run(text: str) -> int | None:
+    """Where a base64 run starts that reaches the end of ``text`` and is too long for the overlap, if there is one."""
+    start = len(text.rstrip("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-\r\n"))
+    lines = text[start:].splitlines(keepends=True)
+    for line, following in itertools.pairwise(lines):
+        if len(line) > 16 and (len(line) == len(following) or following is lines[-1]):
             break
-        chunks = _inflate(chunks, opener)
-    decode, tail = codecs.getincrementaldecoder("utf-8")(), ""
-    try:
-        for chunk in chunks:
-            tail = tail[-OVERLAP:] + decode.decode(chunk)
-            yield tail
-    except UnicodeDecodeError:
-        return
+        start += len(line)
+    return start if len(text) - start > OVERLAP else None
+
+
+class Reader:
+    """Reads a stream of bytes, however many times it is compressed, as pieces of text that overlap.
+
+    Each piece comes with whether it is closed: a long base64 run is read by a further reader while it goes on. Bytes
+    that aren't UTF-8 become replacement characters. ``above`` has the beginnings of the streams that this one came from.
+    """
+
+    def __init__(self, above: frozenset[bytes] = frozenset()):
+        self.above, self.head, self.started, self.ended = above, b"", False, False
+        self.opener = self.inner = self.run = None
+        self.decode, self.tail, self.held = codecs.getincrementaldecoder("utf-8")("replace").decode, "", ""
+
+    def feed(self, data: bytes, last: bool = False) -> Iterator[tuple[str, bool]]:
+        if not self.started:
+            data = self.head = self.head + data
+            if len(data) < 6 and not last:
+                return
+            self.started, self.opener = True, _opener(data)
+            self.ended = data[:OVERLAP] in self.above
+            if self.opener is not None:
+                self.inner = Reader(self.above | {data[:OVERLAP]})
+            self.head = b""
+        if self.ended:
+            return
+        yield from self._text(self.decode(data, last), last) if self.opener is None else self._inflated(data, last)
+
+    def _inflated(self, data: bytes, last: bool) -> Iterator[tuple[str, bool]]:
+        """What the inner reader makes of the data; ends where they turn out to be damaged."""
+        try:
+            while piece := self.opener.decompress(data, PIECE):
+                yield from self.inner.feed(piece)
+                data = getattr(self.opener, "unconsumed_tail", b"")
+                if self.opener.eof:
+                    break
+        except (zlib.error, OSError, EOFError, lzma.LZMAError, ValueError):
+            self.ended = True
+        if self.ended or self.opener.eof or last:
+            yield from self.inner.feed(b"", True)
+        if not self.ended and self.opener.eof:
+            rest = self.opener.unused_data
+            self.__init__(self.above)
+            yield from self.feed(rest, last)
+
+    def _text(self, text: str, last: bool) -> Iterator[tuple[str, bool]]:
+        if self.run is not None:
+            end = _RUN_PART.match(text).end()
+            over = last or end < len(text)
+            yield self.tail + text[:end], True
+            yield from self._decoded(text[:end], over)
+            self.tail = (self.tail + text[:end])[-OVERLAP:]
+            if not over:
+                return
+            self.run, text = None, text[end:]
+        text = _WIDE.sub(lambda m: m.group().replace("\0", ""), self.tail + text)
+        start = None if last else _unfinished_run(text)
+        self.tail = text[-OVERLAP:]
+        yield text[:start], False
+        if start is not None:
+            yield text, True
+            self.run, self.held = Reader(self.above), ""
+            yield from self._decoded(text[start:], False)
+
+    def _decoded(self, part: str, last: bool) -> Iterator[tuple[str, bool]]:
+        """What the run's reader makes of its next characters, taken four at a time."""
+        part = self.held + part.replace("\r", "").replace("\n", "")
+        whole = len(part) if last else len(part) // 4 * 4
+        self.held = part[whole:]
+        yield from self.run.feed(_decode64(part[:whole]) or b"", last)
 
 
 def _decode64(run: str) -> bytes | None:
@@ -201,20 +258,37 @@ def _base64_runs(text: str) -> Iterator[tuple[np.ndarray, str]]:
                 yield m.start() + np.arange(*part.span()), part.group()
 
 
+def _legible_bytes(layer: Layer, data: bytes, places: np.ndarray) -> Iterator[Layer]:
+    """A layer with the ASCII characters of decoded data that aren't plain text, all other bytes being replaced."""
+    text = data.decode("ascii", "replace")
+    at = np.arange(len(data))
+    if wide := list(_WIDE.finditer(text)):
+        kept = np.ones(len(data), bool)
+        for m in wide:
+            kept[m.start() : m.end()] = np.frombuffer(data, np.uint8)[m.start() : m.end()] != 0
+        text, at = _WIDE.sub(lambda m: m.group().replace("\0", ""), text), at[kept]
+    if _LEGIBLE.search(text):
+        ends = np.minimum(at // 3 * 4 + at % 3 + 2, len(places))
+        yield layer.part(text, places[at // 3 * 4 + at % 3], places[ends - 1] + 1)
+
+
 def _base64_layers(layer: Layer) -> Iterator[Layer]:
     for places, run in _base64_runs(layer.text):
         data = _decode64(run)
         if not data:
             continue
         if _opener(data) is not None:
-            for text in _inflated_texts(data):
-                yield layer.part(text, np.full(len(text), places[0]), np.full(len(text), places[-1] + 1))
+            for text, closed in Reader().feed(data, True):
+                if text and _legible(text):
+                    inner = layer.part(text, np.full(len(text), places[0]), np.full(len(text), places[-1] + 1))
+                    yield inner._replace(closed=closed)
             continue
         try:
             text = data.decode()
         except UnicodeDecodeError:
-            continue
-        if _UNPRINTABLE.search(text):
+            text = ""
+        if not text or _UNPRINTABLE.search(text):
+            yield from _legible_bytes(layer, data, places)
             continue
         width = np.array([len(c.encode()) for c in text]) if len(text) < len(data) else np.ones(len(text), int)
         last = np.cumsum(width) - 1
@@ -234,7 +308,7 @@ def scan(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, in
             work.pop()
             continue
         where = layer.span(0, len(layer.text)) if layer.text else (0, 0)
-        key = hashlib.blake2b(f"{where} {layer.text}".encode("utf-8", "surrogatepass")).digest()
+        key = hashlib.blake2b(f"{where} {layer.closed} {layer.text}".encode("utf-8", "surrogatepass")).digest()
         if key in seen:
             continue
         seen.add(key)
@@ -242,7 +316,8 @@ def scan(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, in
         for start, kind, end in find_secrets(layer.text):
             start, end = layer.span(start, end)
             found.add((start, kind, end))
-        work += [_escaped_layer(layer), _base64_layers(layer)]
+        if not layer.closed:
+            work += [_escaped_layer(layer), _base64_layers(layer)]
     return openly, sorted(found), opened
 
 

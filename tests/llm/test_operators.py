@@ -126,6 +126,22 @@ def test_secrets_are_found_across_wrapped_lines(width, line_end):
                     assert found in run and len(found) >= 32
 
 
+def test_secrets_are_found_in_long_and_undecodable_passages():
+    # an invented secret among random bytes
+    secret, noise = b" password=abcdef123456XYZ ", random.Random(3).randbytes(1_700_000)
+    encode, compress = base64.b64encode, gzip.compress
+    nested = compress(encode(noise + secret + noise[:99]))
+    cases = {
+        "after long data": compress(b"notes: " + encode(compress(encode(noise) + secret)) + b" end"),
+        "in long data": nested, "wrapped": compress(b"see\n" + base64.encodebytes(nested) + b"end"),
+        "after a bad byte": compress(b"caf\xe9" + b" words" * 300_000 + secret), "second member": compress(b"first") + compress(secret),
+        "plain with a bad byte": b"caf\xe9 and" + secret, "control character": b"\x01 and" + secret,
+        "UTF-16": secret.decode().encode("utf-16"), "big-endian": secret.decode().encode("utf-16-be"), "UTF-32": secret.decode().encode("utf-32"),
+    }
+    lost = [name for name, data in cases.items() if not any(kind == 0 for _, kind, _ in secret_scan.scan("see " + encode(data).decode() + " end")[1])]
+    assert lost == []
+
+
 def test_scan_keeps_every_row(docs, texts):
     assert secret_scan.scan_secrets(docs).count() == len(texts) + 1
     masked = {r.doc_id: r.text for r in secret_scan.mask_secrets(docs).collect()}
