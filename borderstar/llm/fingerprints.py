@@ -3,6 +3,10 @@
 A text's shingles are its runs of nine bytes (A-Z count as a-z). Each of 128 universal hash permutations keeps its
 smallest shingle hash; the fingerprint holds the low byte of each. Two fingerprints agree in a position about as
 often as the texts' Jaccard similarity, plus one time in 256 by chance, which the likeness takes off.
+
+For matches, the fingerprints are cut into bands, and documents that agree in a whole band meet in a bucket. There each
+is compared with all earlier ones; large buckets are cut into blocks, every two of which are compared in a task of their
+own. Pairs whose likeness is in reach of the threshold are confirmed on the full texts.
 """
 
 from __future__ import annotations
@@ -16,12 +20,18 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from borderstar.llm.staging import frame, partitions, staged, whole_numbers
+from borderstar.llm.staging import frame, partitions, runs, staged, whole_numbers
 from borderstar.llm.words import _BASE, _CODES, _INVERSE, _power_table
+from borderstar.operators.joins import broadcast_if_bounded
 
 SHINGLE_BYTES = 9
 PERMUTATIONS = 128
-BAND = 8
+#: With 25 bands of 5, two texts at a similarity of 0.8 miss each other in every band with a chance of 5 in 100,000.
+BAND = 5
+BANDS = PERMUTATIONS // BAND
+BLOCK = 512
+#: The likeness may fall short of the threshold by this much (four standard errors) and still get the exact test.
+MARGIN = 0.15
 CHUNK = 1 << 18
 
 _rng = np.random.default_rng(2)
@@ -99,6 +109,11 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     the next document. A null text counts as empty. Rows that share a doc_id follow each other in order of text; rows
     without one are last. A table of one row follows itself.
     """
+    return _fingerprinted(docs).drop("text_key")
+
+
+def _fingerprinted(docs: DataFrame) -> DataFrame:
+    """The fingerprints with a digest of each text."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None  # the row before, until its follower is known
@@ -116,7 +131,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
             rows.append(_row(*held[:3], "", fingerprint("")))
         yield frame(_compared(rows), schema)
 
-    schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, text_key binary"
     typed = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     return _with_followers(typed).mapInPandas(compare, schema)
 
@@ -124,50 +139,96 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 def _row(doc_id: int | None, text: str, own: bytes, next_text: str, next_own: bytes) -> tuple:
     changed = edited(text, next_text)
     digest = hashlib.sha256(changed.encode("utf-8", "surrogatepass")).hexdigest()
-    return doc_id, len(text), digest, own, own if changed == text else fingerprint(changed), next_own
+    key = hashlib.sha256(text.encode("utf-8", "surrogatepass")).digest()
+    return doc_id, len(text), digest, own, own if changed == text else fingerprint(changed), next_own, key
 
 
 def _compared(rows: list[tuple]) -> list[tuple]:
     if not rows:
         return []
-    ids, lengths, digests, own, changed, following = zip(*rows)
+    ids, lengths, digests, own, changed, following, keys = zip(*rows)
     near_edited, near_next = likeness(own, changed).tolist(), likeness(own, following).tolist()
-    return list(zip(ids, lengths, digests, (x.hex() for x in own), (x.hex() for x in changed), near_edited, near_next))
-
-
-def _jaccard(a: str, b: str) -> float:
-    x, y = (np.unique(np.concatenate([*byte_shingles(t), np.zeros(0, np.uint32)])) for t in (a, b))
-    shared = len(np.intersect1d(x, y, assume_unique=True))
-    return shared / max(len(x) + len(y) - shared, 1)
+    return list(zip(ids, lengths, digests, (x.hex() for x in own), (x.hex() for x in changed), near_edited, near_next, keys))
+
+
+def _shingle_set(text: str) -> np.ndarray:
+    return np.unique(np.concatenate([*byte_shingles(text), np.zeros(0, np.uint32)]))
+
+
+def _bucket_matches(bucket: pd.DataFrame, least: float) -> list[tuple[bytes, int, float]]:
+    """For texts of a bucket, or of two of its blocks, the most alike earlier one that is confirmed."""
+    ids, blocks, band = bucket["doc_id"].to_numpy(), bucket["block"].to_numpy(), int(bucket["band"].iloc[0])
+    prints = np.frombuffer(b"".join(bucket["print"]), np.uint8).reshape(-1, PERMUTATIONS)
+    across = bucket["low"].iloc[0] != bucket["high"].iloc[0]
+    keys, texts, sets = bucket["text_key"].tolist(), bucket["text"].tolist(), {}
+    matches = []
+    for i in range(len(ids)):
+        others = ((ids < ids[i]) & (blocks != blocks[i]) if across else ids < ids[i]).nonzero()[0]
+        equal = prints[others] == prints[i]
+        share = (equal.mean(axis=1) - 1 / 256) / (1 - 1 / 256)
+        likely = (share >= least - MARGIN).nonzero()[0]
+        # a pair is looked at only in the first band that it shares
+        bands = equal[likely, : BANDS * BAND].reshape(len(likely), BANDS, BAND).all(axis=2)
+        likely = likely[bands.argmax(axis=1) == band]
+        for j in others[likely[np.lexsort((ids[others[likely]], -share[likely]))]].tolist():
+            for k in (i, j):
+                if k not in sets:
+                    sets[k] = _shingle_set(texts[k])
+            shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+            if (jaccard := shared / (len(sets[i]) + len(sets[j]) - shared)) >= least:
+                matches.append((keys[i], int(ids[j]), jaccard))
+                break
+    return matches
 
 
 def match_documents(docs: DataFrame, least: float = 0.8) -> DataFrame:
-    """Finds for documents an earlier one that they nearly copy: ``doc_id, match_id, jaccard`` of ``least`` or more.
+    """The fingerprints of all documents, and for each an earlier one that it copies or nearly copies.
 
-    The fingerprints are cut into bands; in every band, documents that agree are compared with the smallest doc_id
-    among them, so a large group gives one pair per document and band, not all pairs. The Jaccard similarity is then
-    computed on the full texts, and the best match of each document is returned. Null and empty texts match nothing.
+    To the columns of ``fingerprint_documents`` this adds ``match_id``, a smaller doc_id, and ``jaccard``, the similarity
+    of the full texts, if it is ``least`` or more for any earlier document. Exact copies match the first of them. Of
+    several near copies, one whose fingerprint is most alike counts. Null and empty texts match nothing.
     """
-    typed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL AND text <> ''")
-
-    @F.pandas_udf("binary")
-    def prints(texts: pd.Series) -> pd.Series:
-        return texts.map(fingerprint)
-
-    @F.pandas_udf("double")
-    def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([_jaccard(x, y) for x, y in zip(a, b)], dtype=float)
-
-    starts = F.sequence(F.lit(0), F.lit(PERMUTATIONS - BAND), F.lit(BAND))
-    bands = staged(
-        typed.select("doc_id", prints("text").alias("print")).select(
-            "doc_id", F.explode(F.transform(starts, lambda i: F.xxhash64(i, F.col("print").substr(i + 1, F.lit(BAND))))).alias("band")
-        ),
-        "fingerprint-bands",
+    spark = docs.sparkSession
+    prints = staged(_fingerprinted(docs), "fingerprints")
+    unique = staged(
+        prints.where("doc_id IS NOT NULL AND n_chars > 0")
+        .groupBy("text_key")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id"), F.unhex(F.first("fingerprint")).alias("print")),
+        "unique-texts",
+    )
+    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.col("print").substr(i * BAND + 1, F.lit(BAND))))
+    banded = unique.select("text_key", F.posexplode(bands).alias("band", "bucket"))
+    members_hash = [F.bit_xor(F.xxhash64("text_key", F.lit(i))).alias(f"members_{i}") for i in (0, 1)]
+    filled = banded.groupBy("bucket").agg(F.min("band").alias("band"), F.count("*").alias("size"), *members_hash).where("size > 1")
+    # of buckets with the same members, the first shows all their pairs
+    shared = staged(filled.groupBy("size", "members_0", "members_1").agg(F.min_by("bucket", "band").alias("bucket")).select("bucket", "size"), "buckets")
+    members = staged(banded.join(shared, "bucket").withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int")), "members")
+    wanted = unique.join(members.select("text_key").distinct(), "text_key", "left_semi").select("text_key", "doc_id")
+    typed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    full = typed.join(broadcast_if_bounded(staged(wanted, "wanted")), "doc_id").where("unhex(sha2(text, 256)) = text_key").dropDuplicates(["text_key"])
+    rows = (
+        members.join(full, "text_key")
+        .join(unique.select("text_key", "print"), "text_key")
+        .withColumn("block", F.pmod(F.xxhash64("text_key"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("low", F.least("block", "other"))
+        .withColumn("high", F.greatest("block", "other"))
+        .drop("size", "blocks", "other")
+    )
+    key, schema = ["bucket", "low", "high"], "text_key binary, match_id long, jaccard double"
+
+    def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for bucket in runs(batches, key):
+            if len(bucket) > 1 and (found := _bucket_matches(bucket, least)):
+                yield frame(found, schema)
+
+    near = rows.repartition(partitions(spark), *key).sortWithinPartitions(*key).mapInPandas(match, schema)
+    best = near.groupBy("text_key").agg(F.max(F.struct("jaccard", (-F.col("match_id")).alias("order"))).alias("best"))
+    matched = unique.join(best, "text_key", "left").where("last_id > doc_id OR best IS NOT NULL").select("text_key", F.col("doc_id").alias("first_id"), "best")
+    copy = F.col("doc_id") > F.col("first_id")
+    return (
+        prints.join(broadcast_if_bounded(staged(matched, "matches")), "text_key", "left")
+        .withColumn("match_id", F.when(copy, F.col("first_id")).when(F.col("doc_id").isNotNull(), -F.col("best.order")))
+        .withColumn("jaccard", F.when(copy, F.lit(1.0)).when(F.col("doc_id").isNotNull(), F.col("best.jaccard")))
+        .drop("text_key", "first_id", "best")
     )
-    first = staged(bands.groupBy("band").agg(F.min("doc_id").alias("match_id"), F.count("*").alias("n")).where("n > 1"), "first-in-band")
-    pairs = bands.join(first, "band").where("doc_id > match_id").select("doc_id", "match_id").distinct()
-    texts = typed.select(F.col("doc_id").alias("match_id"), F.col("text").alias("match_text"))
-    compared = pairs.join(typed, "doc_id").join(texts, "match_id").select("doc_id", "match_id", similarity("text", "match_text").alias("jaccard"))
-    best = F.max(F.struct("jaccard", (-F.col("match_id")).alias("order"))).alias("best")
-    return compared.where(F.col("jaccard") >= least).groupBy("doc_id").agg(best).select("doc_id", (-F.col("best.order")).alias("match_id"), "best.jaccard")

@@ -43,8 +43,8 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """MinHash fingerprints of all documents and how much they resemble an edited form and the next document."""
-    return fingerprints.fingerprint_documents(_table(spark, tables_dir))
+    """MinHash fingerprints of all documents, how much they resemble an edited form and the next one, and near copies."""
+    return fingerprints.match_documents(_table(spark, tables_dir))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -164,6 +164,25 @@ def test_matches_of_near_copies(docs):
     assert {i: got.get(i) for i in (1, 2, 3, 4, 9)} == {1: 0, 2: 0, 3: 0, 4: 0, 9: 8}
 
 
+@pytest.mark.parametrize("block", [4, 512])
+def test_matches_equal_all_pairs(spark, monkeypatch, block):
+    """Form letters are less alike to the first of them than some are to each other."""
+    monkeypatch.setattr(fingerprints, "BLOCK", block)
+    ship_package(spark)
+    rng = random.Random(5)
+    form, texts = prose(rng, 300), []
+    for _ in range(12):
+        own = prose(rng, 55)
+        texts += [form + own + prose(rng, n) for n in (0, 4, 30)]
+    sets = [set(np.concatenate(list(fingerprints.byte_shingles(t))).tolist()) for t in texts]
+    alike = {(i, j): len(sets[i] & sets[j]) / len(sets[i] | sets[j]) for i in range(len(texts)) for j in range(i)}
+    query = fingerprints.match_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 0.9)
+    got = {r.doc_id: (r.match_id, r.jaccard) for r in query.collect()}
+    assert len(got) == len(texts) and {i for i, (m, _) in got.items() if m is not None} == {i for (i, _), x in alike.items() if x >= 0.9}
+    assert all(m is None or abs(alike[i, m] - x) < 1e-9 for i, (m, x) in got.items())
+    assert any(m is not None and alike.get((i, 0), 1) < 0.9 for i, (m, _) in got.items())
+
+
 def test_packing_holds_every_token_once(docs, texts):
     tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     pieces = sorted(packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json")).where("doc_id IS NOT NULL").collect(), key=lambda r: (r.doc_id, r.start))
