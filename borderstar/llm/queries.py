@@ -18,13 +18,16 @@ from borderstar.llm import (
     near_duplicates,
     packing,
     passage_quality,
+    phrases,
     pseudonyms,
     secret_scan,
     toxicity,
+    warc,
 )
 from borderstar.llm.labelled import in_fold
 from borderstar.llm.staging import ship_package
 from borderstar.sources.tables import read_table
+from borderstar.sources.workspace import work_dir
 
 
 def tokenizer_file(name: str) -> str:
@@ -90,3 +93,13 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The probability of each document under a language model learnt from six of seven folds of them."""
     return language_model.score_documents(_table(spark, tables_dir), in_fold(7, 2))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to web archives and read back: payload length and digest, and which pages repeat another one's payload."""
+    return warc.page_records(warc.write_archives(_table(spark, tables_dir, "pages"), work_dir(spark, "archives"))).drop("intact")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of two or three words in each language that keep together most."""
+    return phrases.collocations(_table(spark, tables_dir))

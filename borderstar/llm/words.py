@@ -24,10 +24,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_LOWER = np.arange(256)
-_LOWER[65:91] += 32
+_BYTES = np.arange(256)
+_LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES)
 _CODES = mix(_LOWER.astype(np.uint64) + np.uint64(1))
-_IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_CASED_CODES = mix(_BYTES.astype(np.uint64) + np.uint64(1))
+_IS_SPACE = np.isin(_BYTES, [9, 10, 11, 12, 13, 32])
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -43,22 +44,24 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return _POWERS[base] if n <= BLOCK_BYTES else _powers(base, n)
 
 
-def _block_word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _block_word_hashes(data: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and hash of every word of one block of bytes."""
     inside = np.concatenate(([False], ~_IS_SPACE[data], [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_CODES[data] * _power_table(_BASE, len(data))[: len(data)], out=sums[1:])
+    np.cumsum(codes[data] * _power_table(_BASE, len(data))[: len(data)], out=sums[1:])
     hashes = (sums[ends] - sums[starts]) * _power_table(_INVERSE, len(data))[starts]
     return starts, mix(hashes + (ends - starts).astype(np.uint64))
 
 
-def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of all texts in order, and how many each text has. Memory is bounded by the blocks."""
-    encoded = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
-    data = np.frombuffer(b"\n".join([*encoded, b""]), np.uint8)
-    starts, hashes, at = [], [], 0
+def hashed_words(data: np.ndarray, cased: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of every word of ``data``, the bytes of UTF-8 text. With ``cased``, A-Z differ from a-z.
+
+    Works in blocks, which bound the memory.
+    """
+    codes = _CASED_CODES if cased else _CODES
+    starts, hashes, at = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
     while at < len(data):
         end = min(at + BLOCK_BYTES, len(data))
         while end < len(data):
@@ -67,14 +70,25 @@ def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
                 end = at + int(gaps[-1]) + 1
                 break
             end = min(end + BLOCK_BYTES, len(data))
-        s, h = _block_word_hashes(data[at:end])
+        s, h = _block_word_hashes(data[at:end], codes)
         starts.append(s + at)
         hashes.append(h)
         at = end
-    if not starts:
-        return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
-    bounds = np.cumsum([len(e) + 1 for e in encoded])
-    return np.concatenate(hashes), np.diff(np.searchsorted(np.concatenate(starts), bounds), prepend=0)
+    return np.concatenate(starts), np.concatenate(hashes)
+
+
+def joined_bytes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts, each followed by a line end, and where each text's part ends."""
+    encoded = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
+    data = np.frombuffer(b"\n".join([*encoded, b""]), np.uint8)
+    return data, np.cumsum([len(e) + 1 for e in encoded], dtype=np.int64)
+
+
+def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of all texts in order, and how many each text has."""
+    data, bounds = joined_bytes(texts)
+    starts, hashes = hashed_words(data)
+    return hashes, np.diff(np.searchsorted(starts, bounds), prepend=0)
 
 
 def _combine(words: Sequence[np.ndarray]) -> np.ndarray:
