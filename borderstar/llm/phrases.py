@@ -34,10 +34,14 @@ from borderstar.sources.workspace import work_dir
 
 NO_LANGUAGE = "und"
 SHARDS = 3
+#: Parts of the first shard that are searched for the words of frequent phrases one after another.
+PORTIONS = ((0,), (1, 2), (3, 4, 5, 6, 7))
 #: Bits of the largest filter. It stays selective up to about a hundred million frequent phrases.
 MAX_FILTER_BITS = 1 << 28
 #: Phrases that a task holds before it sums them up.
-HELD_PHRASES = 6_000_000
+HELD_PHRASES = 4_000_000
+#: Rows that it then hands on at a time.
+SENT_ROWS = 250_000
 #: Named phrases that a task remembers, so as to name each only once.
 HELD_NAMES = 500_000
 #: Rows of counts, two numbers each, that may be sent to all executors.
@@ -120,9 +124,15 @@ def _count(docs: DataFrame, max_words: int, now: Broadcast, before: Broadcast |
     ``before`` is None if the shard hasn't been scanned yet; then its words are counted too.
     """
 
-    def sums(size: int, held: list[np.ndarray]) -> pd.DataFrame:
-        keys, n = np.unique(np.concatenate(held), return_counts=True)
-        return pd.DataFrame({"size": np.int32(size), "key": keys.view(np.int64), "n": n})
+    def sums(size: int, held: list[np.ndarray]) -> Iterator[pd.DataFrame]:
+        keys = np.concatenate(held)
+        held.clear()
+        keys.sort()
+        first = np.flatnonzero(np.concatenate((np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1])))
+        for i in range(0, len(first), SENT_ROWS):
+            own = first[i : i + SENT_ROWS + 1]
+            n = np.diff(own) if len(own) > SENT_ROWS else np.diff(own, append=len(keys))
+            yield pd.DataFrame({"size": np.int32(size), "key": keys[own[: len(n)]].view(np.int64), "n": n})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[list[np.ndarray]] = [[] for _ in range(max_words + 1)]
@@ -142,17 +152,19 @@ def _count(docs: DataFrame, max_words: int, now: Broadcast, before: Broadcast |
                     held[size].append(keys)
                     rows[size] += len(keys)
                     if rows[size] >= HELD_PHRASES:
-                        yield sums(size, held[size])
-                        held[size], rows[size] = [], 0
-        yield from (sums(size, keys) for size, keys in enumerate(held) if rows[size])
+                        yield from sums(size, held[size])
+                        rows[size] = 0
+        for size, keys in enumerate(held):
+            if rows[size]:
+                yield from sums(size, keys)
 
     return docs.mapInPandas(count, "size int, key long, n long")
 
 
-def count_phrases(texts: DataFrame, spark: SparkSession, shards: int, max_words: int, threshold: int, filter_bits: int) -> tuple[DataFrame, list[np.ndarray | None]]:
+def count_phrases(texts: DataFrame, spark: SparkSession, shards: int, max_words: int, threshold: int, filter_bits: int) -> DataFrame:
     """Counts the phrases in ``texts(text, lang, shard)``: ``size, key, n`` of those that occur ``threshold`` times or more.
 
-    Size 0 has the number of words of each language. Also returns the filters of the frequent phrases of each size.
+    Size 0 has the number of words of each language.
     """
     filters: list[np.ndarray | None] = [None] * max_words
     used: list[Broadcast | None] = [None] * shards
@@ -165,7 +177,8 @@ def count_phrases(texts: DataFrame, spark: SparkSession, shards: int, max_words:
         shard = step % shards
         now = spark.sparkContext.broadcast(list(filters))
         found = _count(texts.where(F.col("shard") == shard).select("text", "lang"), max_words, now, used[shard])
-        found.write.partitionBy("size").parquet(f"{folder}/scan={step}")
+        # Each task writes its keys in order, and this version of the format stores only how far they are apart.
+        found.write.option("parquet.writer.version", "PARQUET_2_0").partitionBy("size").parquet(f"{folder}/scan={step}")
         used[shard] = now
         for size in range(1, max_words + 1):
             complete = step == size * shards - 1
@@ -175,18 +188,14 @@ def count_phrases(texts: DataFrame, spark: SparkSession, shards: int, max_words:
                 if complete:
                     reached = staged(reached, "frequent-phrases")
                     frequent.append(reached.select(F.lit(size).alias("size"), "key", "n"))
-                filters[size - 1] = frequent_filter(reached, filter_bits)
+                if size < max_words:
+                    filters[size - 1] = frequent_filter(reached, filter_bits)
     words = counted().where("size = 0").groupBy("key").agg(F.sum("n").alias("n"))
-    return functools.reduce(DataFrame.union, frequent, words.select(F.lit(0).alias("size"), "key", "n")), filters
+    return functools.reduce(DataFrame.union, frequent, words.select(F.lit(0).alias("size"), "key", "n"))
 
 
-def name_phrases(texts: DataFrame, filters: Sequence[np.ndarray | None], spark: SparkSession) -> DataFrame:
-    """The words of the phrases that pass the filters, and the keys of their parts.
-
-    ``firsts`` and ``rests`` have the two parts for each place where a phrase can be cut, ``inside`` its parts of two words
-    or more.
-    """
-    sent, max_words = spark.sparkContext.broadcast(list(filters)), len(filters)
+def _name(texts: DataFrame, wanted: Broadcast, max_words: int) -> DataFrame:
+    """The words of the phrases that pass the filter ``wanted``, once for each task at least, and the keys of their parts."""
 
     def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: set[int] = set()
@@ -198,9 +207,8 @@ def name_phrases(texts: DataFrame, filters: Sequence[np.ndarray | None], spark:
                 signed = [k.view(np.int64) for k in found.keys]
                 rows = []
                 for size in range(2, max_words + 1):
-                    keys = found.keys[size - 1]
                     at = np.flatnonzero(found.whole[size - 1])
-                    at = at[passes(sent.value[size - 1], keys[at])]
+                    at = at[passes(wanted.value, found.keys[size - 1][at])]
                     own, first = np.unique(signed[size - 1][at], return_index=True)
                     for key, i in zip(own.tolist(), at[first].tolist()):
                         if key in known:
@@ -217,7 +225,24 @@ def name_phrases(texts: DataFrame, filters: Sequence[np.ndarray | None], spark:
                     known.clear()
 
     schema = "key long, lang string, lang_key long, phrase string, firsts array<long>, rests array<long>, inside array<long>"
-    return texts.select("text", "lang").mapInPandas(name, schema).dropDuplicates(["key"])
+    return texts.select("text", "lang").mapInPandas(name, schema)
+
+
+def name_phrases(texts: DataFrame, counts: DataFrame, spark: SparkSession, shards: int, max_words: int, filter_bits: int) -> DataFrame:
+    """``counts(key, a)`` with the words of each phrase and the keys of its parts.
+
+    ``firsts`` and ``rests`` have the two parts for each place where a phrase can be cut, ``inside`` its parts of two words
+    or more. The corpus is searched in growing parts, each for the phrases that those before don't hold, so that few
+    phrases are found by more than a few tasks.
+    """
+    named, left = [], counts
+    parts = [(F.col("shard") == 0) & F.col("portion").isin(*portions) for portions in PORTIONS]
+    for part in parts + [F.col("shard") == shard for shard in range(1, shards)]:
+        wanted = spark.sparkContext.broadcast(frequent_filter(left, filter_bits))
+        found = _name(texts.where(part), wanted, max_words).join(left, "key").dropDuplicates(["key"])
+        named.append(staged(found, "named-phrases"))
+        left = left.join(named[-1].select("key"), "key", "left_anti")
+    return functools.reduce(DataFrame.union, named)
 
 
 def cohesion(a: str, l: str, r: str) -> Column:
@@ -242,19 +267,18 @@ def collocations(
     spark = docs.sparkSession
     path = work_dir(spark, "phrase-shards")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    row = F.monotonically_increasing_id()
     dealt = docs.select(
         text.alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"),
-        (F.monotonically_increasing_id() % shards).cast("int").alias("shard"),
+        (F.floor(row / shards) % (1 + PORTIONS[-1][-1])).cast("int").alias("portion"), (row % shards).cast("int").alias("shard"),
     )
     dealt.write.partitionBy("shard").option("compression", "zstd").parquet(path)
-    texts = spark.read.schema("text string, lang string, shard int").parquet(path)
+    texts = spark.read.schema("text string, lang string, portion int, shard int").parquet(path)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # About a bit for each twelve bytes of text: frequent phrases then fill a few hundredths of the filter.
     bits = min(max(1 << math.ceil(math.log2(size / 12 + 1)), 1 << 15), MAX_FILTER_BITS)
-    counts, filters = count_phrases(texts, spark, shards, max_words, min_count, bits)
-    counts = staged(counts, "phrase-counts")
-    named = name_phrases(texts, filters, spark)
-    phrases = staged(named.join(counts.where("size > 1").select("key", F.col("n").alias("a")), "key"), "phrases")
+    counts = staged(count_phrases(texts, spark, shards, max_words, min_count, bits), "phrase-counts")
+    phrases = name_phrases(texts, counts.where("size > 1").select("key", F.col("n").alias("a")), spark, shards, max_words, bits)
 
     known = broadcast_if_bounded(counts.where("size > 0").select("key", "n"), max_rows=MAX_SENT_COUNTS)
     cuts = phrases.select("key", "a", F.posexplode(F.arrays_zip("firsts", "rests")).alias("cut", "part"))
