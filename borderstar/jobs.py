@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from borderstar.operators import is_bounded, non_empty_report, null_profile, profile_columns
-from borderstar.plans import analytics, catalog, cleaning, deliveries, dimensions, fact, labels, quality, seasonality, staging, star
+from borderstar.plans import (
+    analytics, catalog, cleaning, deliveries, dimensions, fact, labels, quality, releases, seasonality, staging, star,
+)
 from borderstar.schemas import FACT_NAMES, RAW_ARRIVALS, RAW_NAMES
 from borderstar.sources import read_raw_arrivals, read_table, transport, work_dir
 from borderstar import streaming
@@ -204,12 +206,21 @@ def reconcile_load_counts(spark: SparkSession, d: str) -> DataFrame:
     return quality.reconcile_counts(raw, staged, spark.read.parquet(f"{root}/fact"))
 
 
-def load_star_schema(spark: SparkSession, d: str) -> DataFrame:
-    """The whole load into a fresh folder: staging, dimensions, fact and the non-empty checks."""
-    return star.load_star_schema(
-        spark, _raw(spark, d), read_table(spark, d, "label_lines"), read_table(spark, d, "visa_types"),
-        read_table(spark, d, "airlines"), read_table(spark, d, "demographics"), work_dir(spark, "star"),
-    )
+def _star_inputs(spark: SparkSession, d: str) -> list[DataFrame]:
+    return [_raw(spark, d), *(read_table(spark, d, name) for name in ["label_lines", "visa_types", "airlines", "demographics"])]
+
+
+def load_star_schema(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """The whole load into ``out_dir`` or a fresh folder: staging, dimensions, fact and the non-empty checks."""
+    return star.load_star_schema(spark, *_star_inputs(spark, d), out_dir or work_dir(spark, "star"))
+
+
+def recover_star_load(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """The whole load, ended after staging and taken up again; returns the fact that readers see once all tables are ready."""
+    root = out_dir or work_dir(spark, "star-releases")
+    for last_step in ("staging", None):
+        releases.load_release(spark, *_star_inputs(spark, d), root, "arrivals", last_step)
+    return releases.read_current(spark, root, "immigration")
 
 
 def append_arrivals_month(spark: SparkSession, d: str) -> DataFrame:
@@ -228,9 +239,7 @@ def backfill_arrival_month(spark: SparkSession, d: str) -> DataFrame:
     """Rebuilds June 2016 of a partitioned fact twice and returns that partition."""
     raw = _raw(spark, d)
     path = work_dir(spark, "fact-backfill")
-    fact.build_fact(raw).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-        "i94yr", "i94mon"
-    ).parquet(path)
+    fact.write_months(fact.build_fact(raw), path)
     month_rows = raw.where((F.col("i94yr") == BACKFILL_YEAR) & (F.col("i94mon") == BACKFILL_MONTH))
     for _ in range(2):
         start = fact.read_partitioned_fact(spark, path).agg(F.max("id")).first()[0]

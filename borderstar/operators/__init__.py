@@ -2,7 +2,7 @@
 
 from borderstar.operators.conform import conform_codes, drop_null_rows, flag_listed, sql_over_view
 from borderstar.operators.joins import broadcast_if_bounded, is_bounded
-from borderstar.operators.keys import with_dense_id
+from borderstar.operators.keys import read_numbered, with_dense_id, write_in_order
 from borderstar.operators.versions import distinct_rows, latest_versions
 from borderstar.operators.profile import row_count, value_counts, null_profile, profile_columns
 from borderstar.operators.quality import non_empty_report, key_violations, orphan_values
@@ -16,7 +16,9 @@ __all__ = [
     "sql_over_view",
     "broadcast_if_bounded",
     "is_bounded",
+    "read_numbered",
     "with_dense_id",
+    "write_in_order",
     "distinct_rows",
     "latest_versions",
     "row_count",

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from borderstar.functions import double_to_int, sas_date
 from borderstar.operators import with_dense_id
 from borderstar.schemas import FACT, FACT_NAMES
+from borderstar.sources import write_partitioned
 
 # Source column for each fact column other than id, in table order.
 FACT_SOURCES = [
@@ -28,8 +29,8 @@ _INT_COLUMNS = {"i94yr", "i94mon", "i94cit_id", "i94res_id", "i94mode_id", "i94b
 _DATE_COLUMNS = {"arrdate", "depdate"}
 
 
-def fact_columns(arrivals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The 19 typed fact columns (no id) from raw or staged arrivals, after those named in ``keep``; one row per input row."""
+def fact_expressions() -> list[Column]:
+    """The 19 typed fact columns (no id) over the columns of raw or staged arrivals."""
     out = []
     for name, src in FACT_SOURCES:
         if name in _INT_COLUMNS:
@@ -38,7 +39,12 @@ def fact_columns(arrivals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
             out.append(sas_date(src).alias(name))
         else:
             out.append(F.col(src).alias(name))
-    return arrivals.select(*keep, *out)
+    return out
+
+
+def fact_columns(arrivals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The typed fact columns (no id) from raw or staged arrivals, after those named in ``keep``; one row per input row."""
+    return arrivals.select(*keep, *fact_expressions())
 
 
 def build_fact(arrivals: DataFrame, start=0) -> DataFrame:
@@ -97,6 +103,11 @@ def replace_month(fact_rows: DataFrame, fact_path: str, year: int, month: int) -
     rows.write.mode("overwrite").parquet(f"{fact_path}/i94yr={year}/i94mon={month}")
 
 
+def write_months(fact_rows: DataFrame, fact_path: str) -> None:
+    """Replaces the fact at ``fact_path``, partitioned by year and month, with few files in each month."""
+    write_partitioned(fact_rows, fact_path, ["i94yr", "i94mon"])
+
+
 def read_partitioned_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     """Read a fact stored partitioned by year and month back in table column order."""
     return spark.read.schema(FACT).parquet(fact_path).select(*FACT_NAMES)

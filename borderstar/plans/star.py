@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from borderstar.operators.joins import maybe_broadcast
 from borderstar.operators.quality import non_empty_report
 from borderstar.plans.dimensions import dimension_tables
-from borderstar.plans.fact import build_fact, fact_columns
+from borderstar.plans.fact import build_fact, fact_columns, write_months
 from borderstar.plans.staging import stage_arrivals
 from borderstar.schemas import FACT, FACT_NAMES
 from borderstar.sources import write_all
@@ -89,13 +89,7 @@ def load_star_schema(
     write_all({staging_path: stage_arrivals(raw), **{f"{out_dir}/{name}": df for name, df in dims.items()}})
     staged = spark.read.parquet(staging_path)
     fact_path = f"{out_dir}/immigration"
-    (
-        build_fact(staged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("i94yr", "i94mon")
-        .parquet(fact_path)
-    )
+    write_months(build_fact(staged), fact_path)
     written = {}
     for name in STAR_TABLES:
         if name == "immigration":

@@ -10,8 +10,8 @@ output instead of adding to it, which makes the sinks idempotent without a trans
 * ``ingest_fact`` appends fact rows, partitioned by year and month (and batch below them).
 * ``upsert_latest_versions`` keeps the latest version of every record: each batch writes its winning versions
   and readers resolve the latest one per record id over all batches (merge on read).
-* ``maintain_daily_port_counts`` counts distinct records per port and arrival day; the distinct keys are held
-  in the stream's state, so a record resent in a later file is counted once.
+* ``maintain_daily_port_counts`` counts distinct records per port and arrival day; each batch counts those that no
+  earlier batch brought, so a record resent in a later file is counted once.
 """
 
 from __future__ import annotations
@@ -74,7 +74,7 @@ def fact_batch_writer(fact_dir: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = build_fact(batch, start=batch_id << BATCH_ID_SHIFT).withColumn(BATCH, F.lit(batch_id))
-        _overwrite_batch(rows, fact_dir, ["i94yr", "i94mon", BATCH])
+        _overwrite_batch(rows.hint("rebalance", "i94yr", "i94mon"), fact_dir, ["i94yr", "i94mon", BATCH])
 
     return write
 
@@ -116,29 +116,48 @@ def compact_latest_versions(spark: SparkSession, table_dir: str, out_dir: str) -
     return spark.read.parquet(out_dir)
 
 
-def maintain_daily_port_counts(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
-    """Keep distinct-record counts per (i94port, arrival_date) in ``table_dir`` from new files, then stop.
+_DAILY_KEY = ["i94port", "arrival_date", "cicid"]
+
 
-    Late rows are never dropped, so there is no watermark: the distinct (port, day, cicid) keys stay in the
-    state store. Each batch writes the groups it changed with their new totals.
+def daily_count_writer(table_dir: str):
+    """The ``foreachBatch`` function of ``maintain_daily_port_counts``.
+
+    A batch adds to ``<table_dir>/keys`` the records that it is the first to bring for their port and day, and to
+    ``<table_dir>/counts`` how many these are. Of the earlier keys it reads only the arrival months that it has rows for.
+    Its own earlier output is never among them, so a replayed batch writes the same again.
     """
-    keys = stream.where(F.col("i94port").isNotNull() & F.col("arrdate").isNotNull()).select(
-        "i94port", sas_date("arrdate").alias("arrival_date"), "cicid"
-    ).where(F.col("arrival_date").isNotNull())
-    counts = keys.dropDuplicates(["i94port", "arrival_date", "cicid"]).groupBy("i94port", "arrival_date").agg(
-        F.count(F.lit(1)).alias("n")
-    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(batch.withColumn(BATCH, F.lit(batch_id)), table_dir, [BATCH])
+        spark = batch.sparkSession
+        day = sas_date("arrdate").alias("arrival_date")
+        keys = batch.where(F.col("i94port").isNotNull()).select("i94port", day, "cicid").where("arrival_date IS NOT NULL")
+        keys = keys.distinct().withColumn("arrival_month", F.trunc("arrival_date", "month"))
+        known = spark.read.schema("i94port string, arrival_date date, cicid double, batch_id long, arrival_month date")
+        if batch_id > 0:
+            months = [month for month, in keys.select("arrival_month").distinct().collect()]
+            earlier = known.parquet(f"{table_dir}/keys").where((F.col(BATCH) < batch_id) & F.col("arrival_month").isin(months))
+            keys = keys.join(earlier.select(_DAILY_KEY), _DAILY_KEY, "left_anti")
+        new = keys.withColumn(BATCH, F.lit(batch_id)).hint("rebalance", "arrival_month")
+        _overwrite_batch(new, f"{table_dir}/keys", [BATCH, "arrival_month"])
+        added = known.parquet(f"{table_dir}/keys").where(F.col(BATCH) == batch_id)
+        counts = added.groupBy("i94port", "arrival_date", BATCH).agg(F.count("cicid").alias("n"))
+        _overwrite_batch(counts, f"{table_dir}/counts", [BATCH])
+
+    return write
+
+
+def maintain_daily_port_counts(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
+    """Keep distinct-record counts per (i94port, arrival_date) in ``table_dir`` from new files, then stop.
 
-    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint_dir)
+    The stream itself has no state. Late rows are never dropped: which records were counted is kept in the table, by month.
+    """
+    run_until_caught_up(stream.writeStream.foreachBatch(daily_count_writer(table_dir)), checkpoint_dir)
 
 
 def read_daily_port_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """(i94port, arrival_date, n): the newest total of every group."""
-    log = spark.read.schema("i94port string, arrival_date date, n long, batch_id long").parquet(table_dir)
-    return log.groupBy("i94port", "arrival_date").agg(F.max_by("n", BATCH).alias("n"))
+    """(i94port, arrival_date, n): what all batches added to each group."""
+    log = spark.read.schema("i94port string, arrival_date date, n long, batch_id long").parquet(f"{table_dir}/counts")
+    return log.groupBy("i94port", "arrival_date").agg(F.sum("n").alias("n"))
 
 
 # References in DuckDB SQL for the final stream results: distinct records per port and day; the latest versions
