@@ -8,20 +8,27 @@ its result as a DataFrame. Jobs that write tables put them in a fresh folder und
 
 from __future__ import annotations
 
+import datetime
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from borderstar.operators import is_bounded, non_empty_report, null_profile, profile_columns
 from borderstar.plans import (
-    analytics, catalog, cleaning, deliveries, dimensions, fact, labels, quality, releases, seasonality, staging, star,
+    analytics, catalog, cleaning, deliveries, delivery_keys, dimensions, disclosure, fact, labels, matching, nowcast, quality,
+    releases, seasonality, shifts, staging, star,
 )
 from borderstar.schemas import FACT_NAMES, RAW_ARRIVALS, RAW_NAMES
 from borderstar.sources import read_raw_arrivals, read_table, transport, work_dir
 from borderstar import streaming
 
+logger = logging.getLogger(__name__)
+
 # Parameters of the example runs: the month appended to a loaded fact, and the month rebuilt in place.
 APPEND_MONTH = 12
 BACKFILL_YEAR, BACKFILL_MONTH = 2016, 6
+NOWCAST_AS_OF = datetime.date(2016, 12, 31)
 PROFILE_EXCLUDED = ["cicid", "i94yr", "i94mon"]
 INPUT_TABLES = ["arrivals", "label_lines", "visa_types", "airlines", "demographics"]
 
@@ -395,6 +402,36 @@ def duplicate_record_report(spark: SparkSession, d: str) -> DataFrame:
     return quality.duplicate_record_report(_raw(spark, d))
 
 
+def check_delivery_keys(spark: SparkSession, d: str) -> DataFrame:
+    """For each day's delivery: its rows, and how many record ids are new, known from earlier ones, or on several rows.
+
+    All deliveries but the latest are checked in one go; the latest is then checked against the ids kept of them.
+    """
+    rows, store = delivery_keys.with_added_date(_raw(spark, d)), work_dir(spark, "delivery-keys")
+    latest = rows.agg(F.max("added_date")).first()[0]
+    is_latest = F.col("added_date").eqNullSafe(F.lit(latest).cast("date"))
+    delivery_keys.remember(rows.where(~is_latest), store, "earlier")
+    report = delivery_keys.delivery_report(rows.where(~is_latest))
+    if rows.where(is_latest).isEmpty():
+        return report
+    return report.unionByName(delivery_keys.check_delivery(spark, rows.where(is_latest), store, str(latest)))
+
+
+def monthly_shift_report(spark: SparkSession, d: str) -> DataFrame:
+    """How far each column's content has moved from month to month, next to what chance would explain."""
+    path = work_dir(spark, "month-summaries")
+    shifts.summarize_months(_raw(spark, d), path)
+    return shifts.monthly_shifts(spark, path)
+
+
+def publish_arrivals_release(spark: SparkSession, d: str) -> DataFrame:
+    """Traveller counts for publication, with details blanked until every group has at least ten travellers."""
+    root = work_dir(spark, "open-release")
+    published, withheld = disclosure.publish_release(spark, _raw(spark, d), f"{root}/release", f"{root}/work")
+    logger.info("travellers withheld from the release: %d", withheld)
+    return published
+
+
 # --- analyses -------------------------------------------------------------------------------------------
 
 
@@ -547,6 +584,23 @@ def regress_arrivals_on_foreign_born(spark: SparkSession, d: str) -> DataFrame:
     return analytics.regress_arrivals_on_foreign_born(per_state.where(F.col("foreign_born_share").isNotNull()))
 
 
+def foreign_born_correlation_interval(spark: SparkSession, d: str) -> DataFrame:
+    """The correlation of a state's arrivals with its foreign-born share, and an interval that says how sure it is."""
+    per_state = analytics.arrivals_vs_demographics(_raw(spark, d), read_table(spark, d, "demographics")).drop("r")
+    return analytics.correlation_interval(per_state, "arrivals", "foreign_born_share", "state_code").withColumnRenamed("n_points", "n_states")
+
+
+def match_ports_to_cities(spark: SparkSession, d: str) -> DataFrame:
+    """Port towns and the cities of the demographics that they match, despite small differences in spelling."""
+    cities = dimensions.city_demographics(read_table(spark, d, "demographics"))
+    return matching.match_ports_to_cities(labels.build_ports(_labels(spark, d)), cities)
+
+
+def nowcast_recent_months(spark: SparkSession, d: str) -> DataFrame:
+    """How many arrivals each month will have once late records are in, as estimated at the end of 2016."""
+    return nowcast.nowcast_months(_raw(spark, d), NOWCAST_AS_OF)
+
+
 def arrivals_per_capita_by_state(spark: SparkSession, d: str) -> DataFrame:
     """States ranked by arrivals per thousand residents of their listed cities."""
     return analytics.arrivals_per_capita_by_state(_raw(spark, d), read_table(spark, d, "demographics"))

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from borderstar.operators.joins import maybe_broadcast
 
 
 def drop_null_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows where none of ``columns`` is null; other columns may hold nulls."""
-    return df.na.drop(how="any", subset=list(columns))
+    """Rows where none of ``columns`` is null; other columns may hold nulls. NaN is not null."""
+    return df.where(functools.reduce(Column.__and__, [F.col(c).isNotNull() for c in columns]))
 
 
 def _codes(lookup: DataFrame, key: str, broadcast: bool) -> DataFrame:

@@ -539,6 +539,33 @@ def arrivals_vs_demographics(arrivals: DataFrame, demographics: DataFrame) -> Da
     )
 
 
+def correlation_interval(points: DataFrame, x: str, y: str, order_by: str, resamples: int = 20_000, seed: int = 7) -> DataFrame:
+    """(n_points, r, r_low, r_high): Pearson's r of ``x`` and ``y`` with a 95 % interval from resampling the points.
+
+    ``points`` has a row for each of a bounded number of places; rows with a null ``x`` or ``y`` are left out. Each resample draws as
+    many points as there are, with replacement, by hashes of its number, so the same points always give the same interval. One
+    in which either variable is constant has no r and doesn't count. All but n_points are null for fewer than three points.
+    """
+    points = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
+        F.row_number().over(Window.orderBy(order_by, x, y)).alias("place"), F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")
+    )
+    ends = [f(c).alias(f"{f.__name__}_{c}") for c in "xy" for f in (F.min, F.max)]
+    varies = (F.col("min_x") < F.col("max_x")) & (F.col("min_y") < F.col("max_y"))
+    r = pearson_r(F.col("x"), F.col("y")).alias("r")
+    whole = points.agg(F.count("x").alias("n_points"), r, *ends)
+    drawn = (
+        points.sparkSession.range(resamples).withColumnRenamed("id", "resample")
+        .join(F.broadcast(whole.select("n_points")))
+        .select("resample", "n_points", F.explode(F.sequence(F.lit(1).cast("long"), F.greatest("n_points", F.lit(1)))).alias("draw"))
+        .select("resample", (F.pmod(F.xxhash64("resample", "draw", F.lit(seed)), F.greatest("n_points", F.lit(1))) + 1).cast("int").alias("place"))
+    )
+    each = drawn.join(F.broadcast(points), "place").groupBy("resample").agg(r, *ends).where(varies)
+    low, high = (F.percentile("r", F.lit(p)) for p in (0.025, 0.975))
+    interval = each.agg(low.alias("r_low"), high.alias("r_high"))
+    enough = varies & (F.col("n_points") >= 3)
+    return whole.join(F.broadcast(interval)).select("n_points", *[F.when(enough, F.col(c)).alias(c) for c in ("r", "r_low", "r_high")])
+
+
 def regress_arrivals_on_foreign_born(per_state: DataFrame) -> DataFrame:
     """(n_states, slope, intercept, r_squared): least squares of arrivals on foreign-born share."""
     fit = least_squares(F.col("foreign_born_share"), F.col("arrivals").cast("double"))

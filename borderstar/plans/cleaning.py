@@ -57,6 +57,16 @@ def latest_records(raw: DataFrame) -> DataFrame:
     return latest_versions(raw, "cicid", version_order())
 
 
+def _tie_order() -> list[str]:
+    """The columns that decide between versions of a record that ``version_order`` leaves tied in its history."""
+    return [c for c in RAW_NAMES if c not in ("cicid", "dtadfile", "entdepu")] + ["dtadfile", "entdepu"]
+
+
+def current_records(raw: DataFrame) -> DataFrame:
+    """One row per cicid: the version that is current in its history."""
+    return latest_versions(raw, "cicid", [*version_order(), *[F.col(c) for c in _tie_order()]])
+
+
 def version_history(raw: DataFrame) -> DataFrame:
     """Every distinct version of every record, with ``version_no``, ``valid_from``, ``valid_to`` and ``is_current``.
 
@@ -64,9 +74,8 @@ def version_history(raw: DataFrame) -> DataFrame:
     result doesn't depend on the order of the input. Repeated rows are merged before the versions of a record meet.
     """
     added, is_update = version_order()
-    ties = [c for c in RAW_NAMES if c not in ("cicid", "dtadfile", "entdepu")] + ["dtadfile", "entdepu"]
     in_order = Window.partitionBy("cicid").orderBy(
-        F.col("valid_from").asc_nulls_first(), is_update.asc(), *[F.col(c).asc_nulls_first() for c in ties]
+        F.col("valid_from").asc_nulls_first(), is_update.asc(), *[F.col(c).asc_nulls_first() for c in _tie_order()]
     )
     return distinct_rows(raw).withColumn("valid_from", added).select(
         *RAW_NAMES,

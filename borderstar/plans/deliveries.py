@@ -35,12 +35,12 @@ def read_log(spark: SparkSession, root: str) -> DataFrame:
 def append_sas_deliveries(spark: SparkSession, root: str, exports: DataFrame) -> int:
     """Appends the observations of the SAS files in ``exports`` (file_id, content) that aren't loaded yet.
 
-    Returns how many deliveries were new. Earlier rows are not rewritten. Each delivery gets one unbroken range of ids,
+    Returns how many deliveries were new. Files without content are passed over. Earlier rows are not rewritten. Each delivery gets one unbroken range of ids,
     in the order of file_id. An id follows from the place of the observation in its file, so a task that runs again gives
     the same ids. Only the sizes of the files, one row each, are put in one order.
     """
     log = read_log(spark, root)
-    files = exports.select("file_id", "content", F.col("file_id").cast("string").alias(DELIVERY))
+    files = exports.where("content IS NOT NULL").select("file_id", "content", F.col("file_id").cast("string").alias(DELIVERY))
     new = files.join(log.select(DELIVERY), DELIVERY, "left_anti")
     next_id = log.agg(F.max(F.col("first_id") + F.col("n_rows"))).first()[0]
     before = Window.orderBy("file_id").rowsBetween(Window.unboundedPreceding, -1)

@@ -65,7 +65,7 @@ def city_demographics(demographics: DataFrame) -> DataFrame:
 
 def read_demographics_export(spark: SparkSession, path: str) -> DataFrame:
     """Read the ';'-delimited demographics export by column position into the twelve declared columns."""
-    return load_csv_typed(spark, path, DEMOGRAPHICS, sep=";")
+    return load_csv_typed(spark, path, DEMOGRAPHICS, sep=";", keep_empty=True)
 
 
 def write_demographics_export(df: DataFrame, path: str) -> None:

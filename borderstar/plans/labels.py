@@ -38,7 +38,7 @@ OTHER_STATE_CODE = "99"
 
 
 def _intervals(starts: DataFrame, ends: DataFrame) -> DataFrame:
-    """Pair each start line with the first end line at or after it.
+    """Pair each start line with the first end line at or after it, or the line before the next start if that comes first.
 
     ``starts`` has (line_no, name), ``ends`` has (line_no). Only these marker lines are ordered, so the window
     sees a handful of rows however long the text is.
@@ -47,9 +47,11 @@ def _intervals(starts: DataFrame, ends: DataFrame) -> DataFrame:
         ends.select("line_no", F.lit(None).cast("string").alias("name"), F.lit(1).alias("is_end"))
     )
     following = Window.orderBy("line_no", "is_end").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    nxt = F.min(F.when(F.col("is_end") == 1, F.col("line_no"))).over(following)
+    later = Window.orderBy("line_no", "is_end").rowsBetween(1, Window.unboundedFollowing)
+    next_end = F.min(F.when(F.col("is_end") == 1, F.col("line_no"))).over(following)
+    next_start = F.min(F.when(F.col("is_end") == 0, F.col("line_no"))).over(later)
     return (
-        markers.withColumn("end_line", nxt)
+        markers.withColumn("end_line", F.least(next_end, next_start - 1))
         .where(F.col("is_end") == 0)
         .select(F.col("name"), F.col("line_no").alias("start_line"), "end_line")
     )

@@ -89,14 +89,3 @@ def _staged_arrivals_sql() -> str:
 # References in DuckDB SQL: the staged rows, and the rows per port read back from the partitioned copy.
 STAGED_ARRIVALS_SQL = _staged_arrivals_sql()
 ARRIVALS_PER_PORT_SQL = "SELECT i94port, count(*) AS n FROM arrivals GROUP BY i94port"
-
-
-def convert_sas_exports(spark: SparkSession, sas_path: str, out_path: str, fmt: str | None = None) -> tuple[int, DataFrame]:
-    """Convert monthly SAS exports (a file or a glob) to the staged Parquet dataset at ``out_path``.
-
-    Each file is decoded by one task; the staged dataset is then split by row groups for every later job.
-    Returns the number of rows read and the staged dataset as written.
-    """
-    from borderstar.sources.sas import read_sas
-
-    return convert_raw_arrivals(spark, read_sas(spark, sas_path, fmt=fmt), out_path)

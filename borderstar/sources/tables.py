@@ -47,11 +47,12 @@ def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFra
     return spark.read.option("header", True).option("inferSchema", True).option("sep", sep).csv(path)
 
 
-def load_csv_typed(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
+def load_csv_typed(spark: SparkSession, path: str, schema: StructType, sep: str = ",", keep_empty: bool = False) -> DataFrame:
     """Read CSV files by column position into ``schema``, skipping each file's header line.
 
     Header names are ignored, so the file's own naming does not matter. A value that does not fit its column
-    type fails the read (FAILFAST) instead of becoming null; an empty field is null.
+    type fails the read (FAILFAST) instead of becoming null. An empty field is null. So is one that holds just a pair of
+    quotes, unless ``keep_empty`` makes it empty text.
     """
     return (
         spark.read.schema(schema)
@@ -59,7 +60,7 @@ def load_csv_typed(spark: SparkSession, path: str, schema: StructType, sep: str
         .option("enforceSchema", True)
         .option("mode", "FAILFAST")
         .option("sep", sep)
-        .option("nullValue", "")
+        .option("nullValue", "\0" if keep_empty else "")  # what the parser puts into empty fields
         .option("emptyValue", "")
         .csv(path)
     )

@@ -80,6 +80,12 @@ def test_value_word_in_comment_and_unterminated_block(spark):
     assert got == [("A", "one"), ("B", "semi;colon inside quotes"), ("C", "three")]
 
 
+def test_unclosed_block_ends_at_the_next(spark):
+    texts = ["value a", " 1 = 'one'", "value $b", " 'X' = 'x'", ";", "value c", " 2 = 'two'"]
+    got = labels.extract_value_labels(_lines(spark, texts)).collect()
+    assert sorted((r.format_name, r.code, r.line_no) for r in got) == [("$b", "X", 4), ("a", "1", 2), ("c", "2", 7)]
+
+
 def test_real_code_list_blocks(spark, sf001):
     from borderstar.sources import read_table
 

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from borderstar import jobs
+from borderstar.operators import drop_null_rows
 from borderstar.operators.quality import DataQualityError, non_empty_report
 from borderstar.plans import cleaning, dimensions, fact, labels, staging, star
+from borderstar.plans.dimensions import read_demographics_export, write_demographics_export
 from borderstar.schemas import DEMOGRAPHICS, FACT_NAMES, RAW_NAMES, STAGED_ARRIVALS
 from borderstar.sources import read_raw_arrivals, read_table, work_dir
 
@@ -170,3 +172,17 @@ def test_orphan_values_and_key_violations(spark):
     assert got == {"Z": 2}
     problems = {(r.key_value, r.problem, r.n_rows) for r in key_violations(parent, "parent", ["key"]).collect()}
     assert problems == {("A", "duplicate", 2), ("", "null", 1)}
+
+
+def test_only_null_makes_a_row_incomplete(spark):
+    rows = spark.createDataFrame([(float("nan"), "CA"), (1.0, ""), (None, "CA"), (2.0, None)], "i94mode double, i94addr string")
+    assert sorted(r.i94addr for r in drop_null_rows(rows, ["i94mode", "i94addr"]).collect()) == ["", "CA"]
+
+
+def test_empty_text_survives_the_demographics_export(spark, sf0001):
+    table = read_table(spark, sf0001, "demographics").limit(3)
+    blank = table.withColumn("state", F.lit("")).union(table.withColumn("state", F.lit(None).cast("string"))).union(table)
+    path = work_dir(spark, "demographics-export")
+    write_demographics_export(blank, path)
+    back = read_demographics_export(spark, path)
+    assert back.exceptAll(blank).count() == blank.exceptAll(back).count() == 0
