@@ -155,13 +155,11 @@ def _shingle_set(text: str) -> np.ndarray:
     return np.unique(np.concatenate([*byte_shingles(text), np.zeros(0, np.uint32)]))
 
 
-def _bucket_matches(bucket: pd.DataFrame, least: float) -> list[tuple[bytes, int, float]]:
-    """For texts of a bucket, or of two of its blocks, the most alike earlier one that is confirmed."""
+def _likely_pairs(bucket: pd.DataFrame, least: float) -> Iterator[tuple[int, np.ndarray]]:
+    """For places in a bucket, or in two of its blocks, the earlier texts that are likely matches, most alike first."""
     ids, blocks, band = bucket["doc_id"].to_numpy(), bucket["block"].to_numpy(), int(bucket["band"].iloc[0])
     prints = np.frombuffer(b"".join(bucket["print"]), np.uint8).reshape(-1, PERMUTATIONS)
     across = bucket["low"].iloc[0] != bucket["high"].iloc[0]
-    keys, texts, sets = bucket["text_key"].tolist(), bucket["text"].tolist(), {}
-    matches = []
     for i in range(len(ids)):
         others = ((ids < ids[i]) & (blocks != blocks[i]) if across else ids < ids[i]).nonzero()[0]
         equal = prints[others] == prints[i]
@@ -170,7 +168,24 @@ def _bucket_matches(bucket: pd.DataFrame, least: float) -> list[tuple[bytes, int
         # a pair is looked at only in the first band that it shares
         bands = equal[likely, : BANDS * BAND].reshape(len(likely), BANDS, BAND).all(axis=2)
         likely = likely[bands.argmax(axis=1) == band]
-        for j in others[likely[np.lexsort((ids[others[likely]], -share[likely]))]].tolist():
+        if len(likely):
+            yield i, others[likely[np.lexsort((ids[others[likely]], -share[likely]))]]
+
+
+def _with_likely_match(bucket: pd.DataFrame, least: float) -> pd.DataFrame:
+    """The rows of a bucket that may match another one by their fingerprints."""
+    may_match = np.zeros(len(bucket), bool)
+    for i, others in _likely_pairs(bucket, least):
+        may_match[i] = may_match[others] = True
+    return bucket[may_match]
+
+
+def _bucket_matches(bucket: pd.DataFrame, least: float) -> list[tuple[bytes, int, float]]:
+    """For texts of a bucket, or of two of its blocks, the most alike earlier one that is confirmed."""
+    ids, keys, texts, sets = bucket["doc_id"].tolist(), bucket["text_key"].tolist(), bucket["text"].tolist(), {}
+    matches = []
+    for i, others in _likely_pairs(bucket, least):
+        for j in others.tolist():
             for k in (i, j):
                 if k not in sets:
                     sets[k] = _shingle_set(texts[k])
@@ -203,12 +218,8 @@ def match_documents(docs: DataFrame, least: float = 0.8) -> DataFrame:
     # of buckets with the same members, the first shows all their pairs
     shared = staged(filled.groupBy("size", "members_0", "members_1").agg(F.min_by("bucket", "band").alias("bucket")).select("bucket", "size"), "buckets")
     members = staged(banded.join(shared, "bucket").withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int")), "members")
-    wanted = unique.join(members.select("text_key").distinct(), "text_key", "left_semi").select("text_key", "doc_id")
-    typed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    full = typed.join(broadcast_if_bounded(staged(wanted, "wanted")), "doc_id").where("unhex(sha2(text, 256)) = text_key").dropDuplicates(["text_key"])
     rows = (
-        members.join(full, "text_key")
-        .join(unique.select("text_key", "print"), "text_key")
+        members.join(unique.select("text_key", "doc_id", "print"), "text_key")
         .withColumn("block", F.pmod(F.xxhash64("text_key"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low", F.least("block", "other"))
@@ -217,12 +228,27 @@ def match_documents(docs: DataFrame, least: float = 0.8) -> DataFrame:
     )
     key, schema = ["bucket", "low", "high"], "text_key binary, match_id long, jaccard double"
 
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.repartition(partitions(spark), *key).sortWithinPartitions(*key)
+
+    def sift(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for bucket in runs(batches, key):
+            if len(bucket) > 1 and len(found := _with_likely_match(bucket, least)):
+                yield found
+
+    # Most texts of a bucket share only its band, so the fingerprints decide which texts are worth sending there.
+    likely = staged(dealt(rows).mapInPandas(sift, rows.schema), "likely-matches")
+    wanted = staged(likely.select("text_key", "doc_id").distinct(), "wanted")
+    typed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    full = typed.join(broadcast_if_bounded(wanted), "doc_id").where("unhex(sha2(text, 256)) = text_key")
+    texts = full.select("text_key", "text").dropDuplicates(["text_key"])
+
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for bucket in runs(batches, key):
             if len(bucket) > 1 and (found := _bucket_matches(bucket, least)):
                 yield frame(found, schema)
 
-    near = rows.repartition(partitions(spark), *key).sortWithinPartitions(*key).mapInPandas(match, schema)
+    near = dealt(likely.join(texts, "text_key")).mapInPandas(match, schema)
     best = near.groupBy("text_key").agg(F.max(F.struct("jaccard", (-F.col("match_id")).alias("order"))).alias("best"))
     matched = unique.join(best, "text_key", "left").where("last_id > doc_id OR best IS NOT NULL").select("text_key", F.col("doc_id").alias("first_id"), "best")
     copy = F.col("doc_id") > F.col("first_id")

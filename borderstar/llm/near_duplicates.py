@@ -87,22 +87,28 @@ def _sketch(shingles: np.ndarray) -> tuple[int, bytes | None, bytes | None]:
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id, n_shingles``, a digest of its set, and its registers (null without words)."""
+    """One row per document: ``doc_id, text_key, n_shingles``, a digest of its set, and its registers (null without words)."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in slices(batch["text"].tolist()):
                 own = batch.iloc[part]
                 sets = shingle_sets(own["text"].tolist())
-                yield frame([(i, *_sketch(s)) for i, s in zip(whole_numbers(own["doc_id"]), sets)], schema)
+                yield frame([(i, k, *_sketch(s)) for i, k, s in zip(whole_numbers(own["doc_id"]), own["text_key"].tolist(), sets)], schema)
 
-    schema = "doc_id long, n_shingles long, set_key binary, registers binary"
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(sketch, schema)
+    schema = "doc_id long, text_key long, n_shingles long, set_key binary, registers binary"
+    return _typed(docs).mapInPandas(sketch, schema)
+
+
+def _typed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and a hash of the text, which tells apart different texts of one doc_id."""
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("text_key"))
 
 
 def _bucket_links(bucket: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
     """Confirmed links of one bucket, or of two of its blocks; at most one fewer than its documents."""
-    ids, blocks, band = bucket["doc_id"].tolist(), bucket["block"].to_numpy(), int(bucket["band"].iloc[0])
+    ids, blocks, band = bucket["set_id"].tolist(), bucket["block"].to_numpy(), int(bucket["band"].iloc[0])
     sizes = bucket["n_shingles"].to_numpy(np.float64)
     sketches = np.frombuffer(b"".join(bucket["registers"]), np.uint16).reshape(len(ids), REGISTERS)
     across = bucket["low"].iloc[0] != bucket["high"].iloc[0]
@@ -149,21 +155,30 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     Returns one row per row of ``docs(doc_id, text, ...)``: ``doc_id, n_shingles, component_id, kept``, where the
     component is named by its smallest doc_id and only that document is kept. A text with fewer than five words
     has its whole word sequence as one shingle. A null or wordless text has no shingles and stays alone. Rows
-    without a doc_id join no group and are kept. Repeated rows are equal sets, so they share a component.
+    without a doc_id join no group and are kept. Repeated rows are equal sets, so they share a component. Different texts
+    of one doc_id are compared each for itself, and may lie in different components.
 
     Two sets at the threshold miss each other in every band with a chance of 4 in 100,000; exact copies never do.
     """
+    return _grouped(docs, percent).select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).withColumn(
+        "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
+    )
+
+
+def _grouped(docs: DataFrame, percent: int) -> DataFrame:
+    """``doc_id, text_key, n_shingles, component_id, first_text`` of each row: the last two name the first text of its group by
+    doc_id and text_key, and are null for a row that joins no group."""
     spark = docs.sparkSession
     sketched = staged(sketch_documents(docs), "sketches")
     unique = staged(
         sketched.where("set_key IS NOT NULL AND doc_id IS NOT NULL")
         .groupBy("set_key")
-        .agg(F.min(F.struct("doc_id", "n_shingles", "registers")).alias("first"))
-        .select("set_key", "first.*"),
+        .agg(F.min(F.struct("doc_id", "text_key", "n_shingles", "registers")).alias("first"))
+        .select("set_key", F.xxhash64("set_key").alias("set_id"), "first.*"),
         "unique-sets",
     )
     banded = unique.select(
-        "doc_id",
+        "set_id",
         F.posexplode(
             F.transform(
                 F.sequence(F.lit(0), F.lit(BANDS - 1)),
@@ -171,19 +186,21 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
             )
         ).alias("band", "bucket"),
     )
-    members_hash = [F.bit_xor(F.xxhash64("doc_id", F.lit(i))).alias(f"members_{i}") for i in (0, 1)]
+    members_hash = [F.bit_xor(F.xxhash64("set_id", F.lit(i))).alias(f"members_{i}") for i in (0, 1)]
     filled = banded.groupBy("bucket").agg(F.min("band").alias("band"), F.count("*").alias("size"), *members_hash)
     alike = ["size", "members_0", "members_1"]
     shared = staged(filled.where("size > 1").groupBy(*alike).agg(F.min_by("bucket", "band").alias("bucket")).select("bucket", "size"), "buckets")
     members = staged(
         banded.join(shared, "bucket").withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int")), "members"
     )
-    wanted = broadcast_if_bounded(members.select("doc_id").distinct())
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(wanted, "doc_id", "left_semi")
-    full = unique.drop("set_key").join(texts, "doc_id").dropDuplicates(["doc_id"])
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    place = ["doc_id", "text_key"]
+    candidates = unique.drop("set_key").join(members.select("set_id").distinct(), "set_id", "left_semi")
+    wanted = broadcast_if_bounded(staged(candidates.select(*place), "wanted"))
+    texts = _typed(docs).join(wanted, place, "left_semi")
+    full = candidates.join(texts, place).drop(*place).dropDuplicates(["set_id"])
+    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     rows = (
-        members.join(full, "doc_id")
+        members.join(full, "set_id")
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low", F.least("block", "other"))
@@ -198,23 +215,32 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
                 yield frame(found, "src long, dst long")
 
     links = rows.repartition(partitions(spark), *key).sortWithinPartitions(*key).mapInPandas(link, "src long, dst long")
-    linked = connected_components(links)
-    components = staged(
-        unique.select("set_key", "doc_id")
-        .join(linked, F.col("doc_id") == F.col("id"), "left")
-        .select("set_key", F.coalesce("component", "doc_id").alias("component")),
-        "components",
-    )
-    component = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("component")), F.col("doc_id"))
+    linked = unique.select("set_key", "set_id", *place).join(connected_components(links).withColumnRenamed("id", "set_id"), "set_id", "left")
+    linked = staged(linked.withColumn("component", F.coalesce("component", "set_id")), "linked-sets")
+    firsts = linked.groupBy("component").agg(F.min(F.struct(*place)).alias("first"))
+    groups = linked.select("set_key", "component").join(firsts, "component").select("set_key", "first")
+    component = F.when(F.col("doc_id").isNotNull(), F.col("first"))
     return (
         sketched.drop("registers")
-        .join(components, "set_key", "left")
-        .select("doc_id", "n_shingles", component.alias("component_id"))
-        .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+        .join(staged(groups, "components"), "set_key", "left")
+        .select(*place, "n_shingles", component["doc_id"].alias("component_id"), component["text_key"].alias("first_text"))
     )
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group left, the one with the smallest doc_id. Repeated rows of it all stay."""
-    dropped = near_duplicate_groups(docs, percent).where("NOT kept").select("doc_id").distinct()
-    return docs.join(broadcast_if_bounded(staged(dropped, "dropped")), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each group left, that with the smallest doc_id. Of a repeated row one stays.
+
+    Different texts of one doc_id are judged each for itself. Rows without a doc_id all stay, and so do texts without words,
+    but for repeats of the same doc_id.
+    """
+    key = "text_key"
+    while key in docs.columns:
+        key = f"_{key}"
+    place = ["doc_id", "text_key"]
+    rows = staged(_grouped(docs, percent).where("doc_id IS NOT NULL").groupBy(*place).agg(
+        F.count("*").alias("n"), F.bool_or((F.col("doc_id") != F.col("component_id")) | (F.col("text_key") != F.col("first_text"))).alias("is_copy")
+    ).where("n > 1 OR is_copy"), "copies").withColumnRenamed("text_key", key)
+    place, keyed = ["doc_id", key], docs.withColumn(key, F.xxhash64(F.col("text").cast("string")))
+    others = keyed.join(broadcast_if_bounded(rows.select(*place)), place, "left_anti")
+    repeated = keyed.join(broadcast_if_bounded(rows.where("NOT coalesce(is_copy, false)").select(*place)), place, "left_semi")
+    return others.unionByName(repeated.dropDuplicates(place)).select(docs.columns)
