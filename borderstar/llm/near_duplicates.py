@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from borderstar.llm.components import connected_components
-from borderstar.llm.staging import frame, partitions, runs, staged, whole_numbers
+from borderstar.llm.staging import frame, partitions, release_memory, runs, staged, whole_numbers
 from borderstar.llm.words import shingle_sets, slices
 from borderstar.operators.joins import broadcast_if_bounded
 
@@ -91,6 +91,7 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            release_memory()
             for part in slices(batch["text"].tolist()):
                 own = batch.iloc[part]
                 sets = shingle_sets(own["text"].tolist())
@@ -210,6 +211,7 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     key = ["bucket", "low", "high"]
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release_memory()
         for bucket in runs(batches, key):
             if len(bucket) > 1 and (found := _bucket_links(bucket, percent)):
                 yield frame(found, "src long, dst long")

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from borderstar.llm.staging import frame, partitions, staged, whole_numbers
+from borderstar.llm.staging import frame, partitions, release_memory, staged, whole_numbers
 from borderstar.llm.tokens import word_encoder
 from borderstar.llm.words import slices
 
@@ -68,6 +68,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = word_encoder(tokenizer_file)
         for batch in batches:
+            release_memory()
             for part in slices(batch["text"].tolist()):
                 own = batch.iloc[part]
                 ids = [np.append(np.frombuffer(i, encoder.dtype), encoder.dtype.type(END_ID)) for i in encoder.encode([t or "" for t in own["text"]])]
@@ -136,6 +137,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = LENGTH) -
     order = ["place", "doc_id", "start"]
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release_memory()
         sequences = _Sequences(TaskContext.get().partitionId() << 33, length)
         for batch in batches:
             columns = [batch[c] for c in ("start", "ids", "doc_tokens", "width")]

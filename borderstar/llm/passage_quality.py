@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from borderstar.llm.labelled import labelled_sample, logistic
+from borderstar.llm.staging import release_memory
 from borderstar.llm.words import slices, word_hashes
 
 PASSAGE_WORDS = 100
@@ -150,6 +151,7 @@ def quality_scorer(docs: DataFrame, labels: DataFrame, held_out: Column) -> Call
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
+        release_memory()
         plain = [t or "" for t in texts]
         scores = [network.scores(*passage_features(plain[part])) for part in slices(plain)]
         return pd.Series(np.concatenate(scores) if scores else [], dtype=float)

@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from borderstar.llm.staging import frame, whole_numbers
+from borderstar.llm.staging import frame, release_memory, whole_numbers
 from borderstar.llm.words import slices
 
 KINDS = ("assign", "access", "hex")
@@ -366,6 +366,7 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def mask(texts: pd.Series) -> pd.Series:
+        release_memory()
         return pd.Series([None if t is None else masked(t, scan(t)[1]) for t in texts], dtype=object)
 
     clean = docs.withColumn("text", mask(F.col("text").cast("string")))

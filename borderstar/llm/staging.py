@@ -5,12 +5,14 @@ A written table cuts the lineage, so a lost executor costs at most the tasks it
 
 from __future__ import annotations
 
+import ctypes
 import shutil
 import tempfile
 from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 import borderstar
@@ -53,6 +55,17 @@ def runs(batches: Iterable[pd.DataFrame], by: Sequence[str]) -> Iterator[pd.Data
         yield pd.concat(held, ignore_index=True) if len(held) > 1 else held[0]
 
 
+def release_memory() -> None:
+    """Gives memory that earlier batches and jobs left unused in this worker back to the system.
+
+    Workers live on between jobs and share an executor's memory with Spark itself.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)
+
+
 _shipped: set[str] = set()
 
 

@@ -54,7 +54,7 @@ _APART = re.compile(r"[!-/:-@\[-`{-~\xa1-\xa9\xab-\xb4\xb6-\xb9\xbb-\xbf\xd7\xf7
 
 
 #: Words that a worker keeps at most with their ids; beyond that it starts afresh.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 250_000
 
 
 class WordEncoder:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from borderstar.llm.labelled import labelled_sample, logistic
+from borderstar.llm.staging import release_memory
 from borderstar.llm.words import shingle_sets
 
 WINDOW_WORDS = 12
@@ -122,6 +123,7 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, held_out: Column) -> Cal
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
+        release_memory()
         x = np.array([_features(gains(t or "", model.toxic, model.ordinary)) for t in texts])
         return pd.Series(logistic(x @ np.array(model.coefficients)) if len(x) else [], dtype=float)
 
