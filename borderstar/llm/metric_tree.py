@@ -26,6 +26,9 @@ from borderstar.llm.staging import frame, partitions, staged
 
 PAGE = 128
 FANOUT = 16
+#: Whole numbers up to this size are exact as floating-point numbers.
+EXACT = 1 << 53
+LONG = (1 << 63) - 1
 TREE_ROWS = 16384
 QUERY_ROWS = 1024
 
@@ -81,15 +84,25 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray, largest: float) -> Tree:
     return Tree(centres, radii, parents, leaf, start, end, ids[order], vectors[order], _distances(lifted[order], centres[own_centre]))
 
 
+def _exact_scores(vectors: np.ndarray, query: np.ndarray) -> list[int]:
+    """Inner products in whole numbers of any size; beyond the range of a long they count as its end."""
+    whole = [int(x) for x in query.tolist()]
+    return [max(-LONG, min(LONG, sum(int(x) * y for x, y in zip(v, whole)))) for v in vectors.tolist()]
+
+
 def search(tree: Tree, query_id: int, query: np.ndarray, k: int, largest: float) -> list[tuple[int, int]]:
     """The ``k`` highest products with vectors of other ids: ``(score, -vec_id)``, best first."""
     lifted = np.append(query, 0.0)
     size = float(query @ query) + largest**2
+    error = (len(query) + 8) * 2.0**-50  # bounds the rounding of sums over the components, relative to their size
+    rounded = size >= EXACT
     best: list[tuple[int, int]] = []  # a heap with the worst on top
 
     def reach() -> float:
         """The distance beyond which nothing can enter the result; rounding errors stay within the added slack."""
-        return np.inf if len(best) < k else np.sqrt(max(size - 2 * best[0][0], 0.0)) * (1 + 1e-9) + 1e-4
+        if len(best) < k or best[0][0] == -LONG:
+            return np.inf
+        return np.sqrt(max(size - 2 * best[0][0], 0.0) + error * size) * (1 + 1e-9) + error * np.sqrt(size) + 1e-4
 
     distance = float(_distances(tree.centres[0], lifted))
     open_pages = [(max(distance - tree.radii[0], 0.0), 0, distance)]
@@ -103,8 +116,10 @@ def search(tree: Tree, query_id: int, query: np.ndarray, k: int, largest: float)
             near = np.flatnonzero(np.abs(distance - tree.centre_distance[rows]) <= limit) + tree.start[node]
             scores = tree.vectors[near] @ query
             if len(best) == k:
-                near, scores = near[scores >= best[0][0]], scores[scores >= best[0][0]]
-            for score, vec_id in zip(scores.tolist(), tree.ids[near].tolist()):
+                likely = scores >= best[0][0] - error * size * rounded
+                near, scores = near[likely], scores[likely]
+            exact = _exact_scores(tree.vectors[near], query) if rounded else scores.tolist()
+            for score, vec_id in zip(exact, tree.ids[near].tolist()):
                 if vec_id != query_id:
                     (heapq.heappush if len(best) < k else heapq.heappushpop)(best, (int(score), -vec_id))
         else:
@@ -126,7 +141,8 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024) -> DataFrame:
     """For every row of ``vectors(vec_id, embedding, ...)`` that is a query, the ``k`` best among all other rows.
 
-    Components are multiplied by ``scale`` and rounded down, and the score is the whole-number inner product. Returns
+    Components are multiplied by ``scale`` and rounded down, and the score is the whole-number inner product, exact for
+    components of any size; products beyond the range of a long count as its end. Returns
     ``query_id, rank, vec_id, score``, ties going to the smaller id; fewer than ``k`` rows if there are fewer others.
     Rows without an id, and vectors that are null, or hold nulls, infinities or NaN, take no part. Shorter vectors are
     padded with zeros. Of query rows with the same id one is searched for.

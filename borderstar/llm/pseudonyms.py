@@ -2,8 +2,8 @@
 
 Each value is permuted within its format by a keyed Feistel network: in every round, the characters at even or odd
 places move on by an amount that depends on the key and on all the others. So equal values get equal pseudonyms in all
-documents, different ones different pseudonyms, and whoever has the key can undo them. Everything is column
-expressions; no Python runs on the executors.
+documents, different ones different pseudonyms, and whoever has the key can undo them. A card or phone number has the
+same digits however it is written. Everything is column expressions; no Python runs on the executors.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ ANY = r"(?<![A-Za-z0-9._%+-])(?:" + "|".join(PATTERNS.values()) + r")(?!(?!(?<=-
 _CARD_START, _CARD_END = r"(?<![A-Za-z0-9_%+])(?<![^A-Za-z][.])", r"(?![A-Za-z0-9_]|[A-Za-z0-9._%+-]*@)"
 _CARD_GROUPS = ["[0-9]{13,19}", *(f"[0-9]{{4,}}(?:[ -][0-9]{{4,}}){{{n}}}[ -][0-9]+" for n in range(4))]
 
+#: The last digits of a phone number, which are permuted. What stands before them is a country code or a dialling prefix.
+NATIONAL = 10
+
 #: Days from 1900-01-01 to 2099-12-31 are 229 x 319, so a day is a pair of numbers that a Feistel network can permute.
 FIRST_DAY, FACTORS = "DATE'1900-01-01'", (229, 319)
 
@@ -47,17 +50,27 @@ def _luhn_sum(digits: str) -> str:
     return f"aggregate(transform(reverse({digits}), (d, n) -> if(n % 2 = 1, {double}, cast(d AS int))), 0, (a, d) -> a + d)"
 
 
-def _characters(text: str, key: str) -> str:
-    """SQL for ``text`` with its letters and digits permuted within their kind.
+def _characters(text: str, key: str, leading: str = "false") -> str:
+    """SQL for ``text`` with its letters and digits permuted within their kind; what stands between them has no influence.
 
-    The first digit of a group stays 0 or 1 if it is, and else from 2 to 9, as phone numbers and areas require.
+    ``leading`` is SQL for the places (n, counted from 0, of s) whose digit stays 0 or 1 if it is, and else from 2 to 9.
     """
-    code = f"transform(split({text}, ''), c -> ascii(c))"
-    first = f"(n = 0 OR element_at({code}, n) NOT BETWEEN 48 AND 57)"
-    low = f"transform({code}, (c, n) -> CASE WHEN c BETWEEN 48 AND 57 THEN if({first}, if(c < 50, c, 50), 48) WHEN c BETWEEN 97 AND 122 THEN 97 WHEN c BETWEEN 65 AND 90 THEN 65 ELSE c END)"
-    size = f"transform({code}, (c, n) -> CASE WHEN c BETWEEN 48 AND 57 THEN if({first}, if(c < 50, 1, 8), 10) WHEN c BETWEEN 97 AND 122 OR c BETWEEN 65 AND 90 THEN 26 ELSE 1 END)"
+    code = f"transform(regexp_extract_all({text}, '[A-Za-z0-9]', 0), c -> ascii(c))"
+    first = f"exists(array(size({code})), s -> {leading})"
+    low = f"transform({code}, (c, n) -> CASE WHEN c > 96 THEN 97 WHEN c > 64 THEN 65 WHEN {first} THEN if(c < 50, c, 50) ELSE 48 END)"
+    size = f"transform({code}, (c, n) -> CASE WHEN c > 64 THEN 26 WHEN {first} THEN if(c < 50, 1, 8) ELSE 10 END)"
     start = f"transform(zip_with({code}, {low}, (c, l) -> c - l), c -> cast(c AS bigint))"
-    return f"array_join(zip_with({_feistel(start, size, key)}, {low}, (c, l) -> char(c + l)), '')"
+    new = f"zip_with({_feistel(start, size, key)}, {low}, (c, l) -> char(c + l))"
+    return f"array_join(zip_with(split({text}, '[A-Za-z0-9]', -1), {new}, (b, c) -> concat(b, coalesce(c, ''))), '')"
+
+
+def _ssn_pseudonym(key: str) -> str:
+    """SQL for another valid social security number: areas 001 to 899 but 666, and no part all zeros."""
+    area, group, serial = (f"cast(substr(m, {at}, {n}) AS bigint)" for at, n in ((1, 3), (5, 2), (8, 4)))
+    valid = f"{area} BETWEEN 1 AND 899 AND {area} <> 666 AND {group} > 0 AND {serial} > 0"
+    moved = _feistel(f"array({area} - if({area} > 666, 2, 1), {group} - 1, {serial} - 1)", "array(898, 99, 9999)", key)
+    written = "format_string('%03d-%02d-%04d', v[0] + if(v[0] > 664, 2, 1), v[1] + 1, v[2] + 1)"
+    return f"if({valid}, element_at(transform(array({moved}), v -> {written}), 1), NULL)"
 
 
 def _date_pseudonym(date: str, key: str) -> str:
@@ -84,16 +97,18 @@ def _pseudonym(key: str) -> str:
     order = "CASE WHEN m LIKE '%-%' THEN 'yyyy-MM-dd' WHEN try_to_timestamp(replace(m, '.', '/'), 'd/M/yyyy') IS NULL THEN 'MM/dd/yyyy' ELSE 'dd/MM/yyyy' END"
     unpadded = "m RLIKE '(^|[/.-])[0-9]([/.-]|$)'"
     written = f"date_format({new_date}, if({unpadded}, replace(replace({order}, 'MM', 'M'), 'dd', 'd'), {order}))"
-    card = _characters("substr(m, 1, length(m) - 1)", key)
+    card = _characters("substr(m, 1, length(m) - 1)", key, "n = 0")
+    national = f"regexp_extract(m, '(?:[0-9][^0-9]*){{1,{NATIONAL}}}$', 0)"
+    phone = f"concat(substr(m, 1, length(m) - length({national})), {_characters(national, key, 's - n IN (7, 10)')})"
     check = _luhn_sum("regexp_extract_all(concat(p, '0'), '[0-9]', 0)")
     with_check = f"element_at(transform(array({card}), p -> concat(p, (10 - {check} % 10) % 10)), 1)"
     return f"""CASE
         WHEN {is_a['email']} THEN concat({_characters("substring_index(m, '@', 1)", key)}, '@', substring_index(m, '@', -1))
         WHEN {is_a['ip']} THEN if(forall({octets}, o -> o < 256), array_join({moved}, '.'), NULL)
         WHEN {is_a['date']} THEN if(year({date}) BETWEEN 1900 AND 2099, if(m LIKE '%.%', replace({written}, '/', '.'), {written}), NULL)
-        WHEN {is_a['ssn']} THEN {_characters('m', key)}
+        WHEN {is_a['ssn']} THEN {_ssn_pseudonym(key)}
         WHEN {is_a['card']} THEN if({_luhn_sum(digits)} % 10 = 0, {with_check}, NULL)
-        WHEN {is_a['phone']} AND size({digits}) BETWEEN 8 AND 15 THEN {_characters('m', key)}
+        WHEN {is_a['phone']} AND size({digits}) BETWEEN 8 AND 15 THEN {phone}
     END"""
 
 
@@ -113,8 +128,9 @@ def _with_cards(docs: DataFrame, text: str) -> DataFrame:
 def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with every valid value in column ``text`` replaced, and the number of them in ``n_replaced``.
 
-    Values are e-mail addresses (the part before @), IPv4 addresses, dates from 1900 to 2099, social security numbers,
-    payment card numbers with a right check digit (their pseudonyms have one too), and phone numbers. All else stays
+    Values are e-mail addresses (the part before @), IPv4 addresses, dates from 1900 to 2099, valid social security numbers,
+    payment card numbers with a right check digit (their pseudonyms have one too), and phone numbers (their last
+    ``NATIONAL`` digits, so that they are linked with and without a country code). All else stays
     as it is; a null text stays null, with none replaced. An existing column ``n_replaced`` is overwritten.
     """
     cards = F.regexp_extract_all(F.col(text), F.col("cards of text"), F.lit(0))

@@ -1,7 +1,7 @@
 """Finds credentials in texts, also inside encoded and compressed passages.
 
 A worklist holds layers of a text, at first the text itself. Each layer is searched for secrets, then unwrapped:
-percent and Unicode escapes give one layer, and every base64 run that holds text or compressed text another. New
+escapes of URLs, JSON and HTML give one layer, and every base64 run that holds text or compressed text another. New
 layers join the worklist until none is new; a layer seen before is not opened again, so self-reproducing archives
 end too. Each layer knows which characters of the original text its own characters came from.
 
@@ -16,6 +16,7 @@ import binascii
 import bz2
 import codecs
 import hashlib
+import html
 import itertools
 import lzma
 import re
@@ -39,10 +40,12 @@ _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 
+#: However many backslashes stand before an escape, as in JSON within JSON, they belong to it.
 _ESCAPE = re.compile(
-    r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+|\\U[0-9A-Fa-f]{8}|\\u\{[0-9A-Fa-f]{1,6}\}"
-    r"|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};"
+    r"(?:%[0-9A-Fa-f]{2})++|(?<!\\)(?:(?:\\++u[0-9A-Fa-f]{4})++|(?:\\++x[0-9A-Fa-f]{2})++|\\++(?:U[0-9A-Fa-f]{8}|u\{[0-9A-Fa-f]{1,6}\}|[\"'/]))"
+    r"|&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z][A-Za-z0-9]{1,31});"
 )
+_UNIT = re.compile(r"%..|\\+[^\\]+")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 #: Full lines of base64 and the shorter one after them. Lines may be quoted or indented, and their ends may be escaped.
 _LINE_END = r"[ \t]*+(?:\r?\n|\r|(?:\\r)?\\n)[ \t>#*]*+(?!--)"
@@ -90,39 +93,50 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def _unescape(match: str) -> str | None:
-    """The characters that a run of escapes stands for, or null if it stands for none."""
-    try:
-        if match[0] == "%":
-            return bytes.fromhex(match.replace("%", "")).decode()
-        if match[:2] == "\\x":
-            return bytes.fromhex(match.replace("\\x", "")).decode()
-        if match[:3] == "\\u{":
-            return chr(int(match[3:-1], 16))
-        if match[0] == "\\":
-            codes = re.findall(r"[0-9A-Fa-f]{8}|[0-9A-Fa-f]{4}", match)
-            return "".join(chr(int(c, 16)) for c in codes).encode("utf-16", "surrogatepass").decode("utf-16")
-        return chr(int(match[3:-1], 16) if match[2] in "xX" else int(match[2:-1]))
-    except (ValueError, OverflowError):
-        return None
+def _unescape(run: str) -> tuple[str, list[int]]:
+    """What a run of escapes stands for, and how many characters of the run each character of that takes.
+
+    Bytes that aren't UTF-8 and halves of surrogate pairs become lone surrogates. Escapes without a meaning give nothing.
+    """
+    if run[0] == "&":
+        plain = html.unescape(run)
+        return ("", []) if plain == run or not plain else (plain, [len(run) - len(plain) + 1] + [1] * (len(plain) - 1))
+    mark = "%" if run[0] == "%" else run.lstrip("\\")[0]
+    if mark in "\"'/":
+        return mark, [len(run)]
+    if mark == "U" or run[-1] == "}":
+        code = int(run.lstrip("\\uU").strip("{}"), 16)
+        return (chr(code), [len(run)]) if code < 0x110000 else ("", [])
+    units = _UNIT.findall(run)
+    if mark == "u":
+        plain = b"".join(int(u[-4:], 16).to_bytes(2, "little") for u in units).decode("utf-16-le", "surrogatepass")
+        taken = [1 + (c > "\uffff") for c in plain]
+    else:
+        plain = bytes(int(u[-2:], 16) for u in units).decode("utf-8", "surrogateescape")
+        taken = [1 if c < "\x80" or "\udc80" <= c <= "\udcff" else len(c.encode()) for c in plain]
+    widths = map(len, units)
+    return plain, [sum(itertools.islice(widths, n)) for n in taken]
 
 
 def _escaped_layer(layer: Layer) -> Iterator[Layer]:
-    if not any(mark in layer.text for mark in ("%", "\\", "&#")):
+    if not any(mark in layer.text for mark in "%\\&"):
         return
-    texts, starts, ends, at = [], [], [], 0
+    texts, places, widths, at, length = [], [], [], 0, 0
     for m in _ESCAPE.finditer(layer.text):
-        if (plain := _unescape(m.group())) is None:
+        plain, taken = _unescape(m.group())
+        if not plain:
             continue
-        kept = np.arange(at, m.start())
-        edges = m.start() + np.arange(len(plain) + 1) * (m.end() - m.start()) // max(len(plain), 1)
         texts += [layer.text[at : m.start()], plain]
-        starts += [kept, edges[:-1]]
-        ends += [kept + 1, edges[1:]]
+        length += m.start() - at + len(plain)
+        places += range(length - len(plain), length)
+        widths += taken
         at = m.end()
     if texts:
-        kept = np.arange(at, len(layer.text))
-        yield layer.part("".join([*texts, layer.text[at:]]), np.concatenate([*starts, kept]), np.concatenate([*ends, kept + 1]))
+        text = "".join([*texts, layer.text[at:]])
+        width = np.ones(len(text), int)
+        width[places] = widths
+        ends = np.cumsum(width)
+        yield layer.part(text, ends - width, ends)
 
 
 def _opener(head: bytes):

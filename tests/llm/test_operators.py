@@ -8,6 +8,7 @@ import itertools
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -19,6 +20,7 @@ from tokenizers import Tokenizer
 from borderstar.llm import (
     byte_pairs,
     fingerprints,
+    labelled,
     language_model,
     metric_tree,
     near_duplicates,
@@ -107,6 +109,34 @@ def test_secrets_are_found_through_layers(spark):
         assert "abcdef123456XYZ" not in secret_scan.masked(before + text, spans)
 
 
+def test_secrets_are_found_in_damaged_and_doubled_escapes():
+    # an invented secret
+    secret = "password=abcdef123456XYZ"
+    percent, hexed, coded = ("".join(form.format(ord(c)) for c in f"a {secret} b") for form in ("%{:02X}", r"\x{:02x}", r"\u{:04x}"))
+    cases = [
+        percent + "%E9" + percent, hexed + r"\xff", r"\ud800" + coded, coded.replace("\\", "\\\\"), r"password\\u003dabcdef123456XYZ",
+        r"\"password\": \"abcdef123456XYZ\"", r"\\\"password\\\":\\\"abcdef123456XYZ\\\"", "password&quot;:&quot;abcdef123456XYZ&quot;",
+        "password&amp;quot;:&amp;quot;abcdef123456XYZ", "password&equals;abcdef123456XYZ",
+    ]
+    for text in cases:
+        spans = [s for s in secret_scan.scan(f"see {text} end")[1] if s[1] == 0]
+        assert spans and all(4 <= a < b <= 4 + len(text) for a, _, b in spans), text
+    start, _, end = secret_scan.scan("%C3%A9%F0%9F%98%80%FF%20" + percent)[1][0]
+    assert (start, end) == (24 + 6, 24 + 6 + 3 * len(secret))
+
+
+def test_openly_standing_secrets_equal_the_plain_patterns(texts):
+    # invented credentials
+    rng = random.Random(8)
+    parts = ["password", "PassWD", "api_key", "apikey", "token", "secret", "=", ":", " ", '"', "'", "AKIA", "ABCDEF012345", "abcdef0123456789", "0a1b2c3d", "-_/+", "\n", "é", "%3D"]
+    kinds = [
+        (r"""(?a:(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""", 2, 12), ("AKIA[A-Z0-9]+", 0, 18), ("[0-9a-f]+", 0, 16),
+    ]
+    for text in [t or "" for t in texts] + ["".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(3000)]:
+        plain = [(m.start(), k, m.end()) for k, (pattern, group, least) in enumerate(kinds) for m in re.finditer(pattern, text) if len(m.group(group)) >= least]
+        assert secret_scan.scan(text)[0] == sorted(plain)
+
+
 @pytest.mark.parametrize("width", [64, 70, 76])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n", "\n> ", r"\n"])
 def test_secrets_are_found_across_wrapped_lines(width, line_end):
@@ -234,6 +264,19 @@ def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     assert len(got) == 18 * 5
 
 
+@pytest.mark.parametrize("scale", [1 << 10, 1 << 17, 1 << 31])
+def test_products_of_large_vectors_are_exact(scale):
+    """Up to 2**53 floating-point sums are exact, up to 2**63 the scores fit, and beyond that they count as the largest."""
+    rng = np.random.default_rng(6)
+    vectors = np.floor(rng.uniform(20, 90, size=(400, 64)) * scale)
+    largest = float(np.sqrt((vectors**2).sum(axis=1)).max()) * (1 + 1e-12)
+    tree = metric_tree.build_tree(np.arange(400), vectors, largest)
+    for q in range(0, 400, 40):
+        scores = [min(sum(int(a) * int(b) for a, b in zip(v, vectors[q])), 2**63 - 1) for v in vectors]
+        best = sorted(((s, -i) for i, s in enumerate(scores) if i != q), reverse=True)[:10]
+        assert metric_tree.search(tree, q, vectors[q], 10, largest) == best
+
+
 def test_language_model_equals_a_plain_one(docs, texts):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     tokens = {i: [*(t or "").translate(lower).split(), "<end>"] for i, t in enumerate(texts)}
@@ -292,6 +335,26 @@ def test_pseudonyms_of_values_beside_others(spark):
     assert got[len(hidden) :] == kept
 
 
+def test_values_are_linked_however_they_are_written(spark):
+    # invented numbers; the card number is the usual test number
+    cards = ["4111 1111 1111 1111", "4111111111111111", "4111-1111-1111-1111"]
+    phones = ["724-555-3457", "(724) 555-3457", "724.555.3457", "724-5553457", "+1 724 555 3457", "+1 (724) 555-3457"]
+    new = [r.text for r in pseudonymized(spark, [*cards, *phones])]
+    shape = [re.sub("[0-9]", "#", t) for t in [*cards, *phones]]
+    assert [re.sub("[0-9]", "#", t) for t in new] == shape
+    digits = [re.sub("[^0-9]", "", t) for t in new]
+    assert len(set(digits[:3])) == 1 and digits[0] != cards[1] and len({d[-10:] for d in digits[3:]}) == 1 and digits[3] != "7245553457"
+
+
+def test_social_security_numbers_stay_valid(spark):
+    # invented numbers
+    valid = [f"{area:03}-{group:02}-{serial:04}" for area in (1, 665, 667, 899) for group in (1, 50, 99) for serial in range(1, 10000, 1111)]
+    wrong = ["000-12-3456", "666-12-3456", "900-12-3456", "123-00-4567", "123-45-0000"]
+    new = [r.text for r in pseudonymized(spark, [*valid, *wrong])]
+    assert new[len(valid) :] == wrong and len({*new}) == len(new)
+    assert all(re.fullmatch(r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}", t) for t in new[: len(valid)])
+
+
 def pseudonymized(spark, texts):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     return pseudonyms.pseudonymize(rows, "key").orderBy("doc_id").collect()
@@ -303,6 +366,15 @@ def test_date_pseudonyms_are_a_permutation(spark):
     assert new.where("n_replaced = 1").select("text").distinct().count() == days.count()
 
 
+def test_repeated_and_long_documents_do_not_enlarge_the_sample(spark):
+    rows = [(i, f"text {i}") for i in range(40)] + [(0, "again")] * 500 + [(1, "text 1")] * 500 + [(50, "x" * (labelled.LONGEST + 1))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    known = spark.createDataFrame([(i, i % 2) for i in [*range(40), 50, 0, 0]], "doc_id long, toxic int")
+    sample = labelled.labelled_sample(docs, known, "toxic", F.lit(False), 30)
+    assert len(sample) == 40 and sample["text"].str.len().max() < 10
+    assert len(labelled.labelled_sample(docs, known, "toxic", F.lit(False), 5)) <= 10
+
+
 @pytest.mark.parametrize("score", [toxicity.score_toxicity, passage_quality.score_quality])
 def test_classifiers_score_every_row(docs, labels, texts, score):
     for known in (labels, labels.where("false")):
