@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from borderstar.operators import is_bounded, non_empty_report, null_profile, profile_columns
 from borderstar.plans import (
-    analytics, catalog, cleaning, deliveries, delivery_keys, dimensions, disclosure, fact, labels, matching, nowcast, quality,
+    analytics, catalog, cleaning, deliveries, delivery_keys, dimensions, disclosure, fact, labels, matching, monthly, nowcast, quality,
     releases, seasonality, shifts, staging, star,
 )
 from borderstar.schemas import FACT_NAMES, RAW_ARRIVALS, RAW_NAMES
@@ -165,6 +165,21 @@ def load_sas_deliveries(spark: SparkSession, d: str) -> DataFrame:
     return deliveries.delivery_report(spark, root, exports)
 
 
+def process_monthly_deliveries(spark: SparkSession, d: str) -> DataFrame:
+    """Takes in all arrivals and then the monthly SAS exports, offered twice; returns the clean, current row of every record."""
+    root, states, small = work_dir(spark, "monthly-fact"), _states(spark, d), _small_dims(spark, d)
+    monthly.begin(spark, root)
+    monthly.load_deliveries(spark, root, _raw(spark, d).withColumn("delivery", F.lit("arrivals")), states, small)
+    files = _exports(spark, d).select(F.col("file_id").cast("string").alias("delivery"), "content")
+    for _ in range(2):  # the second offer finds every delivery loaded and adds nothing
+        new = monthly.not_loaded(spark, root, files)
+        if not new.isEmpty():
+            monthly.load_deliveries(spark, root, transport.read_observations(new, RAW_ARRIVALS), states, small)
+    for r in monthly.read_log(spark, root).collect():
+        logger.info("delivery %s: %d rows, %d held back, %d new records, %d replaced", r.delivery, r.n_rows, r.n_quarantined, r.n_new, r.n_replaced)
+    return monthly.read_current(spark, root)
+
+
 def create_star_tables(spark: SparkSession, d: str) -> DataFrame:
     """Creates, fills, resets and drops the star schema in a database of its own; reports each table's rows."""
     location = work_dir(spark, "star_schema")

@@ -7,6 +7,8 @@ the arrivals are never shuffled for it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,8 +37,8 @@ def map_unlisted_states(raw: DataFrame, states: DataFrame, broadcast: bool = Fal
 QUARANTINE_REASONS = ["missing_period", "missing_mode", "missing_state", "unknown_state"]
 
 
-def quarantine_reason(raw: DataFrame, states: DataFrame, broadcast: bool = False) -> DataFrame:
-    """All raw columns plus ``reason``: the first failing rule, null for a clean row."""
+def quarantine_reason(raw: DataFrame, states: DataFrame, broadcast: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns in ``keep``, all raw columns and ``reason``: the first failing rule, null for a clean row."""
     joined = flag_listed(raw, "i94addr", states, "state_id", "_listed", broadcast)
     reason = (
         F.when(F.col("i94yr").isNull() | F.col("i94mon").isNull(), "missing_period")
@@ -44,7 +46,7 @@ def quarantine_reason(raw: DataFrame, states: DataFrame, broadcast: bool = False
         .when(F.col("i94addr").isNull(), "missing_state")
         .when(~F.col("_listed"), "unknown_state")
     )
-    return joined.select(*RAW_NAMES, reason.alias("reason"))
+    return joined.select(*keep, *RAW_NAMES, reason.alias("reason"))
 
 
 def version_order() -> list:
