@@ -848,8 +848,9 @@ def travellers_present_by_state_day(latest: DataFrame) -> DataFrame:
         .agg(F.sum("departed").alias("departed"), F.sum("open").alias("open"), F.max("arrival").alias("arrival"))
     )
     so_far = Window.partitionBy("i94addr_id").orderBy("day")
-    last_day = changes.agg(F.max("arrival")).scalar()
-    levels = changes.where(F.col("day") <= last_day).select(
+    last_day = F.col("last_day")
+    with_end = changes.withColumn("last_day", F.max("arrival").over(Window.partitionBy()))  # one row per state and day
+    levels = with_end.where(F.col("day") <= last_day).select(
         "i94addr_id", "day", F.sum("departed").over(so_far).alias("n_departed"), F.sum("open").over(so_far).alias("n_open"),
         F.coalesce(F.date_sub(F.lead("day").over(so_far), 1), last_day).alias("until"),
     )

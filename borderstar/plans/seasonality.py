@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from borderstar.functions import double_to_int
+from borderstar.sources import work_dir, write_parquet
 
 MONTHS = list(range(1, 13))
 
@@ -35,26 +36,29 @@ def monthly_profiles(counts: DataFrame) -> DataFrame:
     per_month = counts.groupBy("i94port_id", "i94mon").agg(F.sum("n").alias("n"))
     wide = per_month.groupBy("i94port_id").pivot("i94mon", MONTHS).agg(F.first("n")).na.fill(0)
     total = sum((F.col(str(m)) for m in MONTHS), F.lit(0))
-    peak = F.max(F.struct("n", F.negative("i94mon").alias("neg"), "i94mon"))
-    peaks = per_month.groupBy("i94port_id").agg(peak.alias("_p")).select("i94port_id", F.col("_p.i94mon").alias("peak_month"))
-    shares = wide.select(
-        "i94port_id", total.cast("long").alias("n"), *[(F.col(str(m)) / total).alias(f"m{m}") for m in MONTHS]
+    peak = F.greatest(*[F.struct(F.col(str(m)).alias("n"), F.lit(-m).alias("neg"), F.lit(m).alias("m")) for m in MONTHS])
+    return wide.select(
+        "i94port_id", total.cast("long").alias("n"), peak["m"].alias("peak_month"), *[(F.col(str(m)) / total).alias(f"m{m}") for m in MONTHS]
     )
-    return shares.join(peaks, "i94port_id")
 
 
 def cluster_ports_by_seasonality(arrivals: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """(i94port_id, n, peak_month, cluster, cluster_peak_month, cluster_ports): ports grouped by profile.
 
     K-means over the twelve monthly shares puts ports with similar seasonal curves together; each cluster is
-    described by its number of ports and its own peak month (largest mean share).
+    described by its number of ports and its own peak month (largest mean share). The profiles are written once, so the
+    passes of k-means and the result don't read the arrivals again.
     """
-    profiles = monthly_profiles(monthly_counts(arrivals))
+    spark = arrivals.sparkSession
+    path = work_dir(spark, "port-profiles")
+    computed = monthly_profiles(monthly_counts(arrivals))
+    write_parquet(computed, path)
+    profiles = spark.read.schema(computed.schema).parquet(path)
     features = VectorAssembler(inputCols=[f"m{m}" for m in MONTHS], outputCol="features").transform(profiles)
     n_ports = profiles.count()  # one row per port: a small, aggregated table
     if n_ports == 0:
         empty = "i94port_id string, n bigint, peak_month int, cluster int, cluster_peak_month int, cluster_ports bigint"
-        return arrivals.sparkSession.createDataFrame([], empty + "".join(f", m{m} double" for m in MONTHS))
+        return spark.createDataFrame([], empty + "".join(f", m{m} double" for m in MONTHS))
     model = KMeans(k=min(k, n_ports), seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
     assigned = model.transform(features).drop("features")
     means = assigned.groupBy("cluster").agg(

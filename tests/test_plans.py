@@ -31,7 +31,8 @@ def test_enrichment_broadcasts_every_dimension(spark, sf001):
 @pytest.mark.parametrize(
     "name",
     ["check_foreign_keys", "forecast_monthly_arrivals", "daily_arrivals_moving_average", "port_day_anomalies",
-     "profile_arrivals", "top_ports_by_origin", "duplicate_record_report", "merge_arrival_updates"],
+     "profile_arrivals", "top_ports_by_origin", "duplicate_record_report", "merge_arrival_updates",
+     "travellers_present_by_state_day"],
 )
 def test_reports_read_arrivals_once(spark, sf001, name):
     plan = plan_of(getattr(jobs, name)(spark, sf001))
@@ -40,6 +41,11 @@ def test_reports_read_arrivals_once(spark, sf001, name):
     assert "SortMergeJoin" not in plan
 
 
+def test_port_clusters_come_from_written_profiles(spark, sf001):
+    plan = plan_of(jobs.cluster_ports_by_seasonality(spark, sf001))
+    assert "arrivals.parquet" not in plan and "port-profiles" in plan
+
+
 def test_profile_limits_before_the_shuffle(spark, sf001):
     plan = plan_of(jobs.profile_arrivals(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
