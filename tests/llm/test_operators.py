@@ -281,30 +281,37 @@ def test_language_model_equals_a_plain_one(docs, texts):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     tokens = {i: [*(t or "").translate(lower).split(), "<end>"] for i, t in enumerate(texts)}
     held_out = {i for i in tokens if zlib.crc32(str(i).encode()) % 7 == 2}
-    words, pairs = Counter(), Counter()
+    words, triples = Counter(), Counter()
     for t in [*(t for i, t in tokens.items() if i not in held_out), ["no", "id", "<end>"]]:
         words.update(t)
-        pairs.update(zip(["<start>", *t], t))
+        triples.update(zip(["<outside>", "<start>", *t], ["<start>", *t], t))
+    pairs = Counter((b, w) for _, b, w in triples)
     before = Counter(w for _, w in pairs)
-    of_pairs, of_words = (language_model.discounts(*(list(c.values()).count(n) for n in (1, 2, 3, 4))) for c in (pairs, before))
-    taken = {id(d): (lambda n, d=d: (0, *d)[min(n, 3)]) for d in (of_pairs, of_words)}
-    total, left = Counter(), Counter()
-    for (a, _), n in pairs.items():
-        total[a] += n
-        left[a] += taken[id(of_pairs)](n)
-    rest = sum(taken[id(of_words)](n) for n in before.values()) / len(pairs)
-
-    def chance(a, w):
-        single = (before[w] - taken[id(of_words)](before[w])) / len(pairs) + rest / (len(words) + 1)
-        return (pairs[a, w] - taken[id(of_pairs)](pairs[a, w]) + left[a] * single) / total[a] if total[a] else single
-
-    assert abs(sum(chance("one", w) for w in [*words, "<unseen>"]) - 1) < 1e-9
+    levels = []
+    for counts in (triples, pairs, before):
+        by = (0, *language_model.discounts(*(list(counts.values()).count(n) for n in (1, 2, 3, 4))))
+        total, left = Counter(), Counter()
+        for key, n in counts.items():
+            context = key[:-1] if isinstance(key, tuple) else ()
+            total[context] += n
+            left[context] += by[min(n, 3)]
+        levels.append((counts, by, total, left))
+
+    def chance(*key):
+        if not key:
+            return 1 / (len(words) + 1)
+        counts, by, total, left = levels[3 - len(key)]
+        n, context = counts[key if len(key) > 1 else key[0]], key[:-1]
+        return (n - by[min(n, 3)] + left[context] * chance(*key[1:])) / total[context] if total[context] else chance(*key[1:])
+
+    for context in (("one", "two"), ("<outside>", "<start>"), ("<unseen>", "one")):
+        assert abs(sum(chance(*context, w) for w in [*words, "<unseen>"]) - 1) < 1e-9
     for r in language_model.score_documents(docs, in_fold(7, 2)).where("doc_id IS NOT NULL").collect():
         t = tokens[r.doc_id]
         assert r.held_out == (r.doc_id in held_out) and (r.n_tokens, r.train_tokens) == (len(t), words.total())
         assert r.n_known == sum(words[w] > 0 for w in t)
         assert r.base_score == pytest.approx(sum(math.log10((words[w] + 1) / (words.total() + len(words) + 1)) for w in t))
-        assert r.score == pytest.approx(sum(math.log10(chance(a, w)) for a, w in zip(["<start>", *t], t)))
+        assert r.score == pytest.approx(sum(math.log10(chance(*key)) for key in zip(["<outside>", "<start>", *t], ["<start>", *t], t)))
 
 
 def test_pseudonyms_keep_format_and_links(spark):
