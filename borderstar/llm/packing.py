@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ BITS = 16
 BUCKETS = 1024
 #: Tokens that travel in one row; longer documents take several.
 ROW_TOKENS = 8192
+#: Documents whose texts a worker turns into Python strings together.
+SLICE_ROWS = 500
 
 _PROJECTION = np.random.default_rng(3).standard_normal((BUCKETS, 3))
 
@@ -65,23 +68,27 @@ def curve_places(documents: list[np.ndarray]) -> np.ndarray:
 def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Token ids of whole texts with the end id, in rows of bounded length, and each document's place on the curve."""
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_file)
         for batch in batches:
             release_memory()
-            for part in slices(batch["text"].tolist()):
-                own = batch.iloc[part]
-                ids = [np.append(np.frombuffer(i, encoder.dtype), encoder.dtype.type(END_ID)) for i in encoder.encode([t or "" for t in own["text"]])]
-                rows = [
-                    (doc_id, start, i[start : start + ROW_TOKENS].tobytes(), len(i), place, encoder.dtype.itemsize)
-                    for doc_id, i, place in zip(whole_numbers(own["doc_id"]), ids, curve_places(ids).tolist())
-                    for start in range(0, len(i), ROW_TOKENS)
-                ]
-                yield frame(rows, schema)
-
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                doc_ids, texts = (column.to_pylist() for column in batch.slice(at, SLICE_ROWS).columns)
+                for part in slices(texts):
+                    ids = [np.append(np.frombuffer(i, encoder.dtype), encoder.dtype.type(END_ID)) for i in encoder.encode([t or "" for t in texts[part]])]
+                    rows = [
+                        (doc_id, start, i[start : start + ROW_TOKENS].tobytes(), len(i), place, encoder.dtype.itemsize)
+                        for doc_id, i, place in zip(doc_ids[part], ids, curve_places(ids).tolist())
+                        for start in range(0, len(i), ROW_TOKENS)
+                    ]
+                    columns = (pa.array(values, field.type) for values, field in zip(zip(*rows), arrow_schema))
+                    yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_schema)
+
+    types = (("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()), ("place", pa.int64()), ("width", pa.int32()))
+    arrow_schema = pa.schema(types)
     schema = "doc_id long, start long, ids binary, doc_tokens long, place long, width int"
     typed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return typed.mapInPandas(encode, schema)
+    return typed.mapInArrow(encode, schema)
 
 
 class _Sequences:
