@@ -7,7 +7,8 @@ the highest products.
 Vectors are indexed where they lie: each task builds trees over blocks of its rows. A node is a page with a centre, a
 covering radius and its distance to the parent's centre. The search opens the page that could hold the best product
 first. The triangle inequality and the stored distances rule out pages and vectors before their own distance is
-computed. Queries meet the trees in blocks, and the results of all trees are merged.
+computed. Queries meet the trees in blocks, and the results of all trees are merged. Both are shuffled to where they
+meet: the copies of all queries grow with the number of trees too, so they would be too many to broadcast.
 """
 
 from __future__ import annotations
@@ -170,7 +171,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, scale: in
 
     def tree_row(own: pd.DataFrame) -> pd.DataFrame:
         tree = build_tree(own["vec_id"].to_numpy(), _matrix(own["v"], width), largest)
-        return frame([(int(own["vec_id"].iloc[0]) % slots, pickle.dumps(tuple(tree)))], "slot int, tree binary")
+        return frame([(pickle.dumps(tuple(tree)),)], "tree binary")
 
     def block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -185,10 +186,11 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, scale: in
                 found = [(q, -v, s) for q, x in zip(ids.tolist(), queries) for s, v in search(tree, q, x, k, largest)]
                 yield frame(found, "query_id long, vec_id long, score long")
 
-    trees = staged(rows.select("vec_id", "v").mapInPandas(index, "slot int, tree binary"), "metric-trees")
+    slot = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(slots)).cast("int").alias("slot")
+    trees = staged(rows.select("vec_id", "v").mapInPandas(index, "tree binary").select(slot, "tree"), "metric-trees")
     asked = rows.where("is_query").groupBy("vec_id").agg(F.min("v").alias("v"))
     blocks = staged(asked.mapInPandas(block, "queries binary"), "query-blocks")
-    everywhere = blocks.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
-    found = trees.join(everywhere, "slot").select("tree", "queries").mapInPandas(answer, "query_id long, vec_id long, score long")
+    everywhere = blocks.crossJoin(F.broadcast(trees.select("slot").distinct()))
+    found = trees.join(everywhere.hint("merge"), "slot").select("tree", "queries").mapInPandas(answer, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -264,6 +264,15 @@ def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     assert len(got) == 18 * 5
 
 
+def test_copies_of_the_queries_are_not_broadcast(spark, capsys):
+    """There is one copy for each place with trees, so they outgrow the memory of the driver long before the vectors do."""
+    ship_package(spark)
+    table = spark.range(40).selectExpr("id AS vec_id", "array(id / 7, 1.0D) AS embedding")
+    metric_tree.nearest_vectors(table, F.col("vec_id") % 20 == 0).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 @pytest.mark.parametrize("scale", [1 << 10, 1 << 17, 1 << 31])
 def test_products_of_large_vectors_are_exact(scale):
     """Up to 2**53 floating-point sums are exact, up to 2**63 the scores fit, and beyond that they count as the largest."""
