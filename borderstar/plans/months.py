@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from borderstar.schemas import FACT, FACT_NAMES
+from borderstar.sources import write_all
 
 FILE_BYTES = 128 << 20
 MONTH = ["i94yr", "i94mon"]
@@ -25,11 +26,7 @@ def _log(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(f"{root}/log")
 
 
-def _add(spark: SparkSession, root: str, rows: DataFrame, step: int, merged: bool) -> None:
-    """Writes ``rows`` to a new folder, then logs the months that it holds."""
-    folder = uuid.uuid4().hex
-    rows.write.partitionBy(*MONTH).parquet(f"{root}/data/folder={folder}")
-    months = spark.read.schema(rows.schema).parquet(f"{root}/data/folder={folder}").select(*MONTH).distinct()
+def _log_months(spark: SparkSession, root: str, months: DataFrame, folder: str, step: int, merged: bool) -> None:
     entries = months.select(F.lit(step).cast("long").alias("step"), F.lit(folder).alias("folder"), *MONTH, F.lit(merged).alias("merged"))
     entries.coalesce(1).write.mode("append").parquet(f"{root}/log")
 
@@ -41,7 +38,11 @@ def begin(spark: SparkSession, root: str) -> None:
 
 def append_rows(spark: SparkSession, root: str, fact_rows: DataFrame) -> None:
     """Adds the rows of one load. Loads and merges of a fact run one after another."""
-    _add(spark, root, fact_rows.select(*FACT_NAMES), _next_step(spark, root), merged=False)
+    step, folder = _next_step(spark, root), uuid.uuid4().hex
+    rows = fact_rows.select(*FACT_NAMES)
+    rows.write.partitionBy(*MONTH).parquet(f"{root}/data/folder={folder}")
+    months = spark.read.schema(rows.schema).parquet(f"{root}/data/folder={folder}").select(*MONTH).distinct()
+    _log_months(spark, root, months, folder, step, merged=False)
 
 
 def _next_step(spark: SparkSession, root: str) -> int:
@@ -54,27 +55,33 @@ def _folders(spark: SparkSession, root: str) -> DataFrame:
     return _log(spark, root).withColumn("_last", F.coalesce(last_merge, F.lit(0))).where("step >= _last").drop("_last")
 
 
-def _paths(spark: SparkSession, root: str, months: set[tuple] | None = None) -> list[str]:
-    """One path for each month and folder in use."""
-    def part(name: str, value: int | None) -> str:
-        return f"{name}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+def _month_path(root: str, folder: str, year: int | None, month: int | None) -> str:
+    parts = [f"{c}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}" for c, value in zip(MONTH, (year, month))]
+    return "/".join([f"{root}/data/folder={folder}", *parts])
 
-    used = [r for r in _folders(spark, root).collect() if months is None or (r.i94yr, r.i94mon) in months]
-    return [f"{root}/data/folder={r.folder}/{part('i94yr', r.i94yr)}/{part('i94mon', r.i94mon)}" for r in used]
 
+def _paths(spark: SparkSession, root: str) -> dict[tuple, list[str]]:
+    """For each (year, month) one path for each folder in use."""
+    paths: dict[tuple, list[str]] = {}
+    for r in _folders(spark, root).collect():
+        paths.setdefault((r.i94yr, r.i94mon), []).append(_month_path(root, r.folder, r.i94yr, r.i94mon))
+    return paths
 
-def read_months(spark: SparkSession, root: str, months: set[tuple] | None = None) -> DataFrame:
-    """The fact's rows, of all months or of the given (year, month) pairs."""
-    paths = _paths(spark, root, months)
-    if not paths:
-        return spark.createDataFrame([], FACT)
+
+def _read(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
     schema = StructType([*FACT.fields]).add("folder", StringType())
     return spark.read.schema(schema).option("basePath", f"{root}/data").parquet(*paths).select(*FACT_NAMES)
 
 
+def read_months(spark: SparkSession, root: str, months: set[tuple] | None = None) -> DataFrame:
+    """The fact's rows, of all months or of the given (year, month) pairs."""
+    paths = [p for month, own in _paths(spark, root).items() if months is None or month in months for p in own]
+    return _read(spark, root, paths) if paths else spark.createDataFrame([], FACT)
+
+
 def month_files(spark: SparkSession, root: str) -> DataFrame:
     """(i94yr, i94mon, n_files, n_bytes) of the data files in use; lists them without opening any."""
-    paths = _paths(spark, root)
+    paths = [p for own in _paths(spark, root).values() for p in own]
     if not paths:
         return spark.createDataFrame([], "i94yr int, i94mon int, n_files int, n_bytes long")
     files = spark.read.format("binaryFile").option("basePath", f"{root}/data").option("pathGlobFilter", "*.parquet").load(paths)
@@ -86,22 +93,20 @@ def merge_small_files(spark: SparkSession, root: str, file_bytes: int = FILE_BYT
     """Rewrites each month that has more files than it needs into files of about ``file_bytes``; returns how many it rewrote.
 
     Months merged before and not loaded since stay as they are. Every file is written by one task, which gets an equal
-    share of its month's rows whatever their values.
+    share of its month's rows whatever their values. Each month is written by itself, since Spark sorts the rows of a task
+    that writes by month, and a large file's rows take many times its size in memory.
     """
     merged = {(r.i94yr, r.i94mon) for r in _folders(spark, root).groupBy(*MONTH).agg(F.every("merged").alias("done")).where("done").collect()}
     sizes = {(r.i94yr, r.i94mon): (r.n_files, max(math.ceil(r.n_bytes / file_bytes), 1)) for r in month_files(spark, root).collect()}
     wanted = {month: n for month, (n_files, n) in sizes.items() if n_files > n and month not in merged}
     if not wanted:
         return 0
-    firsts, total = [], 0
-    for (year, month), n in wanted.items():
-        firsts.append((year, month, total, n))
-        total += n
-    places = F.broadcast(spark.createDataFrame(firsts, "_year int, _month int, _first int, _n int"))
-    rows = read_months(spark, root, set(wanted)).withColumn("_row", F.monotonically_increasing_id())
-    placed = rows.join(places, F.col("i94yr").eqNullSafe(F.col("_year")) & F.col("i94mon").eqNullSafe(F.col("_month")))
-    file_no = (F.col("_first") + F.col("_row") % F.col("_n")).cast("int")
-    _add(spark, root, placed.repartitionById(total, file_no).select(*FACT_NAMES), _next_step(spark, root), merged=True)
+    step, folder, paths, files = _next_step(spark, root), uuid.uuid4().hex, _paths(spark, root), {}
+    for month, n in wanted.items():
+        rows = _read(spark, root, paths[month]).withColumn("_row", F.monotonically_increasing_id())
+        files[_month_path(root, folder, *month)] = rows.repartitionById(n, (F.col("_row") % n).cast("int")).drop("_row", *MONTH)
+    write_all(files)
+    _log_months(spark, root, spark.createDataFrame(list(wanted), "i94yr int, i94mon int"), folder, step, merged=True)
     return len(wanted)
 
 
