@@ -57,7 +57,10 @@ def monthly_shifts(spark: SparkSession, path: str, year: int | None = None, mont
     compared = months.select("i94yr", "i94mon", of.alias("of"), F.lit(True).alias("is_now")).union(
         months.select("previous_i94yr", "previous_i94mon", of, F.lit(False))
     )
-    both = summary.join(F.broadcast(compared), ["i94yr", "i94mon"]).groupBy("of", "column_name", "value").agg(
+    # A value has one row in each month. So they are shuffled first: combining them before would only fill the memory of the tasks.
+    slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    met = summary.join(F.broadcast(compared), ["i94yr", "i94mon"]).repartition(slots, "column_name", "value")
+    both = met.groupBy("of", "column_name", "value").agg(
         F.sum(F.when(F.col("is_now"), F.col("n")).otherwise(0)).alias("now"), F.sum(F.when(F.col("is_now"), 0).otherwise(F.col("n"))).alias("before")
     )
     n_now, n_before = F.col("of.n_rows"), F.col("of.n_previous")

@@ -179,3 +179,12 @@ def test_correlation_interval(spark):
     assert row.r_low < 2**-0.5 < row.r_high  # the true correlation
     for few in (points.limit(2), points.withColumn("y", F.lit(3.0)), points.limit(0)):
         assert tuple(analytics.correlation_interval(few, "x", "y", "state").first())[1:] == (None, None, None)
+
+
+def test_month_summaries_are_not_combined_before_they_meet(spark, capsys):
+    path = work_dir(spark, "shifts-test")
+    shifts.summarize_months(spark.createDataFrame([tuple({"i94yr": 2016.0, "i94mon": 1.0}.get(f.name) for f in RAW_ARRIVALS)], RAW_ARRIVALS), path)
+    shifts.monthly_shifts(spark, path).explain()
+    lines = capsys.readouterr().out.splitlines()
+    below = [lines[i + 1] for i, line in enumerate(lines) if "Exchange hashpartitioning(column_name" in line and "value" in line]
+    assert below and not any("Aggregate" in line for line in below)
