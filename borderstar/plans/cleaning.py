@@ -69,17 +69,29 @@ def current_records(raw: DataFrame) -> DataFrame:
     return latest_versions(raw, "cicid", [*version_order(), *[F.col(c) for c in _tie_order()]])
 
 
+#: Records with more rows than this have their repeated rows merged before the shuffle; at most one in as many rows is such a record.
+MANY_ROWS = 10_000
+
+
 def version_history(raw: DataFrame) -> DataFrame:
     """Every distinct version of every record, with ``version_no``, ``valid_from``, ``valid_to`` and ``is_current``.
 
     Versions follow the order of ``latest_records``; those it leaves tied follow their other columns, nulls first, so the
-    result doesn't depend on the order of the input. Repeated rows are merged before the versions of a record meet.
+    result doesn't depend on the order of the input. All rows of a record are shuffled to one place once. Only of records
+    with very many rows are the repeated ones merged before, so that these never gather in one task.
     """
     added, is_update = version_order()
-    in_order = Window.partitionBy("cicid").orderBy(
+    in_order = Window.partitionBy("_record", "cicid").orderBy(
         F.col("valid_from").asc_nulls_first(), is_update.asc(), *[F.col(c).asc_nulls_first() for c in _tie_order()]
     )
-    return distinct_rows(raw).withColumn("valid_from", added).select(
+    frequent = raw.groupBy("cicid").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > MANY_ROWS).select(F.col("cicid").alias("_id"))
+    is_frequent = F.col("cicid").eqNullSafe(F.col("_id"))
+    others = raw.join(F.broadcast(frequent), is_frequent, "left_anti")
+    rows = others.unionByName(distinct_rows(raw.join(F.broadcast(frequent), is_frequent, "left_semi")))
+    # Spark would shuffle once more for a key that is a floating-point number, since it groups these by a normalized form.
+    slots = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.withColumn("_record", F.xxhash64("cicid")).repartition(slots, "_record")
+    return distinct_rows(rows).withColumn("valid_from", added).select(
         *RAW_NAMES,
         F.row_number().over(in_order).alias("version_no"),
         "valid_from",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from borderstar import jobs
 from borderstar.operators import with_dense_id
 from borderstar.plans import cleaning, fact
-from borderstar.schemas import RAW_NAMES
+from borderstar.schemas import RAW_ARRIVALS, RAW_NAMES
 from borderstar.sources import read_raw_arrivals, work_dir
 
 
@@ -73,3 +73,19 @@ def test_dedupe_keeps_versions(spark, odd):
     assert deduped.count() == raw.distinct().count()
     assert deduped.select("cicid").distinct().count() == raw.select("cicid").distinct().count()
     assert deduped.columns == RAW_NAMES
+
+
+def test_rows_of_a_record_are_shuffled_once(spark, capsys):
+    raw = spark.createDataFrame([], RAW_ARRIVALS)
+    cleaning.version_history(raw).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Window") < plan.index("Aggregate") < plan.index("Exchange")  # repeats are merged where the versions meet
+
+
+def test_history_is_the_same_for_records_with_many_rows(spark, monkeypatch):
+    values = [(i % 7 and float(i % 7) or None, f"201601{i % 5 + 1:02}", "U" if i % 3 else None) for i in range(300)]
+    raw = spark.createDataFrame([tuple(dict(zip(("cicid", "dtadfile", "entdepu"), v)).get(f.name) for f in RAW_ARRIVALS) for v in values], RAW_ARRIVALS)
+    few = sorted(cleaning.version_history(raw).collect(), key=str)
+    monkeypatch.setattr(cleaning, "MANY_ROWS", 42)  # some records have more rows, some have fewer
+    assert sorted(cleaning.version_history(raw).collect(), key=str) == few and len(few) == len(set(values))
+    assert sum(r.is_current for r in few) == 7
