@@ -1,7 +1,7 @@
 """Generic DataFrame operators. They take column names, so they work on any table."""
 
 from borderstar.operators.conform import conform_codes, drop_null_rows, flag_listed, sql_over_view
-from borderstar.operators.joins import broadcast_if_bounded, is_bounded
+from borderstar.operators.joins import broadcast_if_bounded, is_bounded, with_join_hint
 from borderstar.operators.keys import read_numbered, with_dense_id, write_in_order
 from borderstar.operators.versions import distinct_rows, latest_versions
 from borderstar.operators.profile import row_count, value_counts, null_profile, profile_columns
@@ -16,6 +16,7 @@ __all__ = [
     "sql_over_view",
     "broadcast_if_bounded",
     "is_bounded",
+    "with_join_hint",
     "read_numbered",
     "with_dense_id",
     "write_in_order",

@@ -32,3 +32,17 @@ def broadcast_if_bounded(df: DataFrame, bound_by: DataFrame | None = None, max_r
 def maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
     """``df`` with a broadcast hint when ``small`` has been established by one of the checks above."""
     return F.broadcast(df) if small else df
+
+
+# Largest number of keys that ``with_join_hint`` broadcasts; a hash table of them takes some 20 MB.
+MAX_BROADCAST_KEYS = 200_000
+
+
+def with_join_hint(keys: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``keys``, to filter a large table by, with a hint to broadcast them if they are few and to sort and merge otherwise.
+
+    Counts them first. Without a hint, Spark may find out that they are few or none only after it has shuffled the large
+    table. It then gives out the shuffled rows by the tasks that wrote them, and one task can get most of the table.
+    """
+    few = keys.count() <= (MAX_BROADCAST_KEYS if max_rows is None else max_rows)
+    return keys.hint("broadcast" if few else "merge")

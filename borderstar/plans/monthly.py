@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, StringType, StructField, StructType
 
+from borderstar.operators import with_join_hint
 from borderstar.plans.cleaning import quarantine_reason, version_order
 from borderstar.plans.fact import DELIVERY, fact_columns
 from borderstar.schemas import FACT, RAW_ARRIVALS, RAW_NAMES
@@ -67,7 +68,7 @@ def load_deliveries(spark: SparkSession, root: str, rows: DataFrame, states: Dat
 
     deliveries = counts.select(DELIVERY)
     new = spark.read.schema(_VERSIONS).parquet(f"{root}/versions").join(F.broadcast(deliveries), DELIVERY, "left_semi")
-    ids = new.select(F.col("cicid").alias("new_id")).distinct()
+    ids = with_join_hint(new.select(F.col("cicid").alias("new_id")).distinct())
     old = _current_versions(spark, root).join(ids, F.col("cicid").eqNullSafe(F.col("new_id")), "left_semi")
     met = old.withColumn("is_old", F.lit(True)).unionByName(new.withColumn("is_old", F.lit(False)))
     met = met.select("cicid", DELIVERY, "is_old", version.alias("version"))
@@ -93,9 +94,9 @@ def _current_versions(spark: SparkSession, root: str) -> DataFrame:
     """The versions that count now. Changes of a load that isn't in the log are left out."""
     log = read_log(spark, root)
     changes = spark.read.schema(_CHANGES).parquet(f"{root}/changes").where("outdated")
-    outdated = changes.join(log.select("load").distinct(), "load", "left_semi").select(F.col("cicid").alias("old_id"), F.col(DELIVERY).alias("of"))
-    versions = spark.read.schema(_VERSIONS).parquet(f"{root}/versions").join(log.select(DELIVERY), DELIVERY, "left_semi")
-    return versions.join(outdated, F.col("cicid").eqNullSafe(F.col("old_id")) & (F.col(DELIVERY) == F.col("of")), "left_anti")
+    outdated = changes.join(F.broadcast(log.select("load").distinct()), "load", "left_semi").select(F.col("cicid").alias("old_id"), F.col(DELIVERY).alias("of"))
+    versions = spark.read.schema(_VERSIONS).parquet(f"{root}/versions").join(F.broadcast(log.select(DELIVERY)), DELIVERY, "left_semi")
+    return versions.join(with_join_hint(outdated), F.col("cicid").eqNullSafe(F.col("old_id")) & (F.col(DELIVERY) == F.col("of")), "left_anti")
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:

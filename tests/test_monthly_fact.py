@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from borderstar import jobs
+from borderstar.operators import joins
 from borderstar.plans import monthly, months
 from borderstar.schemas import FACT, FACT_NAMES, RAW_ARRIVALS, RAW_NAMES
 from borderstar.sources import work_dir
@@ -89,6 +90,30 @@ def test_a_broken_load_changes_nothing_and_can_be_repeated(spark, states, monkey
     assert current(spark, root) == expected(rows)
 
 
+def test_versions_are_not_shuffled_to_leave_out_few(spark, states):
+    rows, root = raw_rows(seed=3), work_dir(spark, "monthly-test")
+    monthly.begin(spark, root)
+    monthly.load_deliveries(spark, root, frame(spark, [r for r in rows if r[0] == "a"]), states)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the list of outdated versions came from large files
+    try:
+        plan = monthly.read_current(spark, root)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_many_changed_records_are_merged(spark, states, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    rows, root = raw_rows(seed=4), work_dir(spark, "monthly-test")
+    monthly.begin(spark, root)
+    for load in "abc":
+        monthly.load_deliveries(spark, root, frame(spark, [r for r in rows if r[0] == load]), states)
+    plan = monthly.read_current(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert current(spark, root) == expected(rows)
+
+
 def test_deliveries_of_the_tables(spark, sf0001):
     got = jobs.process_monthly_deliveries(spark, sf0001)
     assert got.columns == ["cicid", *[c for c in FACT_NAMES if c != "id"]]
